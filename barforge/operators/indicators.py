@@ -70,13 +70,17 @@ def series_candles(candles: DataFrame, version: str | None = "inserted_at") -> D
 def with_series_inputs(series: DataFrame) -> DataFrame:
     """Add ``n``, ``prev_close``, ``true_range``, ``change``, ``gain``, ``loss``.
 
+    A series that already carries ``n`` (its position in the full series, for
+    example the tail of a long series) keeps it.
+
     ``prev_close`` is the close of the previous stored candle across any time
     gap; the first candle of a series has none, so its change is null and its
     true range is ``high - low``.
     """
     w = _series_window()
-    df = series.withColumn("n", F.row_number().over(w)).withColumn(
-        "prev_close", F.lag("close").over(w))
+    if "n" not in series.columns:
+        series = series.withColumn("n", F.row_number().over(w))
+    df = series.withColumn("prev_close", F.lag("close").over(w))
     prev = F.col("prev_close")
     change = F.col("close") - prev
     return df.select(

@@ -40,9 +40,9 @@ def _prepare(trades: DataFrame, widths: int | tuple[int, ...], symbol: str,
     widths = (widths,) if isinstance(widths, int) else tuple(widths)
     if any(int(w) < 1 for w in widths):
         raise ValueError("candle width must be at least one second")
-    tf = (F.lit(widths[0]) if len(widths) == 1
-          else F.explode(F.array(*[F.lit(int(w)) for w in widths])))
-    with_tf = trades.select("*", tf.cast("int").alias("_tf"))
+    tf = (F.lit(int(widths[0])).cast("int") if len(widths) == 1
+          else F.explode(F.array(*[F.lit(int(w)).cast("int") for w in widths])))
+    with_tf = trades.select("*", tf.alias("_tf"))
     return with_tf.select(
         "*", F.col(symbol).alias("_symbol"),
         window_start_millis(F.col("timestamp_ms"), F.col("_tf")).alias("_window_ms"),

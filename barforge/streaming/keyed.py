@@ -1,0 +1,139 @@
+"""Per-symbol window closing on a stream, with one open candle in state.
+
+Spark's event-time watermark is shared by all keys, so a quiet symbol's
+window would close on another symbol's clock, and the result would depend on
+how input is split into micro-batches. The consumer's rule is per key: a
+window closes when a later trade *of the same symbol* falls in a later
+window, and a trade whose window starts before the open one is late.
+
+That rule is kept here with ``applyInPandasWithState`` grouped by
+(symbol, time_frame). The state of a series is its open candle and the
+arrival key of the last trade it has seen, so it has constant size per
+series. Each micro-batch's rows of a series are sorted by arrival; rows at or
+before the stored arrival key are repeats of trades already counted (the
+input is landed in arrival order), and the rest are folded with vectorised
+pandas. The emitted candles are identical for every micro-batch split and
+across restarts from the checkpoint.
+"""
+
+from __future__ import annotations
+
+import sys
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
+from pyspark import cloudpickle
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+
+from barforge.functions.time import window_start_millis
+
+# The fold below runs in Python workers; ship it by value so executors need
+# no installed copy of this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+ARRIVAL = ["a0", "a1", "a2"]
+
+CLOSED_SCHEMA = ("symbol string, time_frame int, window_ms bigint, open double, "
+                 "high double, low double, close double, volume double, "
+                 "num_trades bigint, n bigint")
+
+STATE_SCHEMA = ("window_ms bigint, open double, high double, low double, close double, "
+                "volume double, num_trades bigint, closed bigint, "
+                "a0 bigint, a1 bigint, a2 bigint")
+
+
+def keyed_input(trades: DataFrame, widths: int | tuple[int, ...],
+                arrival: list[Column], symbol: str = "product_id") -> DataFrame:
+    """Project trades to the columns the state operator needs.
+
+    ``arrival`` is up to three integer columns giving arrival order
+    lexicographically (for example ``[seq]`` or ``[msg_ts micros,
+    msg_partition, msg_offset]``).
+    """
+    widths = (widths,) if isinstance(widths, int) else tuple(widths)
+    if any(int(w) < 1 for w in widths):
+        raise ValueError("candle width must be at least one second")
+    if not 1 <= len(arrival) <= 3:
+        raise ValueError("arrival order takes one to three integer columns")
+    keys = [a.cast("bigint") for a in arrival] + [F.lit(0).cast("bigint")] * (3 - len(arrival))
+    tf = (F.lit(int(widths[0])).cast("int") if len(widths) == 1
+          else F.explode(F.array(*[F.lit(int(w)).cast("int") for w in widths])))
+    with_tf = trades.select("*", tf.alias("time_frame"))
+    return with_tf.select(
+        F.col(symbol).alias("symbol"), "time_frame",
+        window_start_millis(F.col("timestamp_ms"), F.col("time_frame")).alias("window_ms"),
+        *[k.alias(n) for k, n in zip(keys, ARRIVAL)], "price", "quantity")
+
+
+def _after(df: pd.DataFrame, last: tuple[int, int, int]) -> pd.Series:
+    a0, a1, a2 = (df[c].to_numpy() for c in ARRIVAL)
+    l0, l1, l2 = last
+    return pd.Series((a0 > l0) | ((a0 == l0) & ((a1 > l1) | ((a1 == l1) & (a2 > l2)))),
+                     index=df.index)
+
+
+def _fold_series(key: tuple, batches: Iterator[pd.DataFrame],
+                 state: GroupState) -> Iterator[pd.DataFrame]:
+    symbol, time_frame = key
+    rows = pd.concat(list(batches), ignore_index=True)
+    rows = rows.sort_values(ARRIVAL, kind="mergesort").drop_duplicates(ARRIVAL)
+    current = None
+    closed_count = 0
+    last = None
+    if state.exists:
+        (w, o, h, lo, c, v, cnt, closed_count, l0, l1, l2) = state.get
+        if w is not None:
+            current = [int(w), o, h, lo, c, v, int(cnt)]
+        last = (int(l0), int(l1), int(l2))
+    if last is not None:
+        rows = rows[_after(rows, last)]
+    out = []
+    if len(rows):
+        last = tuple(int(x) for x in rows[ARRIVAL].iloc[-1])
+        buckets = rows["window_ms"].to_numpy()
+        start = np.int64(current[0]) if current is not None else np.iinfo(np.int64).min
+        running = np.maximum.accumulate(np.concatenate([[start], buckets]))
+        kept = rows[buckets >= running[:-1]]
+        grouped = kept.groupby("window_ms", sort=False).agg(
+            open=("price", "first"), high=("price", "max"), low=("price", "min"),
+            close=("price", "last"), volume=("quantity", "sum"),
+            num_trades=("price", "size"))
+        for w, g in grouped.iterrows():
+            if current is not None and int(w) == current[0]:
+                current = [current[0], current[1], max(current[2], g["high"]),
+                           min(current[3], g["low"]), g["close"],
+                           current[5] + g["volume"], current[6] + int(g["num_trades"])]
+            else:
+                if current is not None:
+                    closed_count += 1
+                    out.append(current + [closed_count])
+                current = [int(w), g["open"], g["high"], g["low"], g["close"],
+                           g["volume"], int(g["num_trades"])]
+    if current is not None:
+        state.update(tuple(current) + (closed_count,) + last)
+    if out:
+        frame = pd.DataFrame(out, columns=["window_ms", "open", "high", "low", "close",
+                                           "volume", "num_trades", "n"])
+        frame.insert(0, "time_frame", int(time_frame))
+        frame.insert(0, "symbol", symbol)
+        yield frame
+
+
+def close_windows(keyed: DataFrame) -> DataFrame:
+    """Closed candles of a stream from :func:`keyed_input`, in append mode.
+
+    ``n`` is the candle's position among the closed candles of its series.
+    """
+    return keyed.groupBy("symbol", "time_frame").applyInPandasWithState(
+        _fold_series, outputStructType=CLOSED_SCHEMA, stateStructType=STATE_SCHEMA,
+        outputMode="append", timeoutConf=GroupStateTimeout.NoTimeout)
+
+
+def candle_columns(closed: DataFrame) -> DataFrame:
+    """Closed candles in the candle record layout (plus ``n``)."""
+    return closed.select(F.timestamp_millis("window_ms").alias("time"), "symbol",
+                         "time_frame", "open", "high", "low", "close", "volume",
+                         "num_trades", "n")
