@@ -24,9 +24,7 @@ def key_collisions(valid: DataFrame) -> DataFrame:
 
 def redelivered(trades: DataFrame) -> DataFrame:
     """Delivery ids seen more than once, with the number of copies."""
-    per_seq = trades.groupBy("seq").agg(
-        F.first("product_id").alias("product_id"),
-        F.first("received_at").alias("received_at"),
+    per_seq = trades.groupBy("seq", "product_id", "received_at").agg(
         F.count(F.lit(1)).alias("copies"))
     return per_seq.where(F.col("copies") > 1)
 
@@ -54,7 +52,7 @@ def arrival_lag_quantiles(valid: DataFrame,
 def order_fill_summary(executions: DataFrame) -> DataFrame:
     """Per order: symbol and side of its earliest fill, fill count, quantity,
     volume-weighted price, fees and time span. Each ``exec_id`` counts once."""
-    fills = executions.dropDuplicates(["exec_id"])
+    fills = executions.distinct()
     per_order = fills.groupBy("order_id").agg(
         F.min_by(F.struct("symbol", "side"), F.struct("time", "exec_id")).alias("_first"),
         F.count(F.lit(1)).alias("fills"),

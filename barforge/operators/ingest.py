@@ -2,6 +2,8 @@
 
 Everything here is narrow (per row) except the deduplication of repeated
 frames or log positions, which runs on compact typed rows after decoding.
+Repeats are exact copies, so deduplication is a ``distinct`` over the output
+row (a hash aggregate combined map-side).
 The same functions work on batch and streaming DataFrames.
 """
 
@@ -52,14 +54,14 @@ def frame_trades(classified: DataFrame, dedup: bool = True) -> DataFrame:
     exploded = ok.select("frame_no", F.posexplode("_trades").alias("pos", "t"))
     trades = exploded.select("frame_no", F.col("pos").cast("int").alias("pos"),
                              "t.product_id", "t.price", "t.quantity", "t.timestamp_ms")
-    return trades.dropDuplicates(["frame_no", "pos"]) if dedup else trades
+    return trades.distinct() if dedup else trades
 
 
 def frame_rejects(classified: DataFrame, dedup: bool = True) -> DataFrame:
     """Rejected frames with their text unchanged, for quarantine."""
     rej = classified.where(F.col("reason").isNotNull()).select(
         "frame_no", "received_at", "value", "reason")
-    return rej.dropDuplicates(["frame_no"]) if dedup else rej
+    return rej.distinct() if dedup else rej
 
 
 def decode_frames(frames: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -96,14 +98,14 @@ def message_trades(classified: DataFrame, dedup: bool = True) -> DataFrame:
     ok = classified.where(F.col("reason").isNull()).select(
         "msg_partition", "msg_offset", "msg_ts", "_trade.product_id",
         "_trade.quantity", "_trade.price", "_trade.timestamp_ms")
-    return ok.dropDuplicates(MESSAGE_POSITION) if dedup else ok
+    return ok.distinct() if dedup else ok
 
 
 def message_rejects(classified: DataFrame, dedup: bool = True) -> DataFrame:
     """Messages that cannot be decoded into a complete trade."""
     rej = classified.where(F.col("reason").isNotNull()).select(
         "msg_partition", "msg_offset", "key", "value", "reason")
-    return rej.dropDuplicates(MESSAGE_POSITION) if dedup else rej
+    return rej.distinct() if dedup else rej
 
 
 def decode_messages(messages: DataFrame) -> tuple[DataFrame, DataFrame]:

@@ -96,21 +96,22 @@ def closed_candles(trades: DataFrame, widths: int | tuple[int, ...] = 3600,
 
 
 def open_windows(complete: DataFrame, width_seconds: int = 3600,
-                 symbol: str = "product_id", arrival: Column | None = None,
-                 dedup_keys: tuple[str, ...] = ("seq",)) -> DataFrame:
+                 symbol: str = "product_id", arrival: Column | None = None
+                 ) -> DataFrame:
     """Each symbol's still-open candle at the end of the log.
 
     The newest window of a symbol holds no late trade, so it is the plain
     candle of that window. Its start is a maximum, which duplicates cannot
-    change, so ``complete`` (not yet deduplicated) is filtered to the newest
-    windows first and only that remainder is deduplicated and folded.
+    change, so ``complete`` (not yet deduplicated, copies exact) is filtered to
+    the newest windows first and only that remainder is deduplicated and
+    folded.
     """
     arrival = F.col("seq") if arrival is None else arrival
     prepared = _prepare(complete, width_seconds, symbol, arrival)
     newest = prepared.groupBy("_symbol", "_tf").agg(
         F.max("_window_ms").alias("_window_ms"))
     current = prepared.join(newest, ["_symbol", "_tf", "_window_ms"], "left_semi")
-    current = current.dropDuplicates(list(dedup_keys))
+    current = current.distinct()
     return _candles(current)
 
 

@@ -19,6 +19,7 @@ from barforge.operators.indicators import series_candles
 KEY = ["symbol", "time_frame", "time"]
 SERIES = ["symbol", "time_frame"]
 VALUES = ["open", "high", "low", "close", "volume", "num_trades"]
+FRESH_VERSION = 2**63 - 1
 
 
 def latest_versions(df: DataFrame, key: list[str] = KEY,
@@ -26,12 +27,14 @@ def latest_versions(df: DataFrame, key: list[str] = KEY,
     """One row per key: the row with the largest ``version``.
 
     Rows sharing key and version are identical copies, so there is no tie.
+    Each column is picked with its own ``max_by``; with fixed-width columns
+    the aggregation buffers are fixed-width too, so Spark plans a hash
+    aggregate combined map-side, not a sort-based one.
     """
-    rest = [c for c in df.columns if c not in key]
-    picked = df.groupBy(*key).agg(
-        F.max_by(F.struct(*rest), F.col(version)).alias("_row"))
-    return picked.select(*[F.col(c) if c in key else F.col(f"_row.{c}")
-                           for c in df.columns])
+    rest = [c for c in df.columns if c not in key and c != version]
+    picked = df.groupBy(*key).agg(*[F.max_by(c, version).alias(c) for c in rest],
+                                  F.max(version).alias(version))
+    return picked.select(*df.columns)
 
 
 def read_dedup(candles: DataFrame) -> DataFrame:
@@ -92,7 +95,7 @@ def revisions(candles: DataFrame) -> DataFrame:
     ``changed`` compares the latest version with the earliest, null equal to
     null only.
     """
-    versions = candles.dropDuplicates(KEY + ["inserted_at"])
+    versions = candles.select(*KEY, *VALUES, "inserted_at").distinct()
     vals = F.struct(*VALUES)
     per_key = versions.groupBy(*KEY).agg(
         F.count(F.lit(1)).alias("versions"),
@@ -121,14 +124,11 @@ def upsert(stored: DataFrame, fresh: DataFrame) -> DataFrame:
     """Merge freshly built candles into stored ones; the fresh row wins a key.
 
     Both sides are one union and one keyed aggregate: the fresh candles are
-    simply the newest version of their keys.
+    simply the newest version of their keys (version above any insert time).
     """
-    old = stored.select(*KEY, *VALUES, F.lit(0).alias("_src"),
-                        F.col("inserted_at").alias("_at"))
-    new = fresh.select(*KEY, *VALUES, F.lit(1).alias("_src"),
-                       F.lit(None).cast("timestamp").alias("_at"))
-    both = old.unionByName(new).withColumn("_version", F.struct("_src", "_at"))
-    latest = latest_versions(both.drop("_src", "_at"), version="_version")
+    old = stored.select(*KEY, *VALUES, F.unix_micros("inserted_at").alias("_version"))
+    new = fresh.select(*KEY, *VALUES, F.lit(FRESH_VERSION).alias("_version"))
+    latest = latest_versions(old.unionByName(new), version="_version")
     return latest.select(
         "time", "symbol", "time_frame", "open", "high", "low", "close", "volume",
         F.coalesce(F.col("num_trades"), F.lit(1).cast("bigint")).alias("num_trades"),

@@ -4,9 +4,10 @@ The trade record requires every field and coerces types but checks no
 ranges, so zero or negative prices and quantities are valid and symbols keep
 their spelling. A row missing a field is set aside, never repaired.
 
-Deduplication runs as a hash aggregate on the delivery id, so copies are
-collapsed map-side before the shuffle; a group of copies holding a large
-share of the log never reaches one task whole.
+Copies of a delivery are exact, so deduplication is a ``distinct`` over the
+columns a job needs (the id included): a hash aggregate with no aggregate
+buffers, combined map-side before the shuffle, so a group of copies holding
+a large share of the log never reaches one task whole.
 """
 
 from __future__ import annotations
@@ -17,6 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 TRADE_FIELDS = ["price", "quantity", "timestamp_ms"]
+TRADE_COLUMNS = ["seq", "product_id", "price", "quantity", "timestamp_ms"]
 
 
 def all_present(columns: list[str]) -> Column:
@@ -29,9 +31,13 @@ def complete_trades(trades: DataFrame) -> DataFrame:
     return trades.where(all_present(TRADE_FIELDS))
 
 
-def valid_trades(trades: DataFrame) -> DataFrame:
-    """Complete trades, each ``seq`` once (re-deliveries are exact copies)."""
-    return complete_trades(trades).dropDuplicates(["seq"])
+def valid_trades(trades: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    """Complete trades, each ``seq`` once (re-deliveries are exact copies).
+
+    ``columns`` (default: all but ``received_at``) are kept; ``seq`` always is.
+    """
+    cols = list(dict.fromkeys(["seq"] + (columns or TRADE_COLUMNS)))
+    return complete_trades(trades).select(*cols).distinct()
 
 
 def validate_trades(trades: DataFrame) -> DataFrame:
@@ -39,9 +45,8 @@ def validate_trades(trades: DataFrame) -> DataFrame:
 
     ``valid`` is true when price, quantity and timestamp_ms are all present.
     """
-    return (trades.dropDuplicates(["seq"])
-            .select("seq", "product_id", "price", "quantity", "timestamp_ms",
-                    all_present(TRADE_FIELDS).alias("valid")))
+    return (trades.select(*TRADE_COLUMNS).distinct()
+            .withColumn("valid", all_present(TRADE_FIELDS)))
 
 
 def split_valid(trades: DataFrame) -> tuple[DataFrame, DataFrame]:

@@ -71,7 +71,8 @@ def late_trade_drops(spark: SparkSession, base_dir: str, width: int = 3600) -> D
 
 def open_windows_at_stop(spark: SparkSession, base_dir: str, width: int = 3600) -> DataFrame:
     """Each symbol's still-open candle when the log ends."""
-    return replay.open_windows(complete_trades(_trades(spark, base_dir)), width)
+    complete = complete_trades(_trades(spark, base_dir)).drop("received_at")
+    return replay.open_windows(complete, width)
 
 
 # --- trade log ---------------------------------------------------------------
@@ -82,9 +83,8 @@ def subscribed_symbols(spark: SparkSession, base_dir: str,
 
     The symbol filter runs before deduplication so it reaches the scan.
     """
-    t = complete_trades(_trades(spark, base_dir)).where(F.col("product_id").isin(list(symbols)))
-    return t.dropDuplicates(["seq"]).select("seq", "product_id", "price", "quantity",
-                                            "timestamp_ms")
+    t = _trades(spark, base_dir).where(F.col("product_id").isin(list(symbols)))
+    return valid_trades(t)
 
 
 def trade_validation(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -120,7 +120,9 @@ def redelivered_trades(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def arrival_lag_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per symbol arrival-lag quantiles, to size a streaming lateness allowance."""
-    return audits.arrival_lag_quantiles(_valid(spark, base_dir))
+    valid = valid_trades(_trades(spark, base_dir),
+                         ["product_id", "timestamp_ms", "received_at"])
+    return audits.arrival_lag_quantiles(valid)
 
 
 # --- feed frames and topic messages --------------------------------------

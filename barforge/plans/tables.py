@@ -40,12 +40,12 @@ def upsert_candles(spark: SparkSession, fresh: DataFrame, path: str,
     """
     if stored is None:
         current = writers.try_read(spark, path)
-        stored = (current.withColumn("inserted_at", F.lit(None).cast("timestamp"))
+        stored = (current.withColumn("inserted_at", F.timestamp_micros(F.lit(0)))
                   if current is not None else None)
     fresh_months = writers.with_month(fresh).select("yyyymm").distinct()
     if stored is None:
         merged = store.upsert(fresh.limit(0).withColumn(
-            "inserted_at", F.lit(None).cast("timestamp")), fresh)
+            "inserted_at", F.timestamp_micros(F.lit(0))), fresh)
     else:
         touched = writers.with_month(stored).join(fresh_months, "yyyymm", "left_semi")
         merged = store.upsert(touched.drop("yyyymm"), fresh)
