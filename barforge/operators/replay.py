@@ -17,7 +17,9 @@ A trade in window ``b`` is late exactly when it arrives after
 ``closed_by(s, b)``, and window ``b`` is emitted exactly when ``closed_by`` is
 set. The per-window table grows with the time span, not with the number of
 trades, so the only window function runs over that small table while the
-trades themselves are joined and folded in parallel by (symbol, window).
+trades themselves are joined and folded in parallel by (symbol, window). The
+join broadcasts the window table when it is measured small and shuffles both
+sides by (symbol, window) otherwise; the fold then reuses that partitioning.
 """
 
 from __future__ import annotations
@@ -27,6 +29,7 @@ from pyspark.sql import functions as F
 
 from barforge.functions.time import millis_to_timestamp, window_start_millis
 from barforge.operators.candles import fold_candles
+from barforge.operators.joins import join_checked
 
 SALT_BUCKETS = 16
 
@@ -67,7 +70,7 @@ def tag_trades(trades: DataFrame, widths: int | tuple[int, ...], symbol: str = "
     arrival = F.col("seq") if arrival is None else arrival
     prepared = _prepare(trades, widths, symbol, arrival)
     marks = window_marks(prepared).select("_symbol", "_tf", "_window_ms", "_closed_by")
-    tagged = prepared.join(marks, ["_symbol", "_tf", "_window_ms"])
+    tagged = join_checked(prepared, marks, ["_symbol", "_tf", "_window_ms"])
     return tagged.withColumn(
         "_late", F.coalesce(F.col("_arrival") > F.col("_closed_by"), F.lit(False)))
 
@@ -110,7 +113,7 @@ def open_windows(complete: DataFrame, width_seconds: int = 3600,
     prepared = _prepare(complete, width_seconds, symbol, arrival)
     newest = prepared.groupBy("_symbol", "_tf").agg(
         F.max("_window_ms").alias("_window_ms"))
-    current = prepared.join(newest, ["_symbol", "_tf", "_window_ms"], "left_semi")
+    current = join_checked(prepared, newest, ["_symbol", "_tf", "_window_ms"], "left_semi")
     current = current.distinct()
     return _candles(current)
 
@@ -128,8 +131,8 @@ def late_trades(trades: DataFrame, width_seconds: int = 3600,
     arrival = F.col("seq") if arrival is None else arrival
     prepared = _prepare(trades, width_seconds, symbol, arrival)
     marks = window_marks(prepared)
-    tagged = prepared.join(marks.select("_symbol", "_tf", "_window_ms", "_closed_by"),
-                           ["_symbol", "_tf", "_window_ms"])
+    tagged = join_checked(prepared, marks.select("_symbol", "_tf", "_window_ms", "_closed_by"),
+                          ["_symbol", "_tf", "_window_ms"])
     late = tagged.where(F.col("_arrival") > F.col("_closed_by"))
     late = late.withColumn(
         "_salt", F.pmod(F.xxhash64("_arrival"), F.lit(salt_buckets)).cast("int"))
