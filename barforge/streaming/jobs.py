@@ -28,7 +28,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from barforge.functions.time import yyyymm
 from barforge.operators import indicators, ingest
+from barforge.operators.store import latest_versions
 from barforge.operators.validation import complete_trades
 from barforge.plans import writers
 from barforge.plans.ingest_jobs import topic_layout
@@ -75,12 +77,14 @@ class CandleStoreWriter:
     """``foreachBatch`` sink: store closed candles, then their indicator rows.
 
     Candles of the batch are written first (idempotently, by batch id). Then,
-    for each series the batch touches, the stored tail of the last
-    ``LOOKBACK`` candles before the batch is read back, the reference
-    indicators are computed over tail plus batch with the series positions
-    ``n`` kept by the stream state, and the gated rows of the new candles are
-    appended (idempotently) to the indicator table. A failed batch is replayed
-    whole on restart and rewrites the same files.
+    for each series the batch touches, the stored tail of the ``LOOKBACK``
+    candles before the batch is read back: every closed candle carries the
+    start of the oldest candle its lookback reaches (kept in the stream
+    state), so the read is pruned to the months and times that can hold the
+    tail. The reference indicators are computed over tail plus batch with the
+    series positions ``n`` from the state, and the gated rows of the new
+    candles are appended (idempotently) to the indicator table. A failed batch
+    is replayed whole on restart and rewrites the same files.
     """
 
     def __init__(self, candle_path: str, indicator_path: str | None = None):
@@ -90,7 +94,8 @@ class CandleStoreWriter:
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         try:
-            writers.write_batch(batch, self.candle_path, batch_id, CANDLE_KEY)
+            writers.write_batch(batch.drop("lookback"), self.candle_path, batch_id,
+                                CANDLE_KEY)
             if self.indicator_path is not None:
                 self._indicators(batch, batch_id)
         finally:
@@ -98,10 +103,19 @@ class CandleStoreWriter:
 
     def _indicators(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        first_new = batch.groupBy("symbol", "time_frame").agg(F.min("n").alias("_first_n"))
-        stored = writers.read_batches_latest(spark, self.candle_path, CANDLE_KEY)
-        tail = stored.join(first_new, ["symbol", "time_frame"]).where(
-            (F.col("n") >= F.col("_first_n") - LOOKBACK)).drop("_first_n", "yyyymm")
+        bounds = batch.groupBy("symbol", "time_frame").agg(
+            F.min("n").alias("_first_n"), F.min("lookback").alias("_from"))
+        edge = bounds.agg(F.unix_micros(F.min("_from")).alias("micros"),
+                          yyyymm(F.min("_from")).alias("month")).first()
+        if edge["micros"] is None:
+            return
+        stored = spark.read.parquet(self.candle_path).where(
+            (F.col(writers.MONTH) >= F.lit(edge["month"]))
+            & (F.col("time") >= F.timestamp_micros(F.lit(edge["micros"]))))
+        stored = latest_versions(stored, CANDLE_KEY, writers.BATCH)
+        tail = stored.join(bounds, ["symbol", "time_frame"]).where(
+            (F.col("n") >= F.col("_first_n") - LOOKBACK) & (F.col("time") >= F.col("_from"))
+        ).select("time", "symbol", "time_frame", "open", "high", "low", "close", "n")
         rows = indicators.gate(indicators.reference_values(
             indicators.with_series_inputs(tail)))
         fresh = rows.join(batch.select(*CANDLE_KEY), CANDLE_KEY, "left_semi")

@@ -36,13 +36,17 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 ARRIVAL = ["a0", "a1", "a2"]
 
+# Closed windows remembered per series, so each closed candle can say how far
+# back its indicator lookback (26 earlier candles) reaches.
+LOOKBACK = 26
+
 CLOSED_SCHEMA = ("symbol string, time_frame int, window_ms bigint, open double, "
                  "high double, low double, close double, volume double, "
-                 "num_trades bigint, n bigint")
+                 "num_trades bigint, n bigint, lookback_ms bigint")
 
 STATE_SCHEMA = ("window_ms bigint, open double, high double, low double, close double, "
                 "volume double, num_trades bigint, closed bigint, "
-                "a0 bigint, a1 bigint, a2 bigint")
+                "a0 bigint, a1 bigint, a2 bigint, recent array<bigint>")
 
 
 def keyed_input(trades: DataFrame, widths: int | tuple[int, ...],
@@ -83,11 +87,13 @@ def _fold_series(key: tuple, batches: Iterator[pd.DataFrame],
     current = None
     closed_count = 0
     last = None
+    recent: list[int] = []
     if state.exists:
-        (w, o, h, lo, c, v, cnt, closed_count, l0, l1, l2) = state.get
+        (w, o, h, lo, c, v, cnt, closed_count, l0, l1, l2, rec) = state.get
         if w is not None:
             current = [int(w), o, h, lo, c, v, int(cnt)]
         last = (int(l0), int(l1), int(l2))
+        recent = [int(x) for x in (rec if rec is not None else [])]
     if last is not None:
         rows = rows[_after(rows, last)]
     out = []
@@ -109,14 +115,16 @@ def _fold_series(key: tuple, batches: Iterator[pd.DataFrame],
             else:
                 if current is not None:
                     closed_count += 1
-                    out.append(current + [closed_count])
+                    lookback = recent[0] if recent else current[0]
+                    out.append(current + [closed_count, lookback])
+                    recent = (recent + [current[0]])[-LOOKBACK:]
                 current = [int(w), g["open"], g["high"], g["low"], g["close"],
                            g["volume"], int(g["num_trades"])]
     if current is not None:
-        state.update(tuple(current) + (closed_count,) + last)
+        state.update(tuple(current) + (closed_count,) + last + (recent,))
     if out:
         frame = pd.DataFrame(out, columns=["window_ms", "open", "high", "low", "close",
-                                           "volume", "num_trades", "n"])
+                                           "volume", "num_trades", "n", "lookback_ms"])
         frame.insert(0, "time_frame", int(time_frame))
         frame.insert(0, "symbol", symbol)
         yield frame
@@ -125,7 +133,9 @@ def _fold_series(key: tuple, batches: Iterator[pd.DataFrame],
 def close_windows(keyed: DataFrame) -> DataFrame:
     """Closed candles of a stream from :func:`keyed_input`, in append mode.
 
-    ``n`` is the candle's position among the closed candles of its series.
+    ``n`` is the candle's position among the closed candles of its series and
+    ``lookback_ms`` the start of the oldest of the (up to) 26 closed candles
+    before it, the earliest time its indicators read.
     """
     return keyed.groupBy("symbol", "time_frame").applyInPandasWithState(
         _fold_series, outputStructType=CLOSED_SCHEMA, stateStructType=STATE_SCHEMA,
@@ -133,7 +143,8 @@ def close_windows(keyed: DataFrame) -> DataFrame:
 
 
 def candle_columns(closed: DataFrame) -> DataFrame:
-    """Closed candles in the candle record layout (plus ``n``)."""
+    """Closed candles in the candle record layout (plus ``n`` and ``lookback``)."""
     return closed.select(F.timestamp_millis("window_ms").alias("time"), "symbol",
                          "time_frame", "open", "high", "low", "close", "volume",
-                         "num_trades", "n")
+                         "num_trades", "n",
+                         F.timestamp_millis("lookback_ms").alias("lookback"))
