@@ -222,8 +222,18 @@ def gate(df: DataFrame) -> DataFrame:
     return df.where(ok)
 
 
-def indicator_table(candles: DataFrame, version: str | None = "inserted_at") -> DataFrame:
-    """The gated reference indicator table, one row per qualifying candle."""
+def indicator_table(candles: DataFrame, version: str | None = "inserted_at",
+                    mode: str = "reference") -> DataFrame:
+    """The indicator table, one row per qualifying candle.
+
+    ``mode="reference"`` (default) keeps candles with ``n >= 27`` whose five
+    reference values are all non-zero; ``mode="standard"`` keeps every candle
+    with ``n >= 27`` with textbook values.
+    """
+    if mode == "standard":
+        return indicator_table_standard(candles, version)
+    if mode != "reference":
+        raise ValueError(f"mode must be 'reference' or 'standard', got {mode!r}")
     df = gate(indicator_frame(candles, version))
     return df.select("time", "symbol", "time_frame", *_reported(df))
 

@@ -35,6 +35,7 @@ from barforge.functions.time import window_start_millis
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 ARRIVAL = ["a0", "a1", "a2"]
+FIELDS = ["window_ms", "open", "high", "low", "close", "volume", "num_trades"]
 
 # Closed windows remembered per series, so each closed candle can say how far
 # back its indicator lookback (26 earlier candles) reaches.
@@ -96,37 +97,47 @@ def _fold_series(key: tuple, batches: Iterator[pd.DataFrame],
         recent = [int(x) for x in (rec if rec is not None else [])]
     if last is not None:
         rows = rows[_after(rows, last)]
-    out = []
+    frame = None
     if len(rows):
         last = tuple(int(x) for x in rows[ARRIVAL].iloc[-1])
         buckets = rows["window_ms"].to_numpy()
         start = np.int64(current[0]) if current is not None else np.iinfo(np.int64).min
         running = np.maximum.accumulate(np.concatenate([[start], buckets]))
         kept = rows[buckets >= running[:-1]]
-        grouped = kept.groupby("window_ms", sort=False).agg(
+        g = kept.groupby("window_ms", sort=False).agg(
             open=("price", "first"), high=("price", "max"), low=("price", "min"),
             close=("price", "last"), volume=("quantity", "sum"),
-            num_trades=("price", "size"))
-        for w, g in grouped.iterrows():
-            if current is not None and int(w) == current[0]:
-                current = [current[0], current[1], max(current[2], g["high"]),
-                           min(current[3], g["low"]), g["close"],
-                           current[5] + g["volume"], current[6] + int(g["num_trades"])]
-            else:
-                if current is not None:
-                    closed_count += 1
-                    lookback = recent[0] if recent else current[0]
-                    out.append(current + [closed_count, lookback])
-                    recent = (recent + [current[0]])[-LOOKBACK:]
-                current = [int(w), g["open"], g["high"], g["low"], g["close"],
-                           g["volume"], int(g["num_trades"])]
+            num_trades=("price", "size")).reset_index()
+        g["num_trades"] = g["num_trades"].astype("int64")
+        if current is not None:
+            head = pd.DataFrame([current], columns=FIELDS)
+            if int(g.at[0, "window_ms"]) == current[0]:
+                first = g.iloc[0]
+                head.at[0, "high"] = max(current[2], first["high"])
+                head.at[0, "low"] = min(current[3], first["low"])
+                head.at[0, "close"] = first["close"]
+                head.at[0, "volume"] = current[5] + first["volume"]
+                head.at[0, "num_trades"] = current[6] + int(first["num_trades"])
+                g = g.iloc[1:]
+            g = pd.concat([head, g], ignore_index=True)
+        closed, current = g.iloc[:-1].copy(), [*g.iloc[-1][FIELDS]]
+        current[0], current[6] = int(current[0]), int(current[6])
+        k = len(closed)
+        if k:
+            starts = np.concatenate([np.asarray(recent, dtype=np.int64),
+                                     closed["window_ms"].to_numpy(dtype=np.int64)])
+            r = len(recent)
+            idx = np.maximum(0, r + np.arange(k) - LOOKBACK)
+            closed["n"] = closed_count + 1 + np.arange(k, dtype=np.int64)
+            closed["lookback_ms"] = starts[idx]
+            closed_count += k
+            recent = [int(x) for x in starts[-LOOKBACK:]]
+            closed.insert(0, "time_frame", int(time_frame))
+            closed.insert(0, "symbol", symbol)
+            frame = closed
     if current is not None:
         state.update(tuple(current) + (closed_count,) + last + (recent,))
-    if out:
-        frame = pd.DataFrame(out, columns=["window_ms", "open", "high", "low", "close",
-                                           "volume", "num_trades", "n", "lookback_ms"])
-        frame.insert(0, "time_frame", int(time_frame))
-        frame.insert(0, "symbol", symbol)
+    if frame is not None:
         yield frame
 
 

@@ -23,6 +23,7 @@ def spark():
                .config("spark.ui.enabled", "false")
                .config("spark.sql.shuffle.partitions", "8")
                .config("spark.sql.session.timeZone", "UTC")
+               .config("spark.sql.warehouse.dir", tempfile.mkdtemp(prefix="warehouse-"))
                .config("spark.sql.execution.arrow.pyspark.enabled", "true")
                .config("spark.checkpoint.dir", checkpoints)
                .config("spark.driver.memory", "4g")
