@@ -11,9 +11,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barforge.operators import candles, indicators, ingest
+from barforge.operators import candles, indicators
 from barforge.operators.validation import valid_trades
 from barforge.plans import writers
+from barforge.plans.ingest_jobs import read_frame_trades, write_decoded
 
 CANDLE_KEY = ["symbol", "time_frame", "time"]
 
@@ -33,18 +34,19 @@ def backfill_trades(spark: SparkSession, trades: DataFrame, candle_path: str,
     return spark.read.parquet(indicator_path).drop("yyyymm")
 
 
-def backfill_frames(spark: SparkSession, frames: DataFrame, candle_path: str,
-                    quarantine_path: str,
+def backfill_frames(spark: SparkSession, frames: DataFrame, decoded_path: str,
+                    candle_path: str,
                     widths: tuple[int, ...] = candles.DEFAULT_WIDTHS) -> DataFrame:
     """Landed raw frames -> candles at every width; rejects quarantined.
 
-    Arrival order is the frame number, then the position in its array.
-    Returns the candle table as read back.
+    Frames are decoded once into ``decoded_path`` (messages and quarantine);
+    candles are then built from the decoded trades, with arrival order the
+    frame number, then the position in its array. Returns the candle table
+    as read back.
     """
-    classified = ingest.classify_frames(frames)
-    trades = ingest.frame_trades(classified)
+    write_decoded(frames, decoded_path)
+    trades = read_frame_trades(spark, decoded_path)
     built = candles.multi_frame(trades, widths,
                                 order=F.struct(F.col("frame_no"), F.col("pos")))
     writers.write_replace(built, candle_path, CANDLE_KEY)
-    ingest.frame_rejects(classified).write.mode("overwrite").parquet(quarantine_path)
     return spark.read.parquet(candle_path).drop("yyyymm")

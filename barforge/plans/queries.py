@@ -160,14 +160,14 @@ def trade_message_rejects(spark: SparkSession, base_dir: str) -> DataFrame:
 def frame_ingest(spark: SparkSession, base_dir: str, partitions: int = 12) -> DataFrame:
     """Landed frames to keyed trade messages, rejected frames quarantined.
 
-    Writes the messages (each key in one partition) and the quarantine under
-    a fresh folder and returns the messages as read back.
+    Frames are parsed once; messages (each key in one partition) and the
+    quarantine are written under a fresh folder, and the messages are
+    returned as read back.
     """
-    from barforge.plans.ingest_jobs import ingest_frames
+    from barforge.plans.ingest_jobs import ingest_frames, read_messages
     out = scratch_path(spark, "frame_ingest")
-    ingest_frames(_frames(spark, base_dir), f"{out}/messages", f"{out}/quarantine",
-                  partitions)
-    return spark.read.parquet(f"{out}/messages").select("frame_no", "pos", "key", "value")
+    ingest_frames(_frames(spark, base_dir), out, partitions)
+    return read_messages(spark, out)
 
 
 # --- candle store ----------------------------------------------------------
@@ -370,7 +370,7 @@ def frame_backfill(spark: SparkSession, base_dir: str,
     """Candles at every width straight from landed frames; returns the candles."""
     from barforge.plans.backfill import backfill_frames
     out = scratch_path(spark, "frame_backfill")
-    return backfill_frames(spark, _frames(spark, base_dir), f"{out}/candles",
-                           f"{out}/quarantine", widths).select(
+    return backfill_frames(spark, _frames(spark, base_dir), f"{out}/decoded",
+                           f"{out}/candles", widths).select(
         "time", "symbol", "time_frame", "open", "high", "low", "close", "volume",
         "num_trades")

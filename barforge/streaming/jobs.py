@@ -33,7 +33,7 @@ from barforge.operators import indicators, ingest
 from barforge.operators.store import latest_versions
 from barforge.operators.validation import complete_trades
 from barforge.plans import writers
-from barforge.plans.ingest_jobs import topic_layout
+from barforge.plans.ingest_jobs import decoded_rows, read_messages, topic_layout
 from barforge.session import scratch_path, use_utc
 from barforge.sources.tables import stream_table
 from barforge.streaming.keyed import candle_columns, close_windows, keyed_input
@@ -188,6 +188,23 @@ def run_watermark_candles(spark: SparkSession, source: str, out_dir: str,
 
 # --- ingest and decode ---------------------------------------------------------
 
+class FrameBatchWriter:
+    """``foreachBatch`` sink: decode a batch of frames once, write messages and
+    rejects together by (batch, kind, partition) so a replay rewrites them."""
+
+    def __init__(self, path: str, partitions: int):
+        self.path = path
+        self.partitions = partitions
+
+    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        rows = decoded_rows(batch, self.partitions).withColumn(
+            writers.BATCH, F.lit(int(batch_id)).cast("bigint"))
+        (rows.repartition(self.partitions, "partition")
+         .sortWithinPartitions("frame_no", "pos")
+         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy(writers.BATCH, "kind", "partition").parquet(self.path))
+
+
 class TopicBatchWriter:
     """``foreachBatch`` sink writing messages by key partition and a quarantine."""
 
@@ -214,13 +231,6 @@ class TopicBatchWriter:
             batch.unpersist()
 
 
-def _split_frames(batch: DataFrame) -> tuple[DataFrame, DataFrame]:
-    classified = ingest.classify_frames(batch)
-    trades = ingest.frame_trades(classified, dedup=False)
-    return (ingest.frame_messages(trades),
-            ingest.frame_rejects(classified, dedup=False))
-
-
 def _split_messages(batch: DataFrame) -> tuple[DataFrame, DataFrame]:
     classified = ingest.classify_messages(batch)
     good = ingest.message_trades(classified, dedup=False)
@@ -241,8 +251,7 @@ def run_frame_ingest(spark: SparkSession, source: str, out_dir: str, partitions:
     frames = stream_table(spark, source, "feed_frames", max_files_per_trigger)
     once_each = frames.withWatermark("received_at", delay).dropDuplicatesWithinWatermark(
         ["frame_no"])
-    sink = TopicBatchWriter(f"{out_dir}/messages", f"{out_dir}/quarantine", partitions,
-                            _split_frames, ("frame_no", "pos"))
+    sink = FrameBatchWriter(f"{out_dir}/decoded", partitions)
     q = _start(once_each, f"{out_dir}/_checkpoint", once, foreach_batch=sink)
     if once:
         _run(q)
@@ -342,7 +351,7 @@ def stream_frame_ingest(spark: SparkSession, base_dir: str, partitions: int = 12
     """Stream landed frames into keyed trade messages."""
     out = scratch_path(spark, "stream_frame_ingest")
     run_frame_ingest(spark, landed(base_dir, "feed_frames"), out, partitions)
-    return spark.read.parquet(f"{out}/messages").select("frame_no", "pos", "key", "value")
+    return read_messages(spark, f"{out}/decoded")
 
 
 def stream_trade_decode(spark: SparkSession, base_dir: str) -> DataFrame:

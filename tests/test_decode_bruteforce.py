@@ -174,3 +174,34 @@ def test_arrival_lag_quantiles_rule(spark, data_dir, folder):
                 assert v == values[math.ceil(q * len(values)) - 1], (sym, q)
             else:
                 assert q - 0.01 <= share <= q + 0.01 or v == values[math.ceil(q * len(values)) - 1]
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_frame_backfill_candles(spark, data_dir, folder):
+    base = data_dir / folder
+    trades = {}
+    for f in pq.read_table(base / "feed_frames.parquet").to_pylist():
+        got = decode_frame(f["value"])
+        if got is None or got[1]:
+            continue
+        for pos, t in enumerate(got[0]):
+            trades[(f["frame_no"], pos)] = t
+    want = {}
+    for arrival in sorted(trades):
+        sym, price, qty, ms = trades[arrival]
+        for width in (60, 3600, 14400, 86400):
+            w = ms - ms % (width * 1000)
+            c = want.get((sym, width, w))
+            if c is None:
+                want[(sym, width, w)] = [price, price, price, price, qty, 1]
+            else:
+                c[1], c[2], c[3] = max(c[1], price), min(c[2], price), price
+                c[4] += qty
+                c[5] += 1
+    have = queries.frame_backfill(spark, str(base)).collect()
+    assert len(have) == len(want)
+    for r in have:
+        key = (r["symbol"], r["time_frame"], int(r["time"].timestamp() * 1000))
+        o, h, lo, c, v, n = want[key]
+        assert (r["open"], r["high"], r["low"], r["close"], r["num_trades"]) == (o, h, lo, c, n)
+        assert math.isclose(r["volume"], v, rel_tol=1e-9)

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from barforge.operators import indicators, ingest, replay
 from barforge.operators.validation import valid_trades
 from barforge.plans import queries
+from barforge.plans.ingest_jobs import read_messages
 from barforge.sources import read_table
 from barforge.streaming import jobs
 from tests.helpers import assert_same, rows
@@ -108,6 +109,6 @@ def test_frame_ingest_stream_equals_batch(spark, base):
     source = _land_in_parts(spark, frames, ["frame_no"], 3)
     out = tempfile.mkdtemp(prefix="frames-")
     jobs.run_frame_ingest(spark, source, out, max_files_per_trigger=1)
-    stream = spark.read.parquet(f"{out}/messages").select("frame_no", "pos", "key", "value")
+    stream = read_messages(spark, f"{out}/decoded")
     batch = queries.frame_ingest(spark, base)
     assert_same(rows(stream), rows(batch), ["frame_no", "pos"])
