@@ -96,16 +96,15 @@ def revisions(candles: DataFrame) -> DataFrame:
     null only.
     """
     versions = candles.select(*KEY, *VALUES, "inserted_at").distinct()
-    vals = F.struct(*VALUES)
     per_key = versions.groupBy(*KEY).agg(
         F.count(F.lit(1)).alias("versions"),
         F.min("inserted_at").alias("first_inserted_at"),
         F.max("inserted_at").alias("last_inserted_at"),
-        F.min_by(vals, "inserted_at").alias("_first"),
-        F.max_by(vals, "inserted_at").alias("_last"))
+        *[F.min_by(c, "inserted_at").alias(f"_first_{c}") for c in VALUES],
+        *[F.max_by(c, "inserted_at").alias(f"_last_{c}") for c in VALUES])
     same = F.lit(True)
     for c in VALUES:
-        same = same & F.col(f"_first.{c}").eqNullSafe(F.col(f"_last.{c}"))
+        same = same & F.col(f"_first_{c}").eqNullSafe(F.col(f"_last_{c}"))
     return per_key.where(F.col("versions") >= 2).select(
         *KEY, "versions", "first_inserted_at", "last_inserted_at",
         (~same).alias("changed"))

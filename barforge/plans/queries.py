@@ -374,3 +374,16 @@ def frame_backfill(spark: SparkSession, base_dir: str,
                            f"{out}/candles", widths).select(
         "time", "symbol", "time_frame", "open", "high", "low", "close", "volume",
         "num_trades")
+
+
+def topic_candle_replay(spark: SparkSession, base_dir: str, width: int = 60) -> DataFrame:
+    """Backfill from the trade topic under the consumer's window rules.
+
+    Valid messages, each log position once, in arrival order (msg_ts,
+    msg_partition, msg_offset): late trades dropped, each symbol's newest
+    window withheld. Equals the candles the streaming consumer emits, so a
+    lost candle table can be rebuilt from the retained topic in one batch.
+    """
+    trades = ingest.decode_messages(_messages(spark, base_dir))[0]
+    return replay.closed_candles(
+        trades, width, arrival=F.struct("msg_ts", "msg_partition", "msg_offset"))

@@ -84,10 +84,7 @@ def test_indicators_on_close_equal_batch(spark, base):
 
 
 def test_trade_consumer_equals_batch_replay(spark, base):
-    messages = read_table(spark, base, "trade_messages")
-    decoded = ingest.decode_messages(messages)[0]
-    batch = replay.closed_candles(
-        decoded, 60, arrival=F.struct("msg_ts", "msg_partition", "msg_offset"))
+    batch = queries.topic_candle_replay(spark, base, 60)
     stream = jobs.trade_consumer(spark, base, 60)
     assert_same(rows(stream), rows(batch), KEY)
 
