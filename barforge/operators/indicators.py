@@ -40,8 +40,12 @@ KEY = ["time", "symbol", "time_frame"]
 GATE_N = 27
 
 
+CHUNK_ROWS = 1 << 20
+HALO = 26
+
+
 def _series_window():
-    return Window.partitionBy(*SERIES).orderBy("time")
+    return Window.partitionBy(*SERIES, "_chunk").orderBy("time")
 
 
 def _last(rows: int):
@@ -54,9 +58,8 @@ def series_candles(candles: DataFrame, version: str | None = "inserted_at") -> D
 
     Per (symbol, time_frame, time) only the latest ``version`` survives. The
     rows are shuffled once by series and sorted by (time, version); a row is
-    kept when the next row of its series has a different time. The window
-    functions that follow reuse that partitioning and order, so keyed replace
-    costs no extra shuffle.
+    kept when the next row of its series has a different time, so keyed
+    replace costs no shuffle beyond the one the series window needs.
     """
     if version is None:
         return candles
@@ -67,16 +70,90 @@ def series_candles(candles: DataFrame, version: str | None = "inserted_at") -> D
             .drop("_next_time"))
 
 
+def prepare_series(candles: DataFrame, version: str | None = "inserted_at",
+                   halo: int = HALO, chunk_rows: int | None = None) -> DataFrame:
+    """Candles split into bounded chunks of their series, with positions ``n``.
+
+    A series grows with its time span, and one hot symbol must not pin a
+    task, so each series is cut into time chunks of at most ``chunk_rows``
+    candles (``floor(epoch seconds / (time_frame * chunk_rows))``: candles of
+    a series are at least one width apart). Window functions then run per
+    (symbol, time_frame, ``_chunk``). Each chunk also receives, as ``_halo``
+    rows, the ``halo`` candles that precede it in its series, so lookbacks
+    of up to ``halo`` rows see the same candles as over the whole series.
+
+    ``n``, the absolute position in the series, is the chunk's base (the
+    candles of earlier chunks, a prefix sum over a small per-chunk table)
+    plus the position within the chunk. Keyed replace (latest ``version`` per
+    key) happens inside the chunk, since all versions of a key share it.
+    The tails that feed the halos are the newest ``halo`` times of each
+    chunk, cut per map partition before their (small) shuffle.
+    """
+    from barforge.operators.joins import join_checked
+
+    chunk_rows = CHUNK_ROWS if chunk_rows is None else int(chunk_rows)
+    values = ["open", "high", "low", "close"]
+    vcols = [version] if version else []
+    raw = candles.select("time", *SERIES, *values, *vcols).withColumn(
+        "_chunk", F.floor(F.unix_seconds("time")
+                          / (F.col("time_frame").cast("bigint") * F.lit(chunk_rows))))
+    part = [*SERIES, "_chunk"]
+    counts = raw.select(*part, "time").distinct().groupBy(*part).agg(
+        F.count(F.lit(1)).alias("_rows"))
+    earlier = Window.partitionBy(*SERIES).orderBy("_chunk").rowsBetween(
+        Window.unboundedPreceding, -1)
+    chunks = counts.withColumn("_base", F.coalesce(F.sum("_rows").over(earlier),
+                                                   F.lit(0)).cast("bigint"))
+
+    newest = Window.partitionBy(*part).orderBy(F.col("time").desc())
+    tail = raw.withColumn("_rank", F.dense_rank().over(newest)).where(F.col("_rank") <= halo)
+    if version:
+        tail = tail.groupBy(*part, "time", "_rank").agg(
+            *[F.max_by(c, version).alias(c) for c in values])
+    tail = tail.join(chunks, part).withColumn(
+        "n", F.col("_base") + F.col("_rows") - F.col("_rank") + 1)
+    targets = chunks.select(*SERIES, F.col("_chunk").alias("_target"),
+                            F.col("_base").alias("_target_base"))
+    halos = (tail.withColumn("_target_base",
+                             F.explode(F.sequence(F.col("n"), F.col("n") + halo - 1)))
+             .join(targets, [*SERIES, "_target_base"])
+             .select("time", *SERIES, *values,
+                     F.col("_target").alias("_chunk"), "n",
+                     F.lit(None).cast("bigint").alias("_base"),
+                     F.lit(True).alias("_halo")))
+
+    main = join_checked(raw, chunks.select(*part, "_base"), part).select(
+        "time", *SERIES, *values, *vcols, "_chunk",
+        F.lit(None).cast("bigint").alias("n"), "_base", F.lit(False).alias("_halo"))
+    if version:
+        halos = halos.withColumn(version, F.lit(None).cast(dict(raw.dtypes)[version]))
+    both = main.unionByName(halos)
+    if version:
+        by_version = Window.partitionBy(*part).orderBy("time", version)
+        both = (both.withColumn("_next_time", F.lead("time").over(by_version))
+                .where(F.col("_next_time").isNull()
+                       | (F.col("_next_time") != F.col("time")))
+                .drop("_next_time", version))
+    local = F.row_number().over(_series_window())
+    n = F.when(F.col("_halo"), F.col("n")).otherwise(
+        F.col("_base") + local - F.least(F.lit(halo).cast("bigint"), F.col("_base")))
+    return both.withColumn("n", n).drop("_base")
+
+
 def with_series_inputs(series: DataFrame) -> DataFrame:
     """Add ``n``, ``prev_close``, ``true_range``, ``change``, ``gain``, ``loss``.
 
-    A series that already carries ``n`` (its position in the full series, for
-    example the tail of a long series) keeps it.
+    ``series`` comes from :func:`prepare_series`, or is any set of candles
+    of whole series (then ``n`` is numbered here); a series that already
+    carries ``n`` (for example the tail of a long series) keeps it.
 
     ``prev_close`` is the close of the previous stored candle across any time
     gap; the first candle of a series has none, so its change is null and its
     true range is ``high - low``.
     """
+    if "_chunk" not in series.columns:
+        series = series.withColumn("_chunk", F.lit(0).cast("bigint")).withColumn(
+            "_halo", F.lit(False))
     w = _series_window()
     if "n" not in series.columns:
         series = series.withColumn("n", F.row_number().over(w))
@@ -92,6 +169,10 @@ def with_series_inputs(series: DataFrame) -> DataFrame:
         F.when(change < 0, -change).otherwise(F.lit(0.0)).alias("loss"))
 
 
+def _inputs(candles: DataFrame, version: str | None, halo: int = HALO) -> DataFrame:
+    return with_series_inputs(prepare_series(candles, version, halo))
+
+
 def decayed_sum(closes: Column, alpha: float) -> Column:
     """``sum_j a(1-a)^j x[last-j]`` over an oldest-first array, started from 0."""
     a = float(alpha)
@@ -171,19 +252,21 @@ def standard_values(inputs: DataFrame, period: int = 14, fast: int = 12,
 def indicator_frame(candles: DataFrame, version: str | None = "inserted_at",
                     **periods: int) -> DataFrame:
     """Stored candles -> keyed replace -> every reference value, every candle."""
-    return reference_values(with_series_inputs(series_candles(candles, version)),
-                            **periods)
+    p = {"atr": 14, "rsi": 14, "sma": 14, "ema": 14, "fast": 12, "slow": 26, **periods}
+    halo = max(HALO, p["atr"] + 1, p["rsi"] + 1, p["sma"], p["ema"], p["slow"])
+    df = reference_values(_inputs(candles, version, halo), **periods)
+    return df.where(~F.col("_halo"))
 
 
 def true_range(candles: DataFrame, version: str | None = "inserted_at") -> DataFrame:
     """True range of every candle but the first of its series."""
-    df = with_series_inputs(series_candles(candles, version))
+    df = _inputs(candles, version).where(~F.col("_halo"))
     return df.where(F.col("n") >= 2).select(*KEY, "prev_close", "true_range")
 
 
 def price_changes(candles: DataFrame, version: str | None = "inserted_at") -> DataFrame:
     """Close-to-close change split into gain and loss (the inputs of RSI)."""
-    df = with_series_inputs(series_candles(candles, version))
+    df = _inputs(candles, version).where(~F.col("_halo"))
     return df.where(F.col("n") >= 2).select(*KEY, "change", "gain", "loss")
 
 
@@ -253,7 +336,7 @@ def suppressed_rows(candles: DataFrame, version: str | None = "inserted_at") ->
 def indicator_table_standard(candles: DataFrame,
                              version: str | None = "inserted_at") -> DataFrame:
     """Textbook indicator table: every candle with ``n >= 27``, zeros kept."""
-    df = standard_values(with_series_inputs(series_candles(candles, version)))
+    df = standard_values(_inputs(candles, version)).where(~F.col("_halo"))
     return df.where(F.col("n") >= GATE_N).select(
         "time", "symbol", "time_frame", F.col("atr").alias("atr_14"),
         F.col("rsi").alias("rsi_14"), F.col("ema").alias("ema_14"),
