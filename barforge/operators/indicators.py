@@ -89,7 +89,7 @@ def prepare_series(candles: DataFrame, version: str | None = "inserted_at",
     The tails that feed the halos are the newest ``halo`` times of each
     chunk, cut per map partition before their (small) shuffle.
     """
-    from barforge.operators.joins import join_checked
+    from barforge.operators.joins import measured, side
 
     chunk_rows = CHUNK_ROWS if chunk_rows is None else int(chunk_rows)
     values = ["open", "high", "low", "close"]
@@ -102,27 +102,27 @@ def prepare_series(candles: DataFrame, version: str | None = "inserted_at",
         F.count(F.lit(1)).alias("_rows"))
     earlier = Window.partitionBy(*SERIES).orderBy("_chunk").rowsBetween(
         Window.unboundedPreceding, -1)
-    chunks = counts.withColumn("_base", F.coalesce(F.sum("_rows").over(earlier),
-                                                   F.lit(0)).cast("bigint"))
+    chunks, small = measured(counts.withColumn(
+        "_base", F.coalesce(F.sum("_rows").over(earlier), F.lit(0)).cast("bigint")))
 
     newest = Window.partitionBy(*part).orderBy(F.col("time").desc())
     tail = raw.withColumn("_rank", F.dense_rank().over(newest)).where(F.col("_rank") <= halo)
     if version:
         tail = tail.groupBy(*part, "time", "_rank").agg(
             *[F.max_by(c, version).alias(c) for c in values])
-    tail = tail.join(chunks, part).withColumn(
+    tail = tail.join(side(chunks, small), part).withColumn(
         "n", F.col("_base") + F.col("_rows") - F.col("_rank") + 1)
     targets = chunks.select(*SERIES, F.col("_chunk").alias("_target"),
                             F.col("_base").alias("_target_base"))
     halos = (tail.withColumn("_target_base",
                              F.explode(F.sequence(F.col("n"), F.col("n") + halo - 1)))
-             .join(targets, [*SERIES, "_target_base"])
+             .join(side(targets, small), [*SERIES, "_target_base"])
              .select("time", *SERIES, *values,
                      F.col("_target").alias("_chunk"), "n",
                      F.lit(None).cast("bigint").alias("_base"),
                      F.lit(True).alias("_halo")))
 
-    main = join_checked(raw, chunks.select(*part, "_base"), part).select(
+    main = raw.join(side(chunks.select(*part, "_base"), small), part).select(
         "time", *SERIES, *values, *vcols, "_chunk",
         F.lit(None).cast("bigint").alias("n"), "_base", F.lit(False).alias("_halo"))
     if version:

@@ -19,13 +19,23 @@ from barforge.session import checkpoint_root
 BROADCAST_MAX_ROWS = 1_000_000
 
 
+def measured(small: DataFrame, max_rows: int = BROADCAST_MAX_ROWS
+             ) -> tuple[DataFrame, bool]:
+    """``small`` materialised once, and whether it may be broadcast."""
+    checkpoint_root(small.sparkSession)
+    fixed = small.checkpoint()
+    return fixed, fixed.count() <= max_rows
+
+
+def side(fixed: DataFrame, broadcastable: bool) -> DataFrame:
+    """The join side to use for a measured table."""
+    return F.broadcast(fixed) if broadcastable else fixed
+
+
 def join_checked(big: DataFrame, small: DataFrame, on: list[str], how: str = "inner",
                  max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
     """``big.join(small, on, how)``, broadcasting ``small`` only when measured small."""
     if small.isStreaming or big.isStreaming:
         return big.join(small, on, how)
-    checkpoint_root(small.sparkSession)
-    fixed = small.checkpoint()
-    if fixed.count() <= max_rows:
-        return big.join(F.broadcast(fixed), on, how)
-    return big.join(fixed, on, how)
+    fixed, ok = measured(small, max_rows)
+    return big.join(side(fixed, ok), on, how)
