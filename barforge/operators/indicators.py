@@ -98,6 +98,15 @@ def prepare_series(candles: DataFrame, version: str | None = "inserted_at",
         "_chunk", F.floor(F.unix_seconds("time")
                           / (F.col("time_frame").cast("bigint") * F.lit(chunk_rows))))
     part = [*SERIES, "_chunk"]
+    spans = raw.groupBy(*SERIES).agg((F.max("_chunk") > F.min("_chunk")).alias("_many"))
+    if spans.where("_many").limit(1).count() == 0:
+        # Every series fits in one chunk: no halos, and every base is 0.
+        main = raw.select("time", *SERIES, *values, *vcols, "_chunk",
+                          F.lit(None).cast("bigint").alias("n"),
+                          F.lit(0).cast("bigint").alias("_base"),
+                          F.lit(False).alias("_halo"))
+        return _number_chunks(main, version, halo)
+
     counts = raw.select(*part, "time").distinct().groupBy(*part).agg(
         F.count(F.lit(1)).alias("_rows"))
     earlier = Window.partitionBy(*SERIES).orderBy("_chunk").rowsBetween(
@@ -127,7 +136,12 @@ def prepare_series(candles: DataFrame, version: str | None = "inserted_at",
         F.lit(None).cast("bigint").alias("n"), "_base", F.lit(False).alias("_halo"))
     if version:
         halos = halos.withColumn(version, F.lit(None).cast(dict(raw.dtypes)[version]))
-    both = main.unionByName(halos)
+    return _number_chunks(main.unionByName(halos), version, halo)
+
+
+def _number_chunks(both: DataFrame, version: str | None, halo: int) -> DataFrame:
+    """Keyed replace inside each chunk, then absolute positions ``n``."""
+    part = [*SERIES, "_chunk"]
     if version:
         by_version = Window.partitionBy(*part).orderBy("time", version)
         both = (both.withColumn("_next_time", F.lead("time").over(by_version))
