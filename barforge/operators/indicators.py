@@ -53,25 +53,9 @@ def _last(rows: int):
     return _series_window().rowsBetween(-(rows - 1), 0)
 
 
-def series_candles(candles: DataFrame, version: str | None = "inserted_at") -> DataFrame:
-    """Stored candles with keyed replace, laid out for series windows.
-
-    Per (symbol, time_frame, time) only the latest ``version`` survives. The
-    rows are shuffled once by series and sorted by (time, version); a row is
-    kept when the next row of its series has a different time, so keyed
-    replace costs no shuffle beyond the one the series window needs.
-    """
-    if version is None:
-        return candles
-    by_version = Window.partitionBy(*SERIES).orderBy("time", version)
-    nxt = F.lead("time").over(by_version)
-    return (candles.withColumn("_next_time", nxt)
-            .where(F.col("_next_time").isNull() | (F.col("_next_time") != F.col("time")))
-            .drop("_next_time"))
-
-
 def prepare_series(candles: DataFrame, version: str | None = "inserted_at",
-                   halo: int = HALO, chunk_rows: int | None = None) -> DataFrame:
+                   halo: int = HALO, chunk_rows: int | None = None,
+                   carry: tuple[str, ...] = ()) -> DataFrame:
     """Candles split into bounded chunks of their series, with positions ``n``.
 
     A series grows with its time span, and one hot symbol must not pin a
@@ -92,7 +76,7 @@ def prepare_series(candles: DataFrame, version: str | None = "inserted_at",
     from barforge.operators.joins import measured, side
 
     chunk_rows = CHUNK_ROWS if chunk_rows is None else int(chunk_rows)
-    values = ["open", "high", "low", "close"]
+    values = ["open", "high", "low", "close", *carry]
     vcols = [version] if version else []
     raw = candles.select("time", *SERIES, *values, *vcols).withColumn(
         "_chunk", F.floor(F.unix_seconds("time")
@@ -304,13 +288,20 @@ def single_indicator(candles: DataFrame, name: str,
     return df.select(*KEY, value.alias(out))
 
 
-def _reported(df: DataFrame) -> list[Column]:
+REPORTED = ["atr_14", "rsi_14", "ema_14", "sma_14", "macd"]
+
+
+def _reported_cols() -> list[Column]:
     return [_nonzero(F.col("atr")).alias("atr_14"), F.col("rsi").alias("rsi_14"),
             _nonzero(F.col("ema")).alias("ema_14"),
             _nonzero(F.col("sma")).alias("sma_14"),
             _nonzero(F.col("macd")).alias("macd")]
 
 
+def _reported(df: DataFrame) -> list[Column]:
+    return _reported_cols()
+
+
 def gate(df: DataFrame) -> DataFrame:
     """Keep warmed-up candles whose five values are all present and non-zero."""
     ok = (F.col("n") >= GATE_N)
@@ -372,15 +363,14 @@ def custom_periods(candles: DataFrame, p_atr: int = 7, p_rsi: int = 7,
 def snapshot(candles: DataFrame, version: str | None = "inserted_at") -> DataFrame:
     """Each series' indicators as of its newest candle, ungated.
 
-    The frame is already partitioned by series, so picking the newest row is
-    an aggregate without a further shuffle.
+    Each reported column is picked with its own ``max_by`` on time, so the
+    aggregation stays hash-based and combines map-side.
     """
-    df = indicator_frame(candles, version)
-    newest = df.groupBy(*SERIES).agg(F.max_by(F.struct(
-        "time", "n", *_reported(df)), "time").alias("s"))
-    return newest.select("symbol", "time_frame", "s.time",
-                         F.col("s.n").cast("int").alias("n"), "s.atr_14", "s.rsi_14",
-                         "s.ema_14", "s.sma_14", "s.macd")
+    df = indicator_frame(candles, version).select(*SERIES, "time", "n", *_reported_cols())
+    picks = [F.max_by(c, "time").alias(c) for c in ["n", *REPORTED]]
+    newest = df.groupBy(*SERIES).agg(F.max("time").alias("time"), *picks)
+    return newest.select("symbol", "time_frame", "time", F.col("n").cast("int").alias("n"),
+                         *REPORTED)
 
 
 def warmup_status(candles: DataFrame, version: str | None = "inserted_at") -> DataFrame:

@@ -32,6 +32,7 @@ from barforge.operators.candles import fold_candles
 from barforge.operators.joins import join_checked
 
 SALT_BUCKETS = 16
+MARK_CHUNK = 1 << 16
 
 
 def _prepare(trades: DataFrame, widths: int | tuple[int, ...], symbol: str,
@@ -52,13 +53,32 @@ def _prepare(trades: DataFrame, widths: int | tuple[int, ...], symbol: str,
         arrival.alias("_arrival"))
 
 
-def window_marks(prepared: DataFrame) -> DataFrame:
-    """Per symbol and window: its first arrival and the arrival that closes it."""
+def window_marks(prepared: DataFrame, chunk_windows: int | None = None) -> DataFrame:
+    """Per symbol and window: its first arrival and the arrival that closes it.
+
+    ``_closed_by`` is a suffix minimum over the symbol's windows, taken in
+    two levels so no task holds a whole symbol: windows are grouped into
+    chunks of at most ``chunk_windows`` consecutive windows; a running
+    minimum runs inside each chunk, and a second one over the (small) table
+    of chunk minimums carries in what later chunks contribute.
+    """
+    chunk_windows = MARK_CHUNK if chunk_windows is None else int(chunk_windows)
     first = prepared.groupBy("_symbol", "_tf", "_window_ms").agg(
         F.min("_arrival").alias("_first_arrival"))
-    later = (Window.partitionBy("_symbol", "_tf").orderBy(F.col("_window_ms").desc())
-             .rowsBetween(Window.unboundedPreceding, -1))
-    return first.withColumn("_closed_by", F.min("_first_arrival").over(later))
+    first = first.withColumn("_wchunk", F.floor(
+        F.col("_window_ms") / (F.col("_tf").cast("bigint") * F.lit(1000 * chunk_windows))))
+    series = ["_symbol", "_tf"]
+    within = (Window.partitionBy(*series, "_wchunk").orderBy(F.col("_window_ms").desc())
+              .rowsBetween(Window.unboundedPreceding, -1))
+    chunk_min = first.groupBy(*series, "_wchunk").agg(
+        F.min("_first_arrival").alias("_chunk_first"))
+    later_chunks = (Window.partitionBy(*series).orderBy(F.col("_wchunk").desc())
+                    .rowsBetween(Window.unboundedPreceding, -1))
+    carried = chunk_min.select(*series, "_wchunk", F.min("_chunk_first").over(
+        later_chunks).alias("_carry"))
+    marks = first.join(carried, [*series, "_wchunk"]).withColumn(
+        "_closed_by", F.least(F.min("_first_arrival").over(within), F.col("_carry")))
+    return marks.drop("_wchunk", "_carry")
 
 
 def tag_trades(trades: DataFrame, widths: int | tuple[int, ...], symbol: str = "product_id",

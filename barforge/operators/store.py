@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from barforge.functions.time import yyyymm
-from barforge.operators.indicators import series_candles
+from barforge.operators.indicators import prepare_series
 
 KEY = ["symbol", "time_frame", "time"]
 SERIES = ["symbol", "time_frame"]
@@ -78,9 +78,7 @@ def series_slice(candles: DataFrame, symbol: str = "KORU/USD",
     """
     one = candles.where((F.col("symbol") == F.lit(symbol))
                         & (F.col("time_frame") == F.lit(time_frame)))
-    dedup = series_candles(one)
-    w = Window.partitionBy(*SERIES).orderBy("time")
-    numbered = dedup.withColumn("n", F.row_number().over(w))
+    numbered = prepare_series(one, carry=("volume", "num_trades")).where(~F.col("_halo"))
     return numbered.where((F.col("time") >= _ts(start)) & (F.col("time") < _ts(end))).select(
         "time", *VALUES, F.col("n").cast("int").alias("n"))
 

@@ -21,3 +21,16 @@ def test_small_chunks_change_nothing(spark, data_dir, folder, monkeypatch):
         cut = rows(getattr(queries, name)(spark, base))
         key = ["symbol", "time_frame"] + ([] if name == "indicator_snapshot" else ["time"])
         assert_same(cut, whole[name], key)
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_small_mark_chunks_change_nothing(spark, data_dir, folder, monkeypatch):
+    from barforge.operators import replay
+    base = str(data_dir / folder)
+    names = ["closed_candle_replay", "late_trade_drops", "topic_candle_replay"]
+    whole = {name: rows(getattr(queries, name)(spark, base, width=60)) for name in names}
+    monkeypatch.setattr(replay, "MARK_CHUNK", 3)
+    for name in names:
+        cut = rows(getattr(queries, name)(spark, base, width=60))
+        key = ["seq"] if name == "late_trade_drops" else ["symbol", "time_frame", "time"]
+        assert_same(cut, whole[name], key)
