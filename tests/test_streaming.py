@@ -39,8 +39,9 @@ def test_keyed_stream_equals_batch_replay(spark, base):
     assert_same(rows(stream), rows(batch), KEY)
 
 
-@pytest.mark.parametrize("parts", [3, 7])
-def test_keyed_stream_any_split(spark, base, parts):
+@pytest.mark.parametrize("folder,parts", [("sf0.001", 3), ("sf0.001", 7), ("odd", 5)])
+def test_keyed_stream_any_split(spark, data_dir, folder, parts):
+    base = str(data_dir / folder)
     trades = read_table(spark, base, "trades")
     source = _land_in_parts(spark, trades, ["seq"], parts)
     out = tempfile.mkdtemp(prefix="keyed-")
