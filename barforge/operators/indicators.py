@@ -8,7 +8,7 @@ by series, one sort, and the window functions below.
 
 Two modes:
 
-``reference`` (the default) reproduces the historical definitions exactly:
+``classic`` (the default) keeps the historical definitions exactly:
 
 * ATR and RSI average ``p + 1`` values (candles ``n-p .. n``), simple means,
   first defined at ``n = p + 2``; RSI is 100 when the mean loss is 0.
@@ -200,10 +200,10 @@ def check_periods(**periods: int) -> None:
             raise ValueError(f"{name} must be at least 1, got {p!r}")
 
 
-def reference_values(inputs: DataFrame, atr: int = 14, rsi: int = 14,
+def classic_values(inputs: DataFrame, atr: int = 14, rsi: int = 14,
                      sma: int = 14, ema: int = 14, fast: int = 12,
                      slow: int = 26) -> DataFrame:
-    """Reference-mode values before zero becomes null.
+    """Classic-mode values before zero becomes null.
 
     Adds ``atr``, ``rsi``, ``sma``, ``ema``, ``macd`` (read at the oldest row)
     and ``macd_last`` (read at the newest row), each null until warmed up.
@@ -249,10 +249,10 @@ def standard_values(inputs: DataFrame, period: int = 14, fast: int = 12,
 
 def indicator_frame(candles: DataFrame, version: str | None = "inserted_at",
                     **periods: int) -> DataFrame:
-    """Stored candles -> keyed replace -> every reference value, every candle."""
+    """Stored candles -> keyed replace -> every classic value, every candle."""
     p = {"atr": 14, "rsi": 14, "sma": 14, "ema": 14, "fast": 12, "slow": 26, **periods}
     halo = max(HALO, p["atr"] + 1, p["rsi"] + 1, p["sma"], p["ema"], p["slow"])
-    df = reference_values(_inputs(candles, version, halo), **periods)
+    df = classic_values(_inputs(candles, version, halo), **periods)
     return df.where(~F.col("_halo"))
 
 
@@ -270,7 +270,7 @@ def price_changes(candles: DataFrame, version: str | None = "inserted_at") -> Da
 
 def single_indicator(candles: DataFrame, name: str,
                      version: str | None = "inserted_at") -> DataFrame:
-    """One reference indicator at period 14 (MACD 12/26) for every candle.
+    """One classic indicator at period 14 (MACD 12/26) for every candle.
 
     ``name`` is one of ``atr_14``, ``rsi_14``, ``sma_14``, ``ema_14``,
     ``macd_first_row`` or ``macd_last_row``.
@@ -311,17 +311,17 @@ def gate(df: DataFrame) -> DataFrame:
 
 
 def indicator_table(candles: DataFrame, version: str | None = "inserted_at",
-                    mode: str = "reference") -> DataFrame:
+                    mode: str = "classic") -> DataFrame:
     """The indicator table, one row per qualifying candle.
 
-    ``mode="reference"`` (default) keeps candles with ``n >= 27`` whose five
-    reference values are all non-zero; ``mode="standard"`` keeps every candle
+    ``mode="classic"`` (default) keeps candles with ``n >= 27`` whose five
+    classic values are all non-zero; ``mode="standard"`` keeps every candle
     with ``n >= 27`` with textbook values.
     """
     if mode == "standard":
         return indicator_table_standard(candles, version)
-    if mode != "reference":
-        raise ValueError(f"mode must be 'reference' or 'standard', got {mode!r}")
+    if mode != "classic":
+        raise ValueError(f"mode must be 'classic' or 'standard', got {mode!r}")
     df = gate(indicator_frame(candles, version))
     return df.select("time", "symbol", "time_frame", *_reported(df))
 
@@ -351,7 +351,7 @@ def indicator_table_standard(candles: DataFrame,
 def custom_periods(candles: DataFrame, p_atr: int = 7, p_rsi: int = 7,
                    p_sma: int = 50, p_ema: int = 20, fast: int = 5, slow: int = 35,
                    version: str | None = "inserted_at") -> DataFrame:
-    """The five reference indicators with chosen periods, every candle."""
+    """The five classic indicators with chosen periods, every candle."""
     df = indicator_frame(candles, version, atr=p_atr, rsi=p_rsi, sma=p_sma,
                          ema=p_ema, fast=fast, slow=slow)
     return df.select(*KEY, _nonzero(F.col("atr")).alias("atr"), F.col("rsi").alias("rsi"),

@@ -81,7 +81,7 @@ class CandleStoreWriter:
     candles before the batch is read back: every closed candle carries the
     start of the oldest candle its lookback reaches (kept in the stream
     state), so the read is pruned to the months and times that can hold the
-    tail. The reference indicators are computed over tail plus batch with the
+    tail. The classic indicators are computed over tail plus batch with the
     series positions ``n`` from the state, and the gated rows of the new
     candles are appended (idempotently) to the indicator table. A failed batch
     is replayed whole on restart and rewrites the same files.
@@ -116,7 +116,7 @@ class CandleStoreWriter:
         tail = stored.join(bounds, ["symbol", "time_frame"]).where(
             (F.col("n") >= F.col("_first_n") - LOOKBACK) & (F.col("time") >= F.col("_from"))
         ).select("time", "symbol", "time_frame", "open", "high", "low", "close", "n")
-        rows = indicators.gate(indicators.reference_values(
+        rows = indicators.gate(indicators.classic_values(
             indicators.with_series_inputs(tail)))
         fresh = rows.join(batch.select(*CANDLE_KEY), CANDLE_KEY, "left_semi")
         out = fresh.select(

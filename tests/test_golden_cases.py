@@ -61,7 +61,7 @@ def _ohlc(df):
             for r in df.collect()}
 
 
-def test_reference_replay(late_trades):
+def test_consumer_replay(late_trades):
     valid = late_trades.distinct()
     got = _ohlc(replay.closed_candles(valid, 60))
     assert got == {("BTC/USD", 0): (100, 105, 95, 102, 5, 4),
@@ -115,7 +115,7 @@ def _values(df, cols):
             for r in df.collect()}
 
 
-REFERENCE = {
+CLASSIC = {
     ("ZIG", 14): (None, None, None, None, None, None),
     ("ZIG", 15): (None, None, 91.212257, 105.285714, None, None),
     ("ZIG", 16): (6.466667, 46.666667, 90.798348, 105.214286, None, None),
@@ -128,10 +128,10 @@ REFERENCE = {
 }
 
 
-def test_reference_indicators(series):
+def test_classic_indicators(series):
     got = _values(indicators.indicator_frame(series),
                   ["atr", "rsi", "ema", "sma", "macd", "macd_last"])
-    for k, v in REFERENCE.items():
+    for k, v in CLASSIC.items():
         assert got[k] == v, k
 
 
