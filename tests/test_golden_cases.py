@@ -144,7 +144,7 @@ def test_gate_and_suppressed(series):
 
 def test_standard_indicators(series):
     df = indicators.standard_values(indicators.with_series_inputs(
-        indicators.series_candles(series)))
+        indicators.prepare_series(series)))
     got = _values(df.where(F.col("n") == 30), ["atr", "rsi", "ema", "macd"])
     assert got == {("ZIG", 30): (6.928571, 49.295775, 105.351645, 0.229506),
                    ("FLAT", 30): (0.0, 100.0, 100.0, 0.0),
