@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from barforge.operators import candles, indicators, replay, store
 from barforge.operators.validation import valid_trades
 from barforge.sources.schemas import CANDLES, TRADES
+from tests.helpers import assert_same, rows
 
 BASE_MS = 1704067200000
 T0 = datetime(2024, 1, 1)
@@ -42,8 +43,11 @@ def test_candle_laws(spark, log):
     for sym in {s for s, _ in totals}:
         counts = {totals[(sym, w)][1] for w in candles.DEFAULT_WIDTHS}
         assert counts == {sum(1 for s, *_ in log if s == sym)}
-    shuffled = candles.multi_frame(valid.repartition(5)).collect()
-    assert sorted(map(tuple, shuffled)) == sorted(map(tuple, multi))
+    # Sums of doubles depend on the order Spark adds them, so volumes are
+    # compared with a tolerance; every other field must match exactly.
+    shuffled = candles.multi_frame(valid.repartition(5))
+    assert_same(rows(shuffled), rows(candles.multi_frame(valid)),
+                ["symbol", "time_frame", "time"])
 
 
 @SETTINGS
