@@ -78,11 +78,6 @@ def to_messages(trades: DataFrame) -> DataFrame:
                              F.col("timestamp_ms")).alias("value"))
 
 
-def frame_messages(trades: DataFrame) -> DataFrame:
-    """Frame trades as keyed messages, ``(frame_no, pos, key, value)``."""
-    return to_messages(trades).select("frame_no", "pos", "key", "value")
-
-
 def classify_messages(messages: DataFrame) -> DataFrame:
     """Messages with their decoded ``_trade`` and a ``reason`` (null when valid)."""
     decoded = messages.withColumn("_trade", decode_trade_message(F.col("value")))
@@ -128,7 +123,3 @@ def key_partitions(valid: DataFrame, partitions: int = 12) -> DataFrame:
     return per_key.select("key", partition_for_key(F.col("key"), partitions).alias("partition"),
                           "messages")
 
-
-def partition_messages(messages: DataFrame, partitions: int) -> DataFrame:
-    """Lay messages out so each key's messages sit in one output partition."""
-    return messages.repartition(partitions, partition_for_key(F.col("key"), partitions))

@@ -49,13 +49,6 @@ def validate_trades(trades: DataFrame) -> DataFrame:
             .withColumn("valid", all_present(TRADE_FIELDS)))
 
 
-def split_valid(trades: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(valid trades, quarantined trades), each ``seq`` once."""
-    flagged = validate_trades(trades)
-    return (flagged.where("valid").drop("valid"),
-            flagged.where(~F.col("valid")).drop("valid"))
-
-
 def split_complete_records(records: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(rows with every column present, rows with a null) for append tables."""
     ok = all_present(records.columns)

@@ -12,8 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barforge.operators import audits, candles, indicators, ingest, replay, store
-from barforge.operators.validation import complete_trades, valid_trades, validate_trades
-from barforge.plans import tables, writers
+from barforge.operators.validation import complete_trades, valid_trades
+from barforge.plans import tables
 from barforge.session import scratch_path, use_utc
 from barforge.sources import read_table
 
@@ -88,8 +88,16 @@ def subscribed_symbols(spark: SparkSession, base_dir: str,
 
 
 def trade_validation(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Every distinct trade with a ``valid`` flag (no range checks)."""
-    return validate_trades(_trades(spark, base_dir))
+    """Every distinct trade with a ``valid`` flag (no range checks).
+
+    Valid and quarantined trades are written apart under a fresh folder and
+    returned as read back.
+    """
+    path = scratch_path(spark, "trade_validation")
+    tables.validate_trade_log(_trades(spark, base_dir), path)
+    return spark.read.parquet(path).select(
+        "seq", "product_id", "price", "quantity", "timestamp_ms",
+        F.col("valid").cast("boolean").alias("valid"))
 
 
 def trade_message_encode(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barforge.operators import store
-from barforge.operators.validation import split_complete_records
+from barforge.operators.validation import split_complete_records, validate_trades
 from barforge.plans import writers
 from barforge.session import checkpoint_root
 
@@ -87,3 +87,15 @@ def upsert_positions(spark: SparkSession, records: DataFrame, path: str) -> None
     checkpoint_root(spark)
     latest = latest.checkpoint()
     writers.write_replace(latest, path, ["date"], time_col="date")
+
+
+def validate_trade_log(trades: DataFrame, path: str) -> None:
+    """Split the trade log into complete trades and quarantined ones.
+
+    Each ``seq`` once; one job writes ``valid=true`` and ``valid=false``
+    partitions side by side, so rejects never mix with the valid log. Every
+    task writes its own rows into both folders (no shuffle by the flag, which
+    would put nearly the whole log in one task).
+    """
+    (validate_trades(trades).sortWithinPartitions("valid", "seq")
+     .write.mode("overwrite").partitionBy("valid").parquet(path))

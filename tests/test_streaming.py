@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from barforge.operators import indicators, ingest, replay
+from barforge.operators import indicators, replay
 from barforge.operators.validation import valid_trades
 from barforge.plans import queries
 from barforge.plans.ingest_jobs import read_messages
