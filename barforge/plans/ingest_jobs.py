@@ -7,8 +7,10 @@ single reject row, and both land in one table partitioned by ``kind``
     <out>/kind=message/partition=P/...   keyed JSON messages, arrival order
     <out>/kind=reject/partition=P/...    rejected frames with text and reason
 
-A key always maps to the same partition, and within a partition messages are
-sorted by arrival (frame number, then array position), as a log holds them.
+A key always maps to the same partition. A partition folder holds several
+files, each sorted by arrival (frame number, then array position); readers
+that need log order sort by those columns. There is no shuffle by partition
+before writing, so a hot key never makes one task write its whole partition.
 Repeated frames are exact copies and collapse in one map-side ``distinct``.
 """
 
@@ -27,9 +29,9 @@ REJECT = "reject"
 
 def topic_layout(messages: DataFrame, partitions: int,
                  order: tuple[str, ...] = ("frame_no", "pos")) -> DataFrame:
-    """Messages with their ``partition``, one output task per partition."""
+    """Messages with their ``partition``, sorted by arrival within each task."""
     keyed = messages.withColumn("partition", partition_for_key(F.col("key"), partitions))
-    return keyed.repartition(partitions, "partition").sortWithinPartitions(*order)
+    return keyed.sortWithinPartitions("partition", *order)
 
 
 def decoded_rows(frames: DataFrame, partitions: int = 12) -> DataFrame:
@@ -72,7 +74,7 @@ def decoded_rows(frames: DataFrame, partitions: int = 12) -> DataFrame:
 def write_decoded(frames: DataFrame, path: str, partitions: int = 12) -> None:
     """Decode frames once and write messages and rejects to ``path``."""
     rows = decoded_rows(frames, partitions)
-    (rows.repartition(partitions, "partition").sortWithinPartitions("frame_no", "pos")
+    (rows.sortWithinPartitions("kind", "partition", "frame_no", "pos")
      .write.mode("overwrite").partitionBy("kind", "partition").parquet(path))
 
 

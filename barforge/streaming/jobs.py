@@ -199,8 +199,7 @@ class FrameBatchWriter:
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         rows = decoded_rows(batch, self.partitions).withColumn(
             writers.BATCH, F.lit(int(batch_id)).cast("bigint"))
-        (rows.repartition(self.partitions, "partition")
-         .sortWithinPartitions("frame_no", "pos")
+        (rows.sortWithinPartitions("kind", "partition", "frame_no", "pos")
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy(writers.BATCH, "kind", "partition").parquet(self.path))
 
