@@ -110,3 +110,20 @@ def test_frame_ingest_stream_equals_batch(spark, base):
     stream = read_messages(spark, f"{out}/decoded")
     batch = queries.frame_ingest(spark, base)
     assert_same(rows(stream), rows(batch), ["frame_no", "pos"])
+
+
+@pytest.mark.parametrize("delay_minutes", [0, 90])
+def test_watermark_stream_emits_windows_behind_the_watermark(spark, base, delay_minutes):
+    """One micro-batch: no trade is late, and a window is emitted once the
+    watermark (newest event time minus the delay) has passed its end."""
+    from barforge.operators import candles
+    out = tempfile.mkdtemp(prefix="watermark-")
+    jobs.run_watermark_candles(spark, jobs.landed(base, "trades"), out, 60,
+                               f"{delay_minutes} minutes")
+    stream = spark.read.parquet(f"{out}/candles").select(*jobs.CANDLE_OUT)
+    valid = valid_trades(read_table(spark, base, "trades"))
+    newest = valid.agg(F.max("timestamp_ms")).first()[0]
+    edge = newest - delay_minutes * 60_000
+    plain = candles.ohlcv(valid, 60).where(
+        F.unix_millis("time") + 60_000 <= F.lit(edge))
+    assert_same(rows(stream), rows(plain), KEY)
