@@ -87,3 +87,36 @@ def test_month_layout_is_sorted(spark):
     writers.write_replace(df, path, ["symbol", "time"])
     for part in spark.read.parquet(path).select("yyyymm").distinct().collect():
         assert part["yyyymm"] in (202401, 202402)
+
+
+def _table(spark, path):
+    return sorted(tuple(r) for r in spark.read.parquet(path).collect())
+
+
+def test_backfills_rerun_unchanged(spark, data_dir):
+    from barforge.plans.backfill import backfill_frames, backfill_trades
+    base = str(data_dir / "sf0.001")
+    out = tempfile.mkdtemp()
+    trades = spark.read.parquet(f"{base}/trades.parquet")
+    backfill_trades(spark, trades, f"{out}/c", f"{out}/i")
+    first = (_table(spark, f"{out}/c"), _table(spark, f"{out}/i"))
+    backfill_trades(spark, trades, f"{out}/c", f"{out}/i")
+    assert (_table(spark, f"{out}/c"), _table(spark, f"{out}/i")) == first
+    frames = spark.read.parquet(f"{base}/feed_frames.parquet")
+    backfill_frames(spark, frames, f"{out}/d", f"{out}/fc")
+    once = _table(spark, f"{out}/fc")
+    backfill_frames(spark, frames, f"{out}/d", f"{out}/fc")
+    assert _table(spark, f"{out}/fc") == once
+
+
+def test_upsert_rerun_unchanged(spark, data_dir):
+    from barforge.operators import candles
+    from barforge.operators.validation import valid_trades
+    base = str(data_dir / "sf0.001")
+    path = tempfile.mkdtemp() + "/candles"
+    tables.compact_candles(spark.read.parquet(f"{base}/candles.parquet"), path)
+    fresh = candles.multi_frame(valid_trades(spark.read.parquet(f"{base}/trades.parquet")))
+    tables.upsert_candles(spark, fresh, path)
+    once = _table(spark, path)
+    tables.upsert_candles(spark, fresh, path)
+    assert _table(spark, path) == once
