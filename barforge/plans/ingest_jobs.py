@@ -27,13 +27,6 @@ MESSAGE = "message"
 REJECT = "reject"
 
 
-def topic_layout(messages: DataFrame, partitions: int,
-                 order: tuple[str, ...] = ("frame_no", "pos")) -> DataFrame:
-    """Messages with their ``partition``, sorted by arrival within each task."""
-    keyed = messages.withColumn("partition", partition_for_key(F.col("key"), partitions))
-    return keyed.sortWithinPartitions("partition", *order)
-
-
 def decoded_rows(frames: DataFrame, partitions: int = 12) -> DataFrame:
     """One parse of every frame into message rows and reject rows.
 

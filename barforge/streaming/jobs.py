@@ -33,7 +33,7 @@ from barforge.operators import indicators, ingest
 from barforge.operators.store import latest_versions
 from barforge.operators.validation import complete_trades
 from barforge.plans import writers
-from barforge.plans.ingest_jobs import decoded_rows, read_messages, topic_layout
+from barforge.plans.ingest_jobs import decoded_rows, read_messages
 from barforge.session import scratch_path, use_utc
 from barforge.sources.tables import stream_table
 from barforge.streaming.keyed import candle_columns, close_windows, keyed_input
@@ -204,37 +204,28 @@ class FrameBatchWriter:
          .partitionBy(writers.BATCH, "kind", "partition").parquet(self.path))
 
 
-class TopicBatchWriter:
-    """``foreachBatch`` sink writing messages by key partition and a quarantine."""
+class MessageBatchWriter:
+    """``foreachBatch`` sink: decode a batch of topic messages once; typed
+    trades land by (batch, log partition) in log order, rejects in a
+    quarantine, both rewritten as a whole when a batch is replayed."""
 
-    def __init__(self, messages_path: str, quarantine_path: str, partitions: int,
-                 split, order: tuple[str, ...]):
-        self.messages_path = messages_path
+    def __init__(self, trades_path: str, quarantine_path: str):
+        self.trades_path = trades_path
         self.quarantine_path = quarantine_path
-        self.partitions = partitions
-        self.split = split
-        self.order = order
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
+        classified = ingest.classify_messages(batch).persist()
+        bid = F.lit(int(batch_id)).cast("bigint")
         try:
-            good, bad = self.split(batch)
-            (topic_layout(good, self.partitions, self.order)
-             .withColumn(writers.BATCH, F.lit(int(batch_id)).cast("bigint"))
+            (ingest.message_trades(classified, dedup=False).withColumn(writers.BATCH, bid)
+             .sortWithinPartitions("msg_partition", "msg_offset")
              .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-             .partitionBy(writers.BATCH, "partition").parquet(self.messages_path))
-            (bad.withColumn(writers.BATCH, F.lit(int(batch_id)).cast("bigint"))
+             .partitionBy(writers.BATCH, "msg_partition").parquet(self.trades_path))
+            (ingest.message_rejects(classified, dedup=False).withColumn(writers.BATCH, bid)
              .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
              .partitionBy(writers.BATCH).parquet(self.quarantine_path))
         finally:
-            batch.unpersist()
-
-
-def _split_messages(batch: DataFrame) -> tuple[DataFrame, DataFrame]:
-    classified = ingest.classify_messages(batch)
-    good = ingest.message_trades(classified, dedup=False)
-    good = good.withColumn("key", F.translate("product_id", "/", "-"))
-    return good, ingest.message_rejects(classified, dedup=False)
+            classified.unpersist()
 
 
 def run_frame_ingest(spark: SparkSession, source: str, out_dir: str, partitions: int = 12,
@@ -257,7 +248,7 @@ def run_frame_ingest(spark: SparkSession, source: str, out_dir: str, partitions:
     return q
 
 
-def run_trade_decode(spark: SparkSession, source: str, out_dir: str, partitions: int = 12,
+def run_trade_decode(spark: SparkSession, source: str, out_dir: str,
                      delay: str = DEFAULT_DELAY, once: bool = True,
                      max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Topic messages -> typed trades, invalid messages quarantined.
@@ -268,8 +259,7 @@ def run_trade_decode(spark: SparkSession, source: str, out_dir: str, partitions:
     messages = stream_table(spark, source, "trade_messages", max_files_per_trigger)
     once_each = messages.withWatermark("msg_ts", delay).dropDuplicatesWithinWatermark(
         ["msg_partition", "msg_offset"])
-    sink = TopicBatchWriter(f"{out_dir}/trades", f"{out_dir}/quarantine", partitions,
-                            _split_messages, ("msg_ts", "msg_partition", "msg_offset"))
+    sink = MessageBatchWriter(f"{out_dir}/trades", f"{out_dir}/quarantine")
     q = _start(once_each, f"{out_dir}/_checkpoint", once, foreach_batch=sink)
     if once:
         _run(q)
