@@ -61,7 +61,9 @@ def write_batch(df: DataFrame, path: str, batch_id: int, sort_cols: list[str],
                 time_col: str = "time") -> None:
     """Idempotent append of one batch: a rewrite of ``batch_id`` replaces it."""
     data = with_month(df, time_col).withColumn(BATCH, F.lit(int(batch_id)).cast("bigint"))
-    (_layout(data, sort_cols, [MONTH, BATCH]).write.mode("overwrite")
+    # A batch is already bounded, so its rows are only sorted where they are;
+    # no shuffle (and no range sampling pass) per batch.
+    (data.sortWithinPartitions(MONTH, *sort_cols).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy(MONTH, BATCH).parquet(path))
 
 
