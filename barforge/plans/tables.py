@@ -99,3 +99,14 @@ def validate_trade_log(trades: DataFrame, path: str) -> None:
     """
     (validate_trades(trades).sortWithinPartitions("valid", "seq")
      .write.mode("overwrite").partitionBy("valid").parquet(path))
+
+
+def compact_batches(spark: SparkSession, path: str, out: str, key: list[str]) -> None:
+    """Rewrite an idempotent-append table as one row per key, month by month.
+
+    Streams append one ``batch_id`` folder per micro-batch; compacting into
+    ``out`` gives readers a table without batch folders to list, with the
+    latest batch winning each key.
+    """
+    latest = writers.read_batches_latest(spark, path, key)
+    writers.write_replace(latest.drop("yyyymm"), out, key)

@@ -120,3 +120,16 @@ def test_upsert_rerun_unchanged(spark, data_dir):
     once = _table(spark, path)
     tables.upsert_candles(spark, fresh, path)
     assert _table(spark, path) == once
+
+
+def test_compact_batches(spark, data_dir):
+    path, out = tempfile.mkdtemp() + "/b", tempfile.mkdtemp() + "/c"
+    candles = spark.read.parquet(str(data_dir / "sf0.001" / "candles.parquet"))
+    rows = indicators.indicator_table(candles)
+    key = ["symbol", "time_frame", "time"]
+    tables.append_batch(rows, path, 1, key)
+    tables.append_batch(rows.withColumn("macd", F.lit(1.0)), path, 2, key)
+    tables.compact_batches(spark, path, out, key)
+    back = spark.read.parquet(out)
+    assert back.count() == rows.count()
+    assert back.where(F.col("macd") != 1.0).count() == 0
