@@ -363,14 +363,27 @@ def custom_periods(candles: DataFrame, p_atr: int = 7, p_rsi: int = 7,
 def snapshot(candles: DataFrame, version: str | None = "inserted_at") -> DataFrame:
     """Each series' indicators as of its newest candle, ungated.
 
-    Each reported column is picked with its own ``max_by`` on time, so the
-    aggregation stays hash-based and combines map-side.
+    Only the newest ``HALO + 1`` candles of a series matter, so they are
+    taken with a per-series top-N (cut per map partition before the
+    shuffle) and numbered from the series' candle count; the indicator
+    windows then run over those few rows instead of the whole history.
     """
-    df = indicator_frame(candles, version).select(*SERIES, "time", "n", *_reported_cols())
-    picks = [F.max_by(c, "time").alias(c) for c in ["n", *REPORTED]]
-    newest = df.groupBy(*SERIES).agg(F.max("time").alias("time"), *picks)
+    keep = HALO + 1
+    newest_first = Window.partitionBy(*SERIES).orderBy(F.col("time").desc())
+    top = candles.withColumn("_rank", F.dense_rank().over(newest_first)).where(
+        F.col("_rank") <= keep)
+    values = ["open", "high", "low", "close"]
+    if version:
+        top = top.groupBy(*SERIES, "time", "_rank").agg(
+            *[F.max_by(c, version).alias(c) for c in values])
+    counts = candles.select(*SERIES, "time").distinct().groupBy(*SERIES).agg(
+        F.count(F.lit(1)).alias("_count"))
+    tail = top.join(counts, SERIES).select(
+        "time", *SERIES, *values, "_rank",
+        (F.col("_count") - F.col("_rank") + 1).alias("n"))
+    newest = classic_values(with_series_inputs(tail)).where(F.col("_rank") == 1)
     return newest.select("symbol", "time_frame", "time", F.col("n").cast("int").alias("n"),
-                         *REPORTED)
+                         *_reported_cols())
 
 
 def warmup_status(candles: DataFrame, version: str | None = "inserted_at") -> DataFrame:
