@@ -24,6 +24,7 @@ from __future__ import annotations
 
 import os
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -35,6 +36,7 @@ from barforge.operators.validation import complete_trades
 from barforge.plans import writers
 from barforge.plans.ingest_jobs import decoded_rows, read_messages
 from barforge.session import scratch_path, use_utc
+from barforge.sources.schemas import CANDLE_RECORD, INDICATOR_RECORD
 from barforge.sources.tables import stream_table
 from barforge.streaming.keyed import candle_columns, close_windows, keyed_input
 
@@ -126,13 +128,22 @@ class CandleStoreWriter:
         writers.write_batch(out, self.indicator_path, batch_id, CANDLE_KEY)
 
 
+def _read_latest(spark: SparkSession, path: str, schema) -> DataFrame:
+    try:
+        return writers.read_batches_latest(spark, path, CANDLE_KEY).select(*schema.names)
+    except AnalysisException:
+        # Nothing written yet (no batch has produced a row).
+        return spark.createDataFrame([], schema)
+
+
 def read_candles(spark: SparkSession, path: str) -> DataFrame:
-    """A stream-written candle table, each key once."""
-    return writers.read_batches_latest(spark, path, CANDLE_KEY).select(*CANDLE_OUT)
+    """A stream-written candle table, each key once (empty before the first row)."""
+    return _read_latest(spark, path, CANDLE_RECORD)
 
 
 def read_indicators(spark: SparkSession, path: str) -> DataFrame:
-    return writers.read_batches_latest(spark, path, CANDLE_KEY).select(*INDICATOR_OUT)
+    """A stream-written indicator table, each key once (empty before the first row)."""
+    return _read_latest(spark, path, INDICATOR_RECORD)
 
 
 # --- trades to candles ----------------------------------------------------

@@ -127,3 +127,19 @@ def test_watermark_stream_emits_windows_behind_the_watermark(spark, base, delay_
     plain = candles.ohlcv(valid, 60).where(
         F.unix_millis("time") + 60_000 <= F.lit(edge))
     assert_same(rows(stream), rows(plain), KEY)
+
+
+def test_consumer_indicators_equal_batch(spark, data_dir):
+    """The consumer's appended indicator rows equal the gated table over its candles."""
+    base = str(data_dir / "sf0.01")
+    messages = read_table(spark, base, "trade_messages")
+    source = _land_in_parts(spark, messages, ["msg_ts", "msg_partition", "msg_offset"], 3)
+    out = tempfile.mkdtemp(prefix="consumer-")
+    jobs.run_trade_consumer(spark, source, out, jobs.ALL_WIDTHS, max_files_per_trigger=1)
+    stream = jobs.read_indicators(spark, f"{out}/indicators")
+    closed = jobs.read_candles(spark, f"{out}/candles")
+    batch = indicators.indicator_table(closed, version=None)
+    assert batch.count() > 0
+    assert_same(rows(stream), rows(batch), KEY)
+    replayed = queries.topic_candle_replay(spark, base, 3600)
+    assert_same(rows(closed.where("time_frame = 3600")), rows(replayed), KEY)
