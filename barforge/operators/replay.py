@@ -30,6 +30,7 @@ from pyspark.sql import functions as F
 from barforge.functions.time import millis_to_timestamp, window_start_millis
 from barforge.operators.candles import fold_candles
 from barforge.operators.joins import join_checked
+from barforge.session import checkpoint_root
 
 SALT_BUCKETS = 16
 MARK_CHUNK = 1 << 16
@@ -67,6 +68,11 @@ def window_marks(prepared: DataFrame, chunk_windows: int | None = None) -> DataF
         F.min("_arrival").alias("_first_arrival"))
     first = first.withColumn("_wchunk", F.floor(
         F.col("_window_ms") / (F.col("_tf").cast("bigint") * F.lit(1000 * chunk_windows))))
+    if not first.isStreaming:
+        # Both levels read this table; materialise it once instead of
+        # scanning and aggregating the trade log twice.
+        checkpoint_root(first.sparkSession)
+        first = first.checkpoint()
     series = ["_symbol", "_tf"]
     within = (Window.partitionBy(*series, "_wchunk").orderBy(F.col("_window_ms").desc())
               .rowsBetween(Window.unboundedPreceding, -1))
