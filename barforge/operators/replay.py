@@ -29,10 +29,11 @@ from pyspark.sql import functions as F
 
 from barforge.functions.time import millis_to_timestamp, window_start_millis
 from barforge.operators.candles import fold_candles
-from barforge.operators.joins import join_checked
+from barforge.operators.joins import join_checked, measured, side
 from barforge.session import checkpoint_root
 
 SALT_BUCKETS = 16
+LATE_PER_TASK = 1_000_000
 MARK_CHUNK = 1 << 16
 
 
@@ -151,8 +152,10 @@ def late_trades(trades: DataFrame, width_seconds: int = 3600,
 
     ``open_window`` is the newest window among the symbol's earlier arrivals:
     a running maximum over window marks in arrival order. The late trades of
-    one symbol are spread over ``salt_buckets`` tasks, and the (small) mark
-    table is copied to each, so a hot symbol does not pin one task.
+    a series are spread over up to ``salt_buckets`` tasks, one per
+    ``LATE_PER_TASK`` late trades, and the series' window marks are copied to
+    each of its tasks; series without late trades copy nothing. A hot symbol
+    therefore never pins one task.
     """
     arrival = F.col("seq") if arrival is None else arrival
     prepared = _prepare(trades, width_seconds, symbol, arrival)
@@ -160,12 +163,17 @@ def late_trades(trades: DataFrame, width_seconds: int = 3600,
     tagged = join_checked(prepared, marks.select("_symbol", "_tf", "_window_ms", "_closed_by"),
                           ["_symbol", "_tf", "_window_ms"])
     late = tagged.where(F.col("_arrival") > F.col("_closed_by"))
-    late = late.withColumn(
-        "_salt", F.pmod(F.xxhash64("_arrival"), F.lit(salt_buckets)).cast("int"))
-    copies = marks.select(
-        "_symbol", "_tf", F.col("_first_arrival").alias("_arrival"),
+    series = ["_symbol", "_tf"]
+    per_series = late.groupBy(*series).agg(F.count(F.lit(1)).alias("_late")).select(
+        *series, F.least(F.lit(salt_buckets), F.greatest(F.lit(1), F.ceil(
+            F.col("_late") / F.lit(LATE_PER_TASK)))).cast("int").alias("_salts"))
+    per_series, small = measured(per_series)
+    late = late.join(side(per_series, small), series).withColumn(
+        "_salt", F.pmod(F.xxhash64("_arrival"), F.col("_salts")).cast("int"))
+    copies = marks.join(side(per_series, small), series).select(
+        *series, F.col("_first_arrival").alias("_arrival"),
         F.col("_window_ms").alias("_mark_ms"),
-        F.explode(F.sequence(F.lit(0), F.lit(salt_buckets - 1))).alias("_salt"))
+        F.explode(F.sequence(F.lit(0), F.col("_salts") - 1)).alias("_salt"))
     events = late.withColumn("_kind", F.lit(1)).unionByName(
         copies.withColumn("_kind", F.lit(0)), allowMissingColumns=True)
     running = (Window.partitionBy("_symbol", "_tf", "_salt").orderBy("_arrival", "_kind")

@@ -34,3 +34,14 @@ def test_small_mark_chunks_change_nothing(spark, data_dir, folder, monkeypatch):
         cut = rows(getattr(queries, name)(spark, base, width=60))
         key = ["seq"] if name == "late_trade_drops" else ["symbol", "time_frame", "time"]
         assert_same(cut, whole[name], key)
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_salted_late_trades_change_nothing(spark, data_dir, folder, monkeypatch):
+    from barforge.operators import replay
+    base = str(data_dir / folder)
+    whole = rows(queries.late_trade_drops(spark, base, width=60))
+    monkeypatch.setattr(replay, "LATE_PER_TASK", 2)
+    salted = rows(queries.late_trade_drops(spark, base, width=60))
+    assert len(whole) > 0
+    assert_same(salted, whole, ["seq"])
