@@ -312,6 +312,38 @@ SELECT time, symbol, time_frame, atr AS atr_14, rsi AS rsi_14, ema AS ema_14,
   sma AS sma_14, macd
 FROM v WHERE n >= 27 AND atr <> 0 AND rsi <> 0 AND ema <> 0 AND sma <> 0 AND macd <> 0"""
 
+
+def _custom_periods(p_atr: int = 7, p_rsi: int = 7, p_sma: int = 50, p_ema: int = 20,
+                    fast: int = 5, slow: int = 35) -> str:
+    """Classic indicators with chosen periods, as lag sums and row frames."""
+    return f"""WITH {_LATEST},
+s AS (SELECT time, symbol, time_frame, high, low, close,
+        row_number() OVER w AS n, lag(close) OVER w AS pc
+      FROM latest WINDOW w AS (PARTITION BY symbol, time_frame ORDER BY time)),
+t AS (SELECT *, greatest(high - low, abs(high - pc), abs(low - pc)) AS tr,
+        CASE WHEN close - pc > 0 THEN close - pc ELSE 0.0 END AS gain,
+        CASE WHEN close - pc < 0 THEN pc - close ELSE 0.0 END AS loss
+      FROM s),
+m AS (SELECT *,
+  avg(tr) OVER (w ROWS BETWEEN {p_atr} PRECEDING AND CURRENT ROW) AS a,
+  avg(gain) OVER (w ROWS BETWEEN {p_rsi} PRECEDING AND CURRENT ROW) AS g,
+  avg(loss) OVER (w ROWS BETWEEN {p_rsi} PRECEDING AND CURRENT ROW) AS l,
+  avg(close) OVER (w ROWS BETWEEN {p_sma - 1} PRECEDING AND CURRENT ROW) AS c,
+  {_decay(p_ema, p_ema)} AS e,
+  {(2 / (fast + 1) - 2 / (slow + 1))!r} * lag(close, {slow - 1}) OVER w AS mc
+  FROM t WINDOW w AS (PARTITION BY symbol, time_frame ORDER BY time))
+SELECT time, symbol, time_frame,
+  CASE WHEN n >= {p_atr + 2} THEN nullif(a, 0) END AS atr,
+  CASE WHEN n >= {p_rsi + 2} THEN CASE WHEN l = 0 THEN 100.0
+    ELSE 100 - 100 / (1 + g / l) END END AS rsi,
+  CASE WHEN n >= {p_sma + 1} THEN nullif(c, 0) END AS sma,
+  CASE WHEN n >= {p_ema + 1} THEN nullif(e, 0) END AS ema,
+  CASE WHEN n >= {slow + 1} THEN nullif(mc, 0) END AS macd
+FROM m"""
+
+
+INDICATOR_CUSTOM_PERIODS = _custom_periods()
+
 EXPECTED: dict[str, str] = {
     "ohlcv_candles": OHLCV_CANDLES,
     "ohlcv_candles_event_order": OHLCV_CANDLES_EVENT_ORDER,
@@ -345,6 +377,7 @@ EXPECTED: dict[str, str] = {
     "suppressed_indicator_rows": SUPPRESSED_INDICATOR_ROWS,
     "indicator_table_standard": INDICATOR_TABLE_STANDARD,
     "indicator_snapshot": INDICATOR_SNAPSHOT,
+    "indicator_custom_periods": INDICATOR_CUSTOM_PERIODS,
     "indicator_append": INDICATOR_APPEND,
     "signals_append": SIGNALS_APPEND,
     "executions_append": EXECUTIONS_APPEND,
