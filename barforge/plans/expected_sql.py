@@ -344,6 +344,57 @@ FROM m"""
 
 INDICATOR_CUSTOM_PERIODS = _custom_periods()
 
+
+# --- topic messages --------------------------------------------------------
+
+_NUMERIC = "'^-?([0-9]+([.][0-9]*)?|[.][0-9]+)([eE][+-]?[0-9]+)?$'"
+
+
+def _json_number(path: str) -> str:
+    """A member that is a JSON number or a numeric string, as DOUBLE; else NULL."""
+    t = f"json_type(value, '{path}')"
+    txt = f"json_extract_string(value, '{path}')"
+    return (f"CASE WHEN {t} IN ('DOUBLE', 'UBIGINT', 'BIGINT') THEN CAST({txt} AS DOUBLE) "
+            f"WHEN {t} = 'VARCHAR' AND regexp_matches({txt}, {_NUMERIC}) "
+            f"THEN CAST({txt} AS DOUBLE) END")
+
+
+_DECODED = f"""positions AS (SELECT DISTINCT * FROM trade_messages),
+parsed AS (
+  SELECT msg_partition, msg_offset, msg_ts, key, value,
+    CASE WHEN value IS NOT NULL AND json_valid(value) AND json_type(value) = 'OBJECT'
+      THEN 1 ELSE 0 END AS is_object
+  FROM positions),
+typed AS (
+  SELECT msg_partition, msg_offset, msg_ts, key, value, is_object,
+    CASE WHEN is_object = 1 AND json_type(value, '$.product_id') = 'VARCHAR'
+      THEN json_extract_string(value, '$.product_id') END AS product_id,
+    CASE WHEN is_object = 1 THEN {_json_number('$.quantity')} END AS quantity,
+    CASE WHEN is_object = 1 THEN {_json_number('$.price')} END AS price,
+    CASE WHEN is_object = 1 AND json_type(value, '$.timestamp_ms') IN ('UBIGINT', 'BIGINT')
+      THEN CAST(json_extract_string(value, '$.timestamp_ms') AS BIGINT) END AS timestamp_ms
+  FROM parsed)"""
+
+TRADE_MESSAGE_DECODE = f"""WITH {_DECODED}
+SELECT msg_partition, msg_offset, msg_ts, product_id, quantity, price, timestamp_ms
+FROM typed
+WHERE product_id IS NOT NULL AND quantity IS NOT NULL AND price IS NOT NULL
+  AND timestamp_ms IS NOT NULL"""
+
+TOPIC_CANDLE_REPLAY = f"""WITH {_DECODED},
+valid AS (SELECT * FROM typed
+  WHERE product_id IS NOT NULL AND quantity IS NOT NULL AND price IS NOT NULL
+    AND timestamp_ms IS NOT NULL),
+b AS (SELECT *, {_floor('timestamp_ms', 60)} AS w FROM valid),
+r AS (SELECT *, max(w) OVER (PARTITION BY product_id
+        ORDER BY msg_ts, msg_partition, msg_offset
+        ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS open_w FROM b),
+newest AS (SELECT product_id, max(w) AS newest_w FROM b GROUP BY product_id),
+kept AS (SELECT r.*, newest_w FROM r JOIN newest USING (product_id)
+         WHERE open_w IS NULL OR w >= open_w)
+SELECT {_candle_select('(msg_ts, msg_partition, msg_offset)', 60)}
+FROM kept WHERE w < newest_w GROUP BY product_id, w"""
+
 EXPECTED: dict[str, str] = {
     "ohlcv_candles": OHLCV_CANDLES,
     "ohlcv_candles_event_order": OHLCV_CANDLES_EVENT_ORDER,
@@ -384,4 +435,6 @@ EXPECTED: dict[str, str] = {
     "positions_daily_upsert": POSITIONS_DAILY_UPSERT,
     "candle_upsert": CANDLE_UPSERT,
     "trade_backfill": TRADE_BACKFILL,
+    "trade_message_decode": TRADE_MESSAGE_DECODE,
+    "topic_candle_replay": TOPIC_CANDLE_REPLAY,
 }

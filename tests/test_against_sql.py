@@ -32,6 +32,7 @@ KEYS = {
     "signals_append": None,
     "executions_append": None,
     "positions_daily_upsert": ["date"],
+    "trade_message_decode": ["msg_partition", "msg_offset"],
 }
 
 FOLDERS = ["sf0.001", "odd"]
