@@ -82,9 +82,12 @@ def classify_messages(messages: DataFrame) -> DataFrame:
     """Messages with their decoded ``_trade`` and a ``reason`` (null when valid)."""
     decoded = messages.withColumn("_trade", decode_trade_message(F.col("value")))
     t = F.col("_trade")
+    # The value is looked at again only for rejects, to name the cause.
+    is_object = F.coalesce(F.json_object_keys(F.col("value")).isNotNull(), F.lit(False))
     reason = (F.when(F.col("value").isNull(), F.lit("null value"))
-              .when(t.isNull(), F.lit("not a JSON object"))
-              .when(~trade_complete(t), F.lit("missing or invalid member")))
+              .when(t.isNotNull() & trade_complete(t), F.lit(None).cast("string"))
+              .when(~is_object, F.lit("not a JSON object"))
+              .otherwise(F.lit("missing or invalid member")))
     return decoded.withColumn("reason", reason)
 
 

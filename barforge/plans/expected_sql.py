@@ -381,6 +381,15 @@ FROM typed
 WHERE product_id IS NOT NULL AND quantity IS NOT NULL AND price IS NOT NULL
   AND timestamp_ms IS NOT NULL"""
 
+TRADE_MESSAGE_REJECTS = f"""WITH {_DECODED}
+SELECT msg_partition, msg_offset, key, value,
+  CASE WHEN value IS NULL THEN 'null value'
+       WHEN is_object = 0 THEN 'not a JSON object'
+       ELSE 'missing or invalid member' END AS reason
+FROM typed
+WHERE NOT (product_id IS NOT NULL AND quantity IS NOT NULL AND price IS NOT NULL
+           AND timestamp_ms IS NOT NULL)"""
+
 TOPIC_CANDLE_REPLAY = f"""WITH {_DECODED},
 valid AS (SELECT * FROM typed
   WHERE product_id IS NOT NULL AND quantity IS NOT NULL AND price IS NOT NULL
@@ -436,5 +445,6 @@ EXPECTED: dict[str, str] = {
     "candle_upsert": CANDLE_UPSERT,
     "trade_backfill": TRADE_BACKFILL,
     "trade_message_decode": TRADE_MESSAGE_DECODE,
+    "trade_message_rejects": TRADE_MESSAGE_REJECTS,
     "topic_candle_replay": TOPIC_CANDLE_REPLAY,
 }

@@ -33,6 +33,7 @@ KEYS = {
     "executions_append": None,
     "positions_daily_upsert": ["date"],
     "trade_message_decode": ["msg_partition", "msg_offset"],
+    "trade_message_rejects": ["msg_partition", "msg_offset"],
 }
 
 FOLDERS = ["sf0.001", "odd"]
