@@ -404,6 +404,49 @@ kept AS (SELECT r.*, newest_w FROM r JOIN newest USING (product_id)
 SELECT {_candle_select('(msg_ts, msg_partition, msg_offset)', 60)}
 FROM kept WHERE w < newest_w GROUP BY product_id, w"""
 
+
+# --- feed frames -------------------------------------------------------------
+
+_ISO_Z = "'^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}([.][0-9]{1,6})?Z$'"
+
+
+def _element_number(key: str) -> str:
+    t = f"json_type(e, '$.{key}')"
+    txt = f"json_extract_string(e, '$.{key}')"
+    return (f"CASE WHEN {t} IN ('DOUBLE', 'UBIGINT', 'BIGINT') THEN CAST({txt} AS DOUBLE) "
+            f"WHEN {t} = 'VARCHAR' AND regexp_matches({txt}, {_NUMERIC}) "
+            f"THEN CAST({txt} AS DOUBLE) END")
+
+
+_TS = "json_extract_string(e, '$.timestamp')"
+
+FRAME_DECODE = f"""WITH frames AS (
+  SELECT DISTINCT frame_no, value FROM feed_frames WHERE NOT contains(value, 'heartbeat')),
+objs AS (SELECT frame_no, value FROM frames
+         WHERE json_valid(value) AND json_type(value) = 'OBJECT'
+           AND json_type(value, '$.data') = 'ARRAY'),
+elems AS (SELECT frame_no, CAST(i - 1 AS INTEGER) AS pos, e FROM (
+  SELECT frame_no, unnest(json_extract(value, '$.data[*]')) AS e,
+    unnest(range(1, CAST(json_array_length(value, '$.data') AS BIGINT) + 1)) AS i
+  FROM objs)),
+typed AS (SELECT frame_no, pos,
+  CASE WHEN json_type(e) = 'OBJECT' AND json_type(e, '$.symbol') = 'VARCHAR'
+    THEN json_extract_string(e, '$.symbol') END AS product_id,
+  CASE WHEN json_type(e) = 'OBJECT' THEN {_element_number('price')} END AS price,
+  CASE WHEN json_type(e) = 'OBJECT' THEN {_element_number('qty')} END AS quantity,
+  CASE WHEN json_type(e) = 'OBJECT' AND json_type(e, '$.timestamp') = 'VARCHAR'
+         AND regexp_matches({_TS}, {_ISO_Z})
+    THEN epoch_ms(try_strptime(substr({_TS}, 1, 19), '%Y-%m-%dT%H:%M:%S'))
+         + CAST(rpad(coalesce(regexp_extract({_TS}, '[.]([0-9]+)Z$', 1), ''), 3, '0')[1:3]
+                AS BIGINT)
+    END AS timestamp_ms
+  FROM elems),
+accepted AS (SELECT frame_no FROM typed GROUP BY frame_no
+  HAVING bool_and(product_id IS NOT NULL AND price IS NOT NULL AND quantity IS NOT NULL
+                  AND timestamp_ms IS NOT NULL))
+SELECT frame_no, pos, product_id, price, quantity, timestamp_ms
+FROM typed WHERE frame_no IN (SELECT frame_no FROM accepted)"""
+
 EXPECTED: dict[str, str] = {
     "ohlcv_candles": OHLCV_CANDLES,
     "ohlcv_candles_event_order": OHLCV_CANDLES_EVENT_ORDER,
@@ -447,4 +490,5 @@ EXPECTED: dict[str, str] = {
     "trade_message_decode": TRADE_MESSAGE_DECODE,
     "trade_message_rejects": TRADE_MESSAGE_REJECTS,
     "topic_candle_replay": TOPIC_CANDLE_REPLAY,
+    "frame_decode": FRAME_DECODE,
 }

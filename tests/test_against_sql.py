@@ -34,6 +34,7 @@ KEYS = {
     "positions_daily_upsert": ["date"],
     "trade_message_decode": ["msg_partition", "msg_offset"],
     "trade_message_rejects": ["msg_partition", "msg_offset"],
+    "frame_decode": ["frame_no", "pos"],
 }
 
 FOLDERS = ["sf0.001", "odd"]
