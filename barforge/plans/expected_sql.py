@@ -423,8 +423,9 @@ _TS = "json_extract_string(e, '$.timestamp')"
 FRAME_DECODE = f"""WITH frames AS (
   SELECT DISTINCT frame_no, value FROM feed_frames WHERE NOT contains(value, 'heartbeat')),
 objs AS (SELECT frame_no, value FROM frames
-         WHERE json_valid(value) AND json_type(value) = 'OBJECT'
-           AND json_type(value, '$.data') = 'ARRAY'),
+         WHERE CASE WHEN json_valid(value)
+                    THEN json_type(value) = 'OBJECT' AND json_type(value, '$.data') = 'ARRAY'
+                    ELSE false END),
 elems AS (SELECT frame_no, CAST(i - 1 AS INTEGER) AS pos, e FROM (
   SELECT frame_no, unnest(json_extract(value, '$.data[*]')) AS e,
     unnest(range(1, CAST(json_array_length(value, '$.data') AS BIGINT) + 1)) AS i
@@ -447,6 +448,39 @@ accepted AS (SELECT frame_no FROM typed GROUP BY frame_no
 SELECT frame_no, pos, product_id, price, quantity, timestamp_ms
 FROM typed WHERE frame_no IN (SELECT frame_no FROM accepted)"""
 
+FRAME_REJECTS = f"""WITH frames AS (
+  SELECT DISTINCT frame_no, received_at, value FROM feed_frames
+  WHERE NOT contains(value, 'heartbeat')),
+shaped AS (SELECT *,
+  CASE WHEN json_valid(value) THEN json_type(value) = 'OBJECT' ELSE false END AS is_object,
+  CASE WHEN json_valid(value) THEN coalesce(json_type(value, '$.data') = 'ARRAY', false)
+       ELSE false END AS has_array
+  FROM frames),
+elems AS (SELECT frame_no, e FROM (
+  SELECT frame_no, unnest(json_extract(value, '$.data[*]')) AS e
+  FROM shaped WHERE is_object AND has_array)),
+typed AS (SELECT frame_no, json_type(e) = 'OBJECT' AS is_elem_object,
+  CASE WHEN json_type(e) = 'OBJECT' AND json_type(e, '$.symbol') = 'VARCHAR'
+    THEN json_extract_string(e, '$.symbol') END AS product_id,
+  CASE WHEN json_type(e) = 'OBJECT' THEN {_element_number('price')} END AS price,
+  CASE WHEN json_type(e) = 'OBJECT' THEN {_element_number('qty')} END AS quantity,
+  CASE WHEN json_type(e) = 'OBJECT' AND json_type(e, '$.timestamp') = 'VARCHAR'
+         AND regexp_matches({_TS}, {_ISO_Z})
+    THEN try_strptime(substr({_TS}, 1, 19), '%Y-%m-%dT%H:%M:%S') END AS ts
+  FROM elems),
+per_frame AS (SELECT frame_no, bool_and(is_elem_object) AS all_objects,
+  bool_and(product_id IS NOT NULL AND price IS NOT NULL AND quantity IS NOT NULL
+           AND ts IS NOT NULL) AS all_complete
+  FROM typed GROUP BY frame_no)
+SELECT s.frame_no, s.received_at, s.value,
+  CASE WHEN NOT s.is_object THEN 'not a JSON object'
+       WHEN NOT s.has_array THEN 'no data array'
+       WHEN NOT p.all_objects THEN 'data element is not an object'
+       ELSE 'trade missing or invalid field' END AS reason
+FROM shaped s LEFT JOIN per_frame p USING (frame_no)
+WHERE NOT s.is_object OR NOT s.has_array
+   OR NOT coalesce(p.all_objects AND p.all_complete, true)"""
+
 EXPECTED: dict[str, str] = {
     "ohlcv_candles": OHLCV_CANDLES,
     "ohlcv_candles_event_order": OHLCV_CANDLES_EVENT_ORDER,
@@ -491,4 +525,5 @@ EXPECTED: dict[str, str] = {
     "trade_message_rejects": TRADE_MESSAGE_REJECTS,
     "topic_candle_replay": TOPIC_CANDLE_REPLAY,
     "frame_decode": FRAME_DECODE,
+    "frame_rejects": FRAME_REJECTS,
 }

@@ -35,6 +35,7 @@ KEYS = {
     "trade_message_decode": ["msg_partition", "msg_offset"],
     "trade_message_rejects": ["msg_partition", "msg_offset"],
     "frame_decode": ["frame_no", "pos"],
+    "frame_rejects": ["frame_no"],
 }
 
 FOLDERS = ["sf0.001", "odd"]
