@@ -3,7 +3,7 @@
 Every round each node joins its neighbour of lowest random priority, links are
 rewritten between the joined nodes, and those inside one node go; the number of
 nodes falls by a constant share a round whatever the shape or size of a
-component. Links and memberships stay in distributed tables cut by checkpoint().
+component. Links and memberships stay in distributed tables written once a round.
 """
 
 from __future__ import annotations
@@ -11,26 +11,25 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barforge.session import checkpoint_root
+from barforge.llm.stored import stored
 
 
 def components(links: DataFrame) -> DataFrame:
     """From links (a long, b long): one row (node, root) for every linked node."""
-    checkpoint_root(links.sparkSession)
-    edges = links.where("a <> b").select("a", "b").distinct().checkpoint()
+    edges = stored(links.where("a <> b").select("a", "b").distinct(), "links")
     members = edges.selectExpr("explode(array(a, b)) as node").distinct().selectExpr(
-        "node", "node as root").checkpoint()
+        "node", "node as root")
     turn = 0
     while not edges.isEmpty():
         turn += 1
         both = edges.selectExpr("inline(array(struct(a, b), struct(b as a, a as b)))")
         best = both.groupBy("a").agg(F.min(F.struct(F.xxhash64("b", F.lit(turn)).alias("p"), "b")).alias("m"))
-        joined = best.select("a", F.when(F.xxhash64("a", F.lit(turn)) < F.col("m.p"), F.col("a"))
-                             .otherwise(F.col("m.b")).alias("up")).checkpoint()
-        members = (members.join(joined, members.root == joined.a, "left")
-                   .select("node", F.coalesce("up", "root").alias("root")).checkpoint())
+        joined = stored(best.select("a", F.when(F.xxhash64("a", F.lit(turn)) < F.col("m.p"), F.col("a"))
+                                    .otherwise(F.col("m.b")).alias("up")), "joined")
+        members = stored(members.join(joined, members.root == joined.a, "left")
+                         .select("node", F.coalesce("up", "root").alias("root")), "members")
         up = joined.select(F.col("a").alias("k"), "up")
         edges = (edges.join(up, edges.a == up.k).select(F.col("up").alias("a"), "b"))
-        edges = (edges.join(up, edges.b == up.k).select("a", F.col("up").alias("b"))
-                 .where("a <> b").distinct().checkpoint())
+        edges = stored(edges.join(up, edges.b == up.k).select("a", F.col("up").alias("b"))
+                       .where("a <> b").distinct(), "links")
     return members

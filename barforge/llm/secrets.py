@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from barforge.session import checkpoint_root
+from barforge.llm.stored import stored
 
 # Kind: pattern, group that holds the value, least length of that group. In order of listing.
 PATTERNS = {
@@ -68,10 +68,9 @@ def scan(docs: DataFrame, owner: Column, repository: Column, shared_owners: int
     ``live`` holds the values found with fewer than ``shared_owners`` owners;
     ``widest`` is the largest number of repositories that hold one of its values.
     """
-    checkpoint_root(docs.sparkSession)
-    rows = docs.select(F.monotonically_increasing_id().alias("row"), F.col(id_col).alias("doc_id"),
+    rows = stored(docs.select(F.monotonically_increasing_id().alias("row"), F.col(id_col).alias("doc_id"),
                        owner.cast("string").alias("owner"), repository.cast("string").alias("repository"),
-                       candidates(F.col(text_col)).alias("spans")).checkpoint()
+                       candidates(F.col(text_col)).alias("spans")), "secret_candidates")
     held = rows.where("size(spans) > 0").select(
         "row", "owner", "repository", F.explode(F.array_distinct(F.col("spans.hash"))).alias("hash"))
     spread = (held.groupBy("hash", "owner", "repository").agg(F.lit(1).alias("one"))

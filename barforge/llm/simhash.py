@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barforge.llm.components import components
-from barforge.session import checkpoint_root
+from barforge.llm.stored import stored
 
 SAMPLE = 4000
 
@@ -144,13 +144,13 @@ def links(distinct: DataFrame, distance: int, parts: int | None = None,
                 yield pa.RecordBatch.from_arrays([pa.array(fps[far]), pa.array(fps[root[far]])],
                                                  ["a", "b"])
 
-    probes = distinct.select("fp").mapInArrow(probe, "part long, key long, fp long").checkpoint()
+    probes = distinct.select("fp").mapInArrow(probe, "part long, key long, fp long")
     if distance > 2:  # no shared one-bit neighbour: all buckets are verified pairwise
         full = None
         small = probes
     else:
         sizes = probes.groupBy("part", "key").count()
-        full = sizes.where(F.col("count") > bucket_rows).select("part", "key").checkpoint()
+        full = stored(sizes.where(F.col("count") > bucket_rows).select("part", "key"), "full_buckets")
         small = probes.join(full, ["part", "key"], "left_anti") if not full.isEmpty() else probes
     found = (small.groupBy("part", "key").agg(F.sort_array(F.collect_set("fp")).alias("fps"))
              .where("size(fps) > 1").select("fps").mapInArrow(verify, "a long, b long"))
@@ -168,13 +168,12 @@ def links(distinct: DataFrame, distance: int, parts: int | None = None,
 def near_duplicates(docs: DataFrame, distance: int = 2, shingle: int = 3, bucket_rows: int = 256,
                     id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Per document its fingerprint and component: the smallest id reachable through links."""
-    checkpoint_root(docs.sparkSession)
-    prints = fingerprints(docs, shingle, id_col, text_col).checkpoint()
-    distinct = prints.groupBy("fp").agg(F.min("doc_id").alias("first_id")).checkpoint()
+    prints = stored(fingerprints(docs, shingle, id_col, text_col), "fingerprints")
+    distinct = stored(prints.groupBy("fp").agg(F.min("doc_id").alias("first_id")), "distinct")
     members = components(links(distinct, distance, bucket_rows=bucket_rows))
-    rooted = distinct.join(members, distinct.fp == members.node, "left").select(
-        "fp", "first_id", F.coalesce("root", "fp").alias("root")).checkpoint()
+    rooted = stored(distinct.join(members, distinct.fp == members.node, "left").select(
+        "fp", "first_id", F.coalesce("root", "fp").alias("root")), "rooted")
     lowest = rooted.groupBy("root").agg(F.min("first_id").alias("component_id"))
-    classes = rooted.join(lowest, "root").select("fp", "component_id").checkpoint()
+    classes = stored(rooted.join(lowest, "root").select("fp", "component_id"), "classes")
     return prints.join(classes, "fp").select(
         "doc_id", F.lower(F.lpad(F.hex("fp"), 16, "0")).alias("fingerprint"), "component_id")
