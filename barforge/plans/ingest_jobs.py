@@ -11,7 +11,8 @@ A key always maps to the same partition. A partition folder holds several
 files, each sorted by arrival (frame number, then array position); readers
 that need log order sort by those columns. There is no shuffle by partition
 before writing, so a hot key never makes one task write its whole partition.
-Repeated frames are exact copies and collapse in one map-side ``distinct``.
+Repeated frames are exact copies and collapse in one map-side ``distinct``; readers
+do the same, as a stream may write copies that arrive in different batches.
 """
 
 from __future__ import annotations
@@ -74,19 +75,19 @@ def write_decoded(frames: DataFrame, path: str, partitions: int = 12) -> None:
 def read_messages(spark: SparkSession, path: str) -> DataFrame:
     """Keyed messages of a decoded table: ``frame_no, pos, key, value``."""
     return (spark.read.parquet(path).where(F.col("kind") == MESSAGE)
-            .select("frame_no", "pos", "key", "value"))
+            .select("frame_no", "pos", "key", "value").distinct())
 
 
 def read_frame_trades(spark: SparkSession, path: str) -> DataFrame:
     """Typed trades of a decoded table, arrival order ``(frame_no, pos)``."""
     return (spark.read.parquet(path).where(F.col("kind") == MESSAGE)
-            .select("frame_no", "pos", "product_id", "price", "quantity", "timestamp_ms"))
+            .select("frame_no", "pos", "product_id", "price", "quantity", "timestamp_ms").distinct())
 
 
 def read_rejects(spark: SparkSession, path: str) -> DataFrame:
     """Quarantined frames of a decoded table, text unchanged."""
     return (spark.read.parquet(path).where(F.col("kind") == REJECT)
-            .select("frame_no", "received_at", "value", "reason"))
+            .select("frame_no", "received_at", "value", "reason").distinct())
 
 
 def ingest_frames(frames: DataFrame, path: str, partitions: int = 12) -> None:

@@ -28,6 +28,13 @@ from barforge.operators.store import latest_versions
 
 MONTH = "yyyymm"
 BATCH = "batch_id"
+# Conditions of a path that holds no table yet: no folder, or one without data files.
+NO_TABLE = {"PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"}
+
+
+def no_table_yet(error: AnalysisException) -> bool:
+    """Whether a failed read only means that nothing has been written."""
+    return error.getCondition() in NO_TABLE
 
 
 def with_month(df: DataFrame, time_col: str = "time") -> DataFrame:
@@ -85,5 +92,7 @@ def try_read(spark: SparkSession, path: str, schema=None) -> DataFrame | None:
         df = read_table(spark, path, schema)
         df.schema  # resolves the path
         return df
-    except AnalysisException:
+    except AnalysisException as error:
+        if not no_table_yet(error):
+            raise
         return None

@@ -10,10 +10,9 @@ replayed micro-batch changes nothing:
   sub-partition with dynamic overwrite, so a replay rewrites the same files.
 
 Repeated deliveries are dropped either by per-series state (candle streams
-keep the arrival key of the last trade counted) or by watermark-bounded
-deduplication on the log position (ingest and decode): a copy is caught in
-state while it is recent and dropped as late once it is older than the
-watermark, so state stays bounded while each position counts once.
+keep the arrival key of the last trade counted) or on reading (ingest and
+decode): those write every delivery, however late, and copies are exact, so
+readers count each position once and no state has to be kept.
 
 The ``(spark, base_dir)`` functions at the end run a job over the tables in
 ``base_dir`` with ``trigger(availableNow=True)`` and return its output as
@@ -131,8 +130,9 @@ class CandleStoreWriter:
 def _read_latest(spark: SparkSession, path: str, schema) -> DataFrame:
     try:
         return writers.read_batches_latest(spark, path, CANDLE_KEY).select(*schema.names)
-    except AnalysisException:
-        # Nothing written yet (no batch has produced a row).
+    except AnalysisException as error:
+        if not writers.no_table_yet(error):
+            raise
         return spark.createDataFrame([], schema)
 
 
@@ -240,43 +240,46 @@ class MessageBatchWriter:
 
 
 def run_frame_ingest(spark: SparkSession, source: str, out_dir: str, partitions: int = 12,
-                     delay: str = DEFAULT_DELAY, once: bool = True,
-                     max_files_per_trigger: int | None = None) -> StreamingQuery:
+                     once: bool = True, max_files_per_trigger: int | None = None
+                     ) -> StreamingQuery:
     """Landed raw frames -> keyed trade messages, rejected frames quarantined.
 
-    A frame number counts once across micro-batches: repeats are caught in
-    watermark-bounded state on arrival time, and copies older than the
-    watermark are dropped as late.
+    Every frame is written, in whatever order frames land; readers of the table
+    (:mod:`barforge.plans.ingest_jobs`) count repeated frames once.
     """
     use_utc(spark)
     frames = stream_table(spark, source, "feed_frames", max_files_per_trigger)
-    once_each = frames.withWatermark("received_at", delay).dropDuplicatesWithinWatermark(
-        ["frame_no"])
     sink = FrameBatchWriter(f"{out_dir}/decoded", partitions)
-    q = _start(once_each, f"{out_dir}/_checkpoint", once, foreach_batch=sink)
+    q = _start(frames, f"{out_dir}/_checkpoint", once, foreach_batch=sink)
     if once:
         _run(q)
     return q
 
 
 def run_trade_decode(spark: SparkSession, source: str, out_dir: str,
-                     delay: str = DEFAULT_DELAY, once: bool = True,
-                     max_files_per_trigger: int | None = None) -> StreamingQuery:
+                     once: bool = True, max_files_per_trigger: int | None = None
+                     ) -> StreamingQuery:
     """Topic messages -> typed trades, invalid messages quarantined.
 
-    Each log position (partition, offset) counts once across micro-batches.
+    Every message is written, in whatever order they land; :func:`read_decoded`
+    counts each log position (partition, offset) once.
     """
     use_utc(spark)
     messages = stream_table(spark, source, "trade_messages", max_files_per_trigger)
-    once_each = messages.withWatermark("msg_ts", delay).dropDuplicatesWithinWatermark(
-        ["msg_partition", "msg_offset"])
     sink = MessageBatchWriter(f"{out_dir}/trades", f"{out_dir}/quarantine")
-    q = _start(once_each, f"{out_dir}/_checkpoint", once, foreach_batch=sink)
+    q = _start(messages, f"{out_dir}/_checkpoint", once, foreach_batch=sink)
     if once:
         _run(q)
     return q
 
 
+def read_decoded(spark: SparkSession, path: str) -> DataFrame:
+    """Typed trades written by :func:`run_trade_decode`, each log position once."""
+    return spark.read.parquet(path).select(
+        "msg_partition", "msg_offset", "msg_ts", "product_id", "quantity", "price",
+        "timestamp_ms").distinct()
+
+
 # --- the trade consumer ------------------------------------------------------
 
 def _message_arrival() -> list[Column]:
@@ -358,9 +361,7 @@ def stream_trade_decode(spark: SparkSession, base_dir: str) -> DataFrame:
     """Stream topic messages into typed trades, each log position once."""
     out = scratch_path(spark, "stream_trade_decode")
     run_trade_decode(spark, landed(base_dir, "trade_messages"), out)
-    return spark.read.parquet(f"{out}/trades").select(
-        "msg_partition", "msg_offset", "msg_ts", "product_id", "quantity", "price",
-        "timestamp_ms")
+    return read_decoded(spark, f"{out}/trades")
 
 
 def trade_consumer(spark: SparkSession, base_dir: str, width: int = 60) -> DataFrame:

@@ -103,8 +103,10 @@ def _fold_series(key: tuple, batches: Iterator[pd.DataFrame],
         buckets = rows["window_ms"].to_numpy()
         start = np.int64(current[0]) if current is not None else np.iinfo(np.int64).min
         running = np.maximum.accumulate(np.concatenate([[start], buckets]))
-        kept = rows[buckets >= running[:-1]]
-        g = kept.groupby("window_ms", sort=False).agg(
+        rows = rows[buckets >= running[:-1]]
+    # A batch of late trades only leaves the open candle as it is.
+    if len(rows):
+        g = rows.groupby("window_ms", sort=False).agg(
             open=("price", "first"), high=("price", "max"), low=("price", "min"),
             close=("price", "last"), volume=("quantity", "sum"),
             num_trades=("price", "size")).reset_index()

@@ -95,9 +95,7 @@ def test_trade_decode_stream_equals_batch(spark, base):
     source = _land_in_parts(spark, messages, ["msg_ts", "msg_partition", "msg_offset"], 3)
     out = tempfile.mkdtemp(prefix="decode-")
     jobs.run_trade_decode(spark, source, out, max_files_per_trigger=1)
-    stream = spark.read.parquet(f"{out}/trades").select(
-        "msg_partition", "msg_offset", "msg_ts", "product_id", "quantity", "price",
-        "timestamp_ms")
+    stream = jobs.read_decoded(spark, f"{out}/trades")
     batch = queries.trade_message_decode(spark, base)
     assert_same(rows(stream), rows(batch), ["msg_partition", "msg_offset"])
 
@@ -143,3 +141,34 @@ def test_consumer_indicators_equal_batch(spark, data_dir):
     assert_same(rows(stream), rows(batch), KEY)
     replayed = queries.topic_candle_replay(spark, base, 3600)
     assert_same(rows(closed.where("time_frame = 3600")), rows(replayed), KEY)
+
+
+@pytest.mark.parametrize("table", ["feed_frames", "trade_messages"])
+def test_rows_landing_out_of_order_are_kept(spark, data_dir, table):
+    """Stored order is not arrival order: late files lose nothing."""
+    base = str(data_dir / "odd")
+    source = _land_in_parts(spark, read_table(spark, base, table).withColumn(
+        "_at", F.monotonically_increasing_id()), ["_at"], 5)
+    out = tempfile.mkdtemp(prefix="disorder-")
+    if table == "feed_frames":
+        jobs.run_frame_ingest(spark, source, out, max_files_per_trigger=1)
+        assert_same(rows(read_messages(spark, f"{out}/decoded")),
+                    rows(queries.frame_ingest(spark, base)), ["frame_no", "pos"])
+    else:
+        jobs.run_trade_decode(spark, source, out, max_files_per_trigger=1)
+        assert_same(rows(jobs.read_decoded(spark, f"{out}/trades")),
+                    rows(queries.trade_message_decode(spark, base)), ["msg_partition", "msg_offset"])
+
+
+def test_batch_of_only_late_trades_changes_nothing(spark):
+    land = tempfile.mkdtemp(prefix="late-")
+    for part, times in enumerate([[0, 60_000], [10], [120_000]]):
+        spark.createDataFrame(
+            [(part * 10 + i, "A/B", 1.0, 1.0, t) for i, t in enumerate(times)],
+            "seq long, product_id string, price double, quantity double, timestamp_ms long"
+        ).selectExpr("*", "timestamp_millis(timestamp_ms) as received_at").coalesce(1).write.parquet(
+            f"{land}/part-{part}")
+    out = tempfile.mkdtemp(prefix="late-out-")
+    jobs.run_candle_stream(spark, f"{land}/*", out, 60, max_files_per_trigger=1)
+    got = jobs.read_candles(spark, f"{out}/candles").selectExpr("unix_millis(time) as t", "num_trades")
+    assert sorted(map(tuple, got.collect())) == [(0, 1), (60_000, 1)]
