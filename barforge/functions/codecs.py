@@ -34,9 +34,22 @@ def iso_z_to_millis(text: Column) -> Column:
                   F.unix_millis(text.try_cast("timestamp")))
 
 
+def _parse(value: Column, schema) -> Column:
+    """The text as one JSON object; null if other text follows it or quotes are single."""
+    alone = F.json_array_length(F.concat(F.lit("["), value, F.lit("]"))) == 1
+    return F.when(alone & value.rlike(r"\}\s*$"),
+                  F.from_json(value, schema, {"allowSingleQuotes": "false"}))
+
+
+def _string(member: Column) -> Column:
+    """A variant's text if it is a JSON string; null otherwise."""
+    return F.when(F.schema_of_variant(member) == "STRING",
+                  F.try_variant_get(member, "$", "string"))
+
+
 def parse_frame(value: Column) -> Column:
     """Parse a frame's text; ``data`` is null unless it is an array of objects."""
-    return F.from_json(value, FRAME_JSON)
+    return _parse(value, FRAME_JSON)
 
 
 def decode_frame_trades(data: Column) -> Column:
@@ -46,7 +59,7 @@ def decode_frame_trades(data: Column) -> Column:
     with nulls where a field is missing or unreadable.
     """
     return F.transform(data, lambda e: F.struct(
-        e["symbol"].alias("product_id"),
+        _string(e["symbol"]).alias("product_id"),
         numeric_text_to_double(e["price"]).alias("price"),
         numeric_text_to_double(e["qty"]).alias("quantity"),
         iso_z_to_millis(e["timestamp"]).alias("timestamp_ms")))
@@ -76,9 +89,9 @@ def decode_trade_message(value: Column) -> Column:
     ``quantity`` and ``price`` may be numbers or numeric strings. Extra members
     are ignored. The struct is null when the text is not a JSON object.
     """
-    m = F.from_json(value, MESSAGE_JSON)
+    m = _parse(value, MESSAGE_JSON)
     return F.when(m.isNotNull(), F.struct(
-        m["product_id"].alias("product_id"),
+        _string(m["product_id"]).alias("product_id"),
         numeric_text_to_double(m["quantity"]).alias("quantity"),
         numeric_text_to_double(m["price"]).alias("price"),
         m["timestamp_ms"].alias("timestamp_ms")))

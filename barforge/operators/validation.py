@@ -37,7 +37,13 @@ def valid_trades(trades: DataFrame, columns: list[str] | None = None) -> DataFra
     ``columns`` (default: all but ``received_at``) are kept; ``seq`` always is.
     """
     cols = list(dict.fromkeys(["seq"] + (columns or TRADE_COLUMNS)))
-    return complete_trades(trades).select(*cols).distinct()
+    # Grouping turns -0.0 into 0.0, so the doubles are carried beside the key.
+    doubles = [c for c in cols if c in ("price", "quantity")]
+    rows = complete_trades(trades).select(*cols)
+    if not doubles:
+        return rows.distinct()
+    return rows.groupBy(*[c for c in cols if c not in doubles]).agg(
+        *[F.any_value(c).alias(c) for c in doubles]).select(*cols)
 
 
 def validate_trades(trades: DataFrame) -> DataFrame:

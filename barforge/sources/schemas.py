@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql.types import (
     ArrayType, BooleanType, DateType, DoubleType, IntegerType, LongType,
-    StringType, StructField, StructType, TimestampType,
+    StringType, StructField, StructType, VariantType, TimestampType,
 )
 
 
@@ -88,15 +88,16 @@ INDICATOR_RECORD = _struct(
     ("sma_14", DoubleType()), ("macd", DoubleType()))
 
 # A trade decoded from JSON before validation: numbers may arrive as JSON
-# numbers or numeric strings, so they are read as text and cast afterwards.
+# numbers or numeric strings, so they are read as text and cast afterwards. The
+# symbol must be a JSON string, so it is read as a variant that keeps its type.
 FRAME_JSON = StructType([
     StructField("data", ArrayType(StructType([
-        StructField("symbol", StringType()), StructField("price", StringType()),
+        StructField("symbol", VariantType()), StructField("price", StringType()),
         StructField("qty", StringType()), StructField("timestamp", StringType()),
     ])))])
 
 MESSAGE_JSON = StructType([
-    StructField("product_id", StringType()), StructField("quantity", StringType()),
+    StructField("product_id", VariantType()), StructField("quantity", StringType()),
     StructField("price", StringType()), StructField("timestamp_ms", LongType())])
 
 BOOLEAN = BooleanType()
