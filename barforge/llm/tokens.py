@@ -47,6 +47,6 @@ class WordEncoder:
         except KeyError:
             if len(self.cache) > self.cache_words:
                 self.cache.clear()
-            new = list(set(words) - self.cache.keys())
+            new = list({w for w in words if w not in self.cache})
             self.cache.update(zip(new, self._whole([" " + w for w in new])))
             return self._whole([first])[0] + b"".join(map(self.cache.__getitem__, words))
