@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barforge.llm.tokens import WordEncoder
+from barforge.llm.tokens import shared_encoder
 
 
 def cost(tokens: int, length: int) -> float:
@@ -74,7 +74,7 @@ def pack(docs: DataFrame, spec: str, end_id: int, length: int = 1024, window: in
 
     def run(batches):
         from pyspark import TaskContext
-        encoder, end = WordEncoder(spec), np.array([end_id], "<u4").tobytes()
+        encoder, end = shared_encoder(spec), np.array([end_id], "<u4").tobytes()
         next_id = TaskContext.get().partitionId() << 40
         open_id, open_used = next_id, 0
         next_id += 1

@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from barforge.llm.tokens import WordEncoder
+from barforge.llm.tokens import shared_encoder
 
 NULL_ID = -2 ** 63
 
@@ -56,7 +56,7 @@ def write_records(docs: DataFrame, folder: str, spec: str, end_id: int, wide: bo
     kind = "<u4" if wide else "<u2"
 
     def encode(batches):
-        encoder, end = WordEncoder(spec), np.array([end_id], "<u4").tobytes()
+        encoder, end = shared_encoder(spec), np.array([end_id], "<u4").tobytes()
         for batch in batches:
             out = [frame(struct.pack("<q", NULL_ID if i is None else i) + np.frombuffer(
                        encoder.encode(t) + end, "<u4").astype(kind).tobytes())

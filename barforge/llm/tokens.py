@@ -2,18 +2,24 @@
 
 Splitting before a single space never changes a tokenizer's pieces unless the
 space lies inside a longer run of white space, so a text is encoded chunk by
-chunk through a bounded cache; texts with such runs are encoded whole.
+chunk through a bounded cache; texts with such runs are encoded whole. New words
+of Latin letters, with or without a stop, go straight to the tokenizer's model,
+as its other steps would leave them in one piece each.
 """
 
 from __future__ import annotations
 
 import os
 import re
+import struct
+from functools import lru_cache
 from pathlib import Path
 
 from tokenizers import Tokenizer
 
 _INNER_SPACE = re.compile(r"\s \s")
+_LETTERS = "A-Za-zÀ-ÖØ-öø-ÿ"
+_PLAIN_WORD = re.compile(rf"([{_LETTERS}]+)([.,;:!?]?)")
 
 
 def tokenizer_spec(name: str, folder: str | None = None) -> str:
@@ -30,6 +36,29 @@ class WordEncoder:
         self.tokenizer.encode_special_tokens = True
         self.cache_words = cache_words
         self.cache: dict[str, bytes] = {}
+        self.model = self.tokenizer.model
+        letters = re.findall(f"[{_LETTERS}]", "".join(map(chr, range(256))))
+        self.letters = {ord(c): self._piece(c) for c in letters}
+        self.lead = self._piece(" a").removesuffix("a")
+        self.stops = dict(zip(".,;:!?", self._whole(list(".,;:!?")))) | {"": b""}
+
+    def _piece(self, text: str) -> str:
+        """A text of one piece as the model sees it."""
+        normal = self.tokenizer.normalizer
+        [(piece, _)] = self.tokenizer.pre_tokenizer.pre_tokenize_str(
+            normal.normalize_str(text) if normal else text)
+        return piece
+
+    def _learn(self, words: set[str]) -> None:
+        """Put the ids of words that follow a space into the cache."""
+        other = []
+        for word in words:
+            if plain := _PLAIN_WORD.fullmatch(word):
+                ids = [t.id for t in self.model.tokenize(self.lead + plain[1].translate(self.letters))]
+                self.cache[word] = struct.pack(f"<{len(ids)}I", *ids) + self.stops[plain[2]]
+            else:
+                other.append(word)
+        self.cache.update(zip(other, self._whole([" " + w for w in other])))
 
     def _whole(self, texts: list[str]) -> list[bytes]:
         import numpy as np
@@ -47,6 +76,11 @@ class WordEncoder:
         except KeyError:
             if len(self.cache) > self.cache_words:
                 self.cache.clear()
-            new = list({w for w in words if w not in self.cache})
-            self.cache.update(zip(new, self._whole([" " + w for w in new])))
+            self._learn({w for w in words if w not in self.cache})
             return self._whole([first])[0] + b"".join(map(self.cache.__getitem__, words))
+
+
+@lru_cache(maxsize=2)
+def shared_encoder(spec: str) -> WordEncoder:
+    """One encoder a worker process, whose cache serves all its tasks."""
+    return WordEncoder(spec)
