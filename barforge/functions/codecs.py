@@ -12,10 +12,12 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from barforge.sources.schemas import FRAME_JSON, MESSAGE_JSON
+from barforge.sources.schemas import ELEMENTS_JSON, FRAME_JSON, MESSAGE_JSON
 
 # ISO-8601 UTC instant ending in 'Z' with at most six fraction digits.
 ISO_Z_PATTERN = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,6})?Z$"
+# The same instant, ending in 'Z' or a numeric offset.
+ISO_OFFSET_PATTERN = ISO_Z_PATTERN.replace("Z$", r"(Z|[+-]\d{2}(:?\d{2})?)$")
 # A JSON number, also accepted when it arrives quoted as a string.
 NUMERIC_PATTERN = r"^-?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?$"
 
@@ -34,6 +36,14 @@ def iso_z_to_millis(text: Column) -> Column:
                   F.unix_millis(text.try_cast("timestamp")))
 
 
+def instant_to_millis(text: Column) -> Column:
+    """An ISO-8601 instant with ``Z`` or a numeric offset to epoch ms, truncated."""
+    spelled = F.regexp_replace(text, r"([+-]\d{2}):?(\d{2})?$", "$1:$2")
+    zoned = F.when(text.rlike(r"T.*[+-]\d{2}$"), F.concat(text, F.lit(":00"))).when(
+        text.endswith("Z"), text).otherwise(spelled)
+    return F.when(text.rlike(ISO_OFFSET_PATTERN), F.unix_millis(zoned.try_cast("timestamp")))
+
+
 def _parse(value: Column, schema) -> Column:
     """The text as one JSON object; null if other text follows it or quotes are single."""
     alone = F.json_array_length(F.concat(F.lit("["), value, F.lit("]"))) == 1
@@ -41,7 +51,7 @@ def _parse(value: Column, schema) -> Column:
                   F.from_json(value, schema, {"allowSingleQuotes": "false"}))
 
 
-def _string(member: Column) -> Column:
+def string_member(member: Column) -> Column:
     """A variant's text if it is a JSON string; null otherwise."""
     return F.when(F.schema_of_variant(member) == "STRING",
                   F.try_variant_get(member, "$", "string"))
@@ -52,6 +62,11 @@ def parse_frame(value: Column) -> Column:
     return _parse(value, FRAME_JSON)
 
 
+def parse_elements(value: Column) -> Column:
+    """The frame's ``data`` elements of any kind; null unless ``data`` is an array."""
+    return _parse(value, ELEMENTS_JSON)["data"]
+
+
 def decode_frame_trades(data: Column) -> Column:
     """Typed trades of a parsed ``data`` array, in array order.
 
@@ -59,7 +74,7 @@ def decode_frame_trades(data: Column) -> Column:
     with nulls where a field is missing or unreadable.
     """
     return F.transform(data, lambda e: F.struct(
-        _string(e["symbol"]).alias("product_id"),
+        string_member(e["symbol"]).alias("product_id"),
         numeric_text_to_double(e["price"]).alias("price"),
         numeric_text_to_double(e["qty"]).alias("quantity"),
         iso_z_to_millis(e["timestamp"]).alias("timestamp_ms")))
@@ -91,7 +106,7 @@ def decode_trade_message(value: Column) -> Column:
     """
     m = _parse(value, MESSAGE_JSON)
     return F.when(m.isNotNull(), F.struct(
-        _string(m["product_id"]).alias("product_id"),
+        string_member(m["product_id"]).alias("product_id"),
         numeric_text_to_double(m["quantity"]).alias("quantity"),
         numeric_text_to_double(m["price"]).alias("price"),
         m["timestamp_ms"].alias("timestamp_ms")))

@@ -481,6 +481,52 @@ FROM shaped s LEFT JOIN per_frame p USING (frame_no)
 WHERE NOT s.is_object OR NOT s.has_array
    OR NOT coalesce(p.all_objects AND p.all_complete, true)"""
 
+SIGNAL_INDICATOR_CONTEXT = f"""WITH known AS ({INDICATOR_TABLE}),
+raised AS (SELECT DISTINCT signal_id, time, symbol, type, atr_at_signal FROM signal_records)
+SELECT s.signal_id, s.time, s.symbol, s.type, s.atr_at_signal, k.time AS indicator_time,
+  k.atr_14, k.rsi_14, k.ema_14, k.sma_14, k.macd
+FROM raised s ASOF LEFT JOIN
+  (SELECT *, time + INTERVAL 3600 SECOND AS ended FROM known WHERE time_frame = 3600) k
+  ON s.symbol = k.symbol AND s.time >= k.ended"""
+
+LATE_TRADE_CORRECTION = f"""WITH {_VALID},
+widths AS (SELECT unnest([60, 3600, 14400, 86400]) AS width),
+b AS (SELECT valid.*, width, {_floor('timestamp_ms', 'width')} AS w FROM valid, widths),
+r AS (SELECT *, max(w) OVER (PARTITION BY product_id, width) AS newest_w,
+        max(w) OVER (PARTITION BY product_id, width ORDER BY seq
+                     ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS open_w FROM b),
+candles AS (SELECT {_candle_select('seq', 'width')}, epoch_ms(w) AS inserted_at,
+              max(CASE WHEN w < open_w THEN 1 ELSE 0 END) AS late
+            FROM r WHERE w < newest_w GROUP BY product_id, width, w),
+{_SERIES[5:]},
+a AS (SELECT v.*, max(late) OVER (PARTITION BY symbol, time_frame ORDER BY time
+                                  ROWS BETWEEN 26 PRECEDING AND CURRENT ROW) AS affected,
+        atr <> 0 AND rsi <> 0 AND ema <> 0 AND sma <> 0 AND macd <> 0 AS holds
+      FROM v JOIN (SELECT time, symbol, time_frame, late FROM candles) c
+      USING (time, symbol, time_frame))
+SELECT time, symbol, time_frame, CASE WHEN holds THEN atr END AS atr_14,
+  CASE WHEN holds THEN rsi END AS rsi_14, CASE WHEN holds THEN ema END AS ema_14,
+  CASE WHEN holds THEN sma END AS sma_14, CASE WHEN holds THEN macd END AS macd
+FROM a WHERE n >= 27 AND affected = 1"""
+
+QUARANTINE_RECOVERY = f"""WITH objs AS (
+  SELECT DISTINCT frame_no, value FROM feed_frames
+  WHERE CASE WHEN json_valid(value)
+             THEN json_type(value) = 'OBJECT' AND json_type(value, '$.data') = 'ARRAY'
+             ELSE false END
+    AND frame_no NOT IN (SELECT frame_no FROM ({FRAME_DECODE}))),
+elems AS (SELECT frame_no, unnest(json_extract(value, '$.data[*]')) AS e,
+    CAST(unnest(range(CAST(json_array_length(value, '$.data') AS BIGINT))) AS INTEGER) AS pos
+  FROM objs),
+typed AS (SELECT frame_no, pos,
+  CASE WHEN json_type(e, '$.symbol') = 'VARCHAR' THEN json_extract_string(e, '$.symbol') END
+    AS product_id, {_element_number('price')} AS price, {_element_number('qty')} AS quantity,
+  CASE WHEN regexp_matches({_TS}, {_ISO_Z.replace("Z$", "(Z|[+-][0-9]{2}:?[0-9]{2})$")})
+    THEN epoch_us(TRY_CAST({_TS} AS TIMESTAMPTZ)) // 1000 END AS timestamp_ms
+  FROM elems WHERE json_type(e) = 'OBJECT')
+SELECT * FROM typed WHERE product_id IS NOT NULL AND price IS NOT NULL
+  AND quantity IS NOT NULL AND timestamp_ms IS NOT NULL"""
+
 EXPECTED: dict[str, str] = {
     "ohlcv_candles": OHLCV_CANDLES,
     "ohlcv_candles_event_order": OHLCV_CANDLES_EVENT_ORDER,
@@ -526,4 +572,7 @@ EXPECTED: dict[str, str] = {
     "topic_candle_replay": TOPIC_CANDLE_REPLAY,
     "frame_decode": FRAME_DECODE,
     "frame_rejects": FRAME_REJECTS,
+    "signal_indicator_context": SIGNAL_INDICATOR_CONTEXT,
+    "late_trade_correction": LATE_TRADE_CORRECTION,
+    "quarantine_recovery": QUARANTINE_RECOVERY,
 }

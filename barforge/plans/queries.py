@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barforge.operators import audits, candles, indicators, ingest, replay, store
+from barforge.operators import audits, candles, context, indicators, ingest, replay, store
 from barforge.operators.validation import complete_trades, valid_trades
 from barforge.plans import tables
 from barforge.session import scratch_path, use_utc
@@ -361,6 +361,32 @@ def order_fill_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     return audits.order_fill_summary(read_table(spark, base_dir, "execution_records"))
 
 
+def signal_indicator_context(spark: SparkSession, base_dir: str, width: int = 3600) -> DataFrame:
+    """Every signal with the indicators known when it was raised."""
+    stored = _candles(spark, base_dir).where(F.col("time_frame") == int(width))
+    return context.signal_context(read_table(spark, base_dir, "signal_records"),
+                                  indicators.indicator_table(stored), width)
+
+
+# --- repairs -----------------------------------------------------------------
+
+def quarantine_recovery(spark: SparkSession, base_dir: str, partitions: int = 12) -> DataFrame:
+    """Trades recovered from frames that ingest set aside; returns them as written."""
+    from barforge.plans.repairs import read_recovered, recover_frames
+    out = scratch_path(spark, "quarantine_recovery")
+    recover_frames(_frames(spark, base_dir), out, partitions)
+    return read_recovered(spark, out)
+
+
+def late_trade_correction(spark: SparkSession, base_dir: str,
+                          widths: tuple[int, ...] = DEFAULT_WIDTHS) -> DataFrame:
+    """Rebuild what late trades left wrong; returns the corrected indicator rows."""
+    from barforge.plans.repairs import correct_late_trades
+    out = scratch_path(spark, "late_trade_correction")
+    return correct_late_trades(spark, _valid(spark, base_dir), f"{out}/candles",
+                               f"{out}/indicators", widths)
+
+
 # --- backfills ---------------------------------------------------------------
 
 def trade_backfill(spark: SparkSession, base_dir: str,

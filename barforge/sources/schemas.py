@@ -96,6 +96,8 @@ FRAME_JSON = StructType([
         StructField("qty", StringType()), StructField("timestamp", StringType()),
     ])))])
 
+ELEMENTS_JSON = StructType([StructField("data", ArrayType(VariantType()))])
+
 MESSAGE_JSON = StructType([
     StructField("product_id", VariantType()), StructField("quantity", StringType()),
     StructField("price", StringType()), StructField("timestamp_ms", LongType())])

@@ -36,6 +36,8 @@ KEYS = {
     "trade_message_rejects": ["msg_partition", "msg_offset"],
     "frame_decode": ["frame_no", "pos"],
     "frame_rejects": ["frame_no"],
+    "signal_indicator_context": ["signal_id"],
+    "quarantine_recovery": ["frame_no", "pos"],
 }
 
 FOLDERS = ["sf0.001", "odd"]
