@@ -3,8 +3,9 @@
 Splitting before a single space never changes a tokenizer's pieces unless the
 space lies inside a longer run of white space, so a text is encoded chunk by
 chunk through a bounded cache; texts with such runs are encoded whole. New words
-of Latin letters, with or without a stop, go straight to the tokenizer's model,
-as its other steps would leave them in one piece each.
+of Latin letters, with or without a stop or a line break between two of them, go
+straight to the tokenizer's model, as its other steps would leave them in one
+piece each.
 """
 
 from __future__ import annotations
@@ -19,7 +20,7 @@ from tokenizers import Tokenizer
 
 _INNER_SPACE = re.compile(r"\s \s")
 _LETTERS = "A-Za-zÀ-ÖØ-öø-ÿ"
-_PLAIN_WORD = re.compile(rf"([{_LETTERS}]+)([.,;:!?]?)")
+_PLAIN_WORD = re.compile(rf"([{_LETTERS}]+)([.,;:!?]?)(?:\n([{_LETTERS}]+)([.,;:!?]?))?")
 
 
 def tokenizer_spec(name: str, folder: str | None = None) -> str:
@@ -41,6 +42,7 @@ class WordEncoder:
         self.letters = {ord(c): self._piece(c) for c in letters}
         self.lead = self._piece(" a").removesuffix("a")
         self.stops = dict(zip(".,;:!?", self._whole(list(".,;:!?")))) | {"": b""}
+        self.line_break = self._whole(["\n"])[0]
 
     def _piece(self, text: str) -> str:
         """A text of one piece as the model sees it."""
@@ -49,13 +51,19 @@ class WordEncoder:
             normal.normalize_str(text) if normal else text)
         return piece
 
+    def _model_ids(self, lead: str, word: str) -> bytes:
+        ids = [t.id for t in self.model.tokenize(lead + word.translate(self.letters))]
+        return struct.pack(f"<{len(ids)}I", *ids)
+
     def _learn(self, words: set[str]) -> None:
         """Put the ids of words that follow a space into the cache."""
         other = []
         for word in words:
             if plain := _PLAIN_WORD.fullmatch(word):
-                ids = [t.id for t in self.model.tokenize(self.lead + plain[1].translate(self.letters))]
-                self.cache[word] = struct.pack(f"<{len(ids)}I", *ids) + self.stops[plain[2]]
+                ids = self._model_ids(self.lead, plain[1]) + self.stops[plain[2]]
+                if plain[3]:
+                    ids += self.line_break + self._model_ids("", plain[3]) + self.stops[plain[4]]
+                self.cache[word] = ids
             else:
                 other.append(word)
         self.cache.update(zip(other, self._whole([" " + w for w in other])))
