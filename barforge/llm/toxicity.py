@@ -44,7 +44,7 @@ class SentenceModel:
         return sum(self.weights.get(f, 0.0) for f in features(word))
 
 
-def fit(rows: list[tuple[str, int]], rounds: int = 60, max_features: int = 3000) -> SentenceModel:
+def fit(rows: list[tuple[str, int]], rounds: int = 200, max_features: int = 3000) -> SentenceModel:
     """Fit on (text, label) rows: pick features by evidence, then train through the noisy-or."""
     seen = [Counter(), Counter()]
     texts = [(t or "").lower() for t, _ in rows]
@@ -78,7 +78,9 @@ def fit(rows: list[tuple[str, int]], rounds: int = 60, max_features: int = 3000)
                 sents.extend([n_sentences] * len(hit))
                 n_sentences += 1
     docs, sents, feats = (np.array(x, int) for x in (docs, sents, feats))
-    w, bias, leak = np.full(len(vocabulary), 1.0), -1.0, 0.02
+    # Offending sentences are rare. A higher start leaves each sentence a small residue that
+    # adds up over a long clean text.
+    w, bias, leak = np.full(len(vocabulary), 1.0), -4.0, 0.02
     step = np.zeros(len(w) + 1)
     for _ in range(rounds if n_sentences else 0):
         p = 1 / (1 + np.exp(-(bias + np.bincount(sents, w[feats], n_sentences))))

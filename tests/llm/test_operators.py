@@ -83,8 +83,9 @@ def test_simhash_equals_all_pairs(spark):
     fps = np.array(sorted(set(values)), np.uint64)
     table = spark.createDataFrame([(int(x),) for x in fps.view(np.int64)], "fp long")
     want = simhash._roots(fps, 2)
-    for bound in (256, 4):
-        linked = {r.node: r.root for r in components(simhash.links(table, 2, bucket_rows=bound)).collect()}
+    for bound, task_links in ((256, 200_000), (4, 200_000), (4, 20), (4, 0)):
+        links = simhash.links(table, 2, bucket_rows=bound)
+        linked = {r.node: r.root for r in components(links, task_links).collect()}
         groups = {}
         for fp, root in zip(fps.view(np.int64).tolist(), want.tolist()):
             groups.setdefault(root, set()).add(linked.get(fp, fp))
