@@ -14,8 +14,8 @@ from barforge.llm import decontaminate, packing, secrets, simhash, toxicity
 from barforge.llm.tokens import tokenizer_spec
 from barforge.session import scratch_path
 
-# A filter must spare clean documents, so it rejects only what is clearly toxic.
-TOXIC_FROM = 0.7
+# A filter must spare clean documents, so it rejects only what is more likely toxic than not.
+TOXIC_FROM = 0.5
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
