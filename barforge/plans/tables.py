@@ -42,14 +42,16 @@ def upsert_candles(spark: SparkSession, fresh: DataFrame, path: str,
         current = writers.try_read(spark, path)
         stored = (current.withColumn("inserted_at", F.timestamp_micros(F.lit(0)))
                   if current is not None else None)
-    fresh_months = writers.with_month(fresh).select("yyyymm").distinct()
+    # Built once for both uses; its few months then prune the stored table's folders.
+    checkpoint_root(spark)
+    fresh = fresh.checkpoint()
+    months = [r.yyyymm for r in writers.with_month(fresh).select("yyyymm").distinct().collect()]
     if stored is None:
         merged = store.upsert(fresh.limit(0).withColumn(
             "inserted_at", F.timestamp_micros(F.lit(0))), fresh)
     else:
-        touched = writers.with_month(stored).join(fresh_months, "yyyymm", "left_semi")
+        touched = writers.with_month(stored).where(F.col("yyyymm").isin(months))
         merged = store.upsert(touched.drop("yyyymm"), fresh)
-    checkpoint_root(spark)
     merged = merged.checkpoint()
     writers.write_replace(merged, path, CANDLE_KEY)
     return merged

@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 
 def _as_messages(raw: DataFrame) -> DataFrame:
@@ -48,3 +49,10 @@ def write_topic(messages: DataFrame, servers: str, topic: str) -> None:
     """Publish ``key``/``value`` messages; the broker keeps a key in one partition."""
     (messages.select("key", "value").write.format("kafka")
      .option("kafka.bootstrap.servers", servers).option("topic", topic).save())
+
+
+def stream_to_topic(messages: DataFrame, servers: str, topic: str, checkpoint: str) -> StreamingQuery:
+    """Publish a stream of ``key``/``value`` messages as it grows."""
+    return (messages.select("key", "value").writeStream.format("kafka")
+            .option("kafka.bootstrap.servers", servers).option("topic", topic)
+            .option("checkpointLocation", checkpoint).start())

@@ -1,7 +1,8 @@
 """Streaming jobs: ingest, decode, candles and indicators, run continuously.
 
-Every job reads landed Parquet files as a stream with an explicit schema,
-keeps its progress in a checkpoint folder, and writes with exactly-once or
+Every job reads a stream of landed Parquet files with an explicit schema, or any
+streaming DataFrame of the same columns (such as a broker topic from
+:mod:`barforge.sources.broker`), keeps its progress in a checkpoint folder, and writes with exactly-once or
 idempotent sinks, so a stopped job restarts from saved progress and a
 replayed micro-batch changes nothing:
 
@@ -24,7 +25,7 @@ from __future__ import annotations
 import os
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -36,7 +37,7 @@ from barforge.plans import writers
 from barforge.plans.ingest_jobs import decoded_rows, read_messages
 from barforge.session import scratch_path, use_utc
 from barforge.sources.schemas import CANDLE_RECORD, INDICATOR_RECORD
-from barforge.sources.tables import stream_table
+from barforge.sources.tables import read_table, stream_table
 from barforge.streaming.keyed import candle_columns, close_windows, keyed_input
 
 ALL_WIDTHS = (60, 3600, 14400, 86400)
@@ -47,6 +48,7 @@ INDICATOR_OUT = ["time", "symbol", "time_frame", "atr_14", "rsi_14", "ema_14", "
                  "macd"]
 DEFAULT_DELAY = "10 minutes"
 LOOKBACK = 26
+SEED = -1  # batch id of candles stored before the stream
 
 
 def landed(base_dir: str, name: str) -> str:
@@ -54,6 +56,14 @@ def landed(base_dir: str, name: str) -> str:
     return os.path.join(base_dir, "{" + f"{name}.parquet" + "}")
 
 
+def _stream(spark: SparkSession, source: str | DataFrame, name: str,
+            max_files_per_trigger: int | None) -> DataFrame:
+    """``source`` itself if it is a DataFrame, else the files landing at that path."""
+    if isinstance(source, DataFrame):
+        return source
+    return stream_table(spark, source, name, max_files_per_trigger)
+
+
 def _run(query: StreamingQuery) -> None:
     query.awaitTermination()
     if query.exception() is not None:
@@ -86,11 +96,16 @@ class CandleStoreWriter:
     series positions ``n`` from the state, and the gated rows of the new
     candles are appended (idempotently) to the indicator table. A failed batch
     is replayed whole on restart and rewrites the same files.
+
+    With ``seeded``, the table also holds candles from before the stream (see
+    :func:`seed_store`), and the new candles continue those series.
     """
 
-    def __init__(self, candle_path: str, indicator_path: str | None = None):
+    def __init__(self, candle_path: str, indicator_path: str | None = None,
+                 seeded: bool = False):
         self.candle_path = candle_path
         self.indicator_path = indicator_path
+        self.seeded = seeded
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
@@ -102,21 +117,44 @@ class CandleStoreWriter:
         finally:
             batch.unpersist()
 
-    def _indicators(self, batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
+    def _own_tail(self, batch: DataFrame) -> DataFrame | None:
+        """The batch and the candles before it, all closed by this stream."""
         bounds = batch.groupBy("symbol", "time_frame").agg(
             F.min("n").alias("_first_n"), F.min("lookback").alias("_from"))
         edge = bounds.agg(F.unix_micros(F.min("_from")).alias("micros"),
                           yyyymm(F.min("_from")).alias("month")).first()
         if edge["micros"] is None:
-            return
-        stored = spark.read.parquet(self.candle_path).where(
+            return None
+        stored = batch.sparkSession.read.parquet(self.candle_path).where(
             (F.col(writers.MONTH) >= F.lit(edge["month"]))
             & (F.col("time") >= F.timestamp_micros(F.lit(edge["micros"]))))
         stored = latest_versions(stored, CANDLE_KEY, writers.BATCH)
-        tail = stored.join(bounds, ["symbol", "time_frame"]).where(
+        return stored.join(bounds, ["symbol", "time_frame"]).where(
             (F.col("n") >= F.col("_first_n") - LOOKBACK) & (F.col("time") >= F.col("_from"))
         ).select("time", "symbol", "time_frame", "open", "high", "low", "close", "n")
+
+    def _continued_tail(self, batch: DataFrame) -> DataFrame:
+        """The batch and the candles before it and between, whoever stored them.
+
+        ``n`` counts from the oldest candle read, which is enough to tell
+        whether ``LOOKBACK`` candles come before.
+        """
+        series = ["symbol", "time_frame"]
+        bounds = batch.groupBy(*series).agg(F.min("time").alias("_first"), F.max("time").alias("_last"))
+        near = (batch.sparkSession.read.parquet(self.candle_path).drop("n")
+                .join(bounds, series).where(F.col("time") <= F.col("_last")))
+        near = latest_versions(near, CANDLE_KEY, writers.BATCH)
+        newest = Window.partitionBy(*series).orderBy(F.desc("time"))
+        before = (near.where(F.col("time") < F.col("_first")).withColumn("_back", F.row_number().over(newest))
+                  .where(F.col("_back") <= LOOKBACK).drop("_back"))
+        tail = before.unionByName(near.where(F.col("time") >= F.col("_first")))
+        return tail.select("time", *series, "open", "high", "low", "close", F.row_number().over(
+            Window.partitionBy(*series).orderBy("time")).cast("bigint").alias("n"))
+
+    def _indicators(self, batch: DataFrame, batch_id: int) -> None:
+        tail = self._continued_tail(batch) if self.seeded else self._own_tail(batch)
+        if tail is None:
+            return
         rows = indicators.gate(indicators.classic_values(
             indicators.with_series_inputs(tail)))
         fresh = rows.join(batch.select(*CANDLE_KEY), CANDLE_KEY, "left_semi")
@@ -127,9 +165,21 @@ class CandleStoreWriter:
         writers.write_batch(out, self.indicator_path, batch_id, CANDLE_KEY)
 
 
+def seed_store(spark: SparkSession, stored: DataFrame, candle_path: str) -> None:
+    """Start a stream's candle table with stored candles, unless it exists already.
+
+    They form a batch before the first, so a candle that the stream closes wins its key.
+    """
+    if writers.try_read(spark, candle_path) is None:
+        first = latest_versions(stored, CANDLE_KEY, "inserted_at").select(
+            *CANDLE_OUT, F.lit(None).cast("bigint").alias("n"))
+        writers.write_batch(first, candle_path, SEED, CANDLE_KEY)
+
+
 def _read_latest(spark: SparkSession, path: str, schema) -> DataFrame:
     try:
-        return writers.read_batches_latest(spark, path, CANDLE_KEY).select(*schema.names)
+        own = spark.read.parquet(path).where(F.col(writers.BATCH) > SEED)
+        return latest_versions(own, CANDLE_KEY, writers.BATCH).select(*schema.names)
     except AnalysisException as error:
         if not writers.no_table_yet(error):
             raise
@@ -137,7 +187,7 @@ def _read_latest(spark: SparkSession, path: str, schema) -> DataFrame:
 
 
 def read_candles(spark: SparkSession, path: str) -> DataFrame:
-    """A stream-written candle table, each key once (empty before the first row)."""
+    """The candles that a stream closed, each key once (empty before the first row)."""
     return _read_latest(spark, path, CANDLE_RECORD)
 
 
@@ -154,13 +204,13 @@ def closed_trade_candles(trades: DataFrame, widths: int | tuple[int, ...]) -> Da
     return candle_columns(close_windows(keyed_input(valid, widths, [F.col("seq")])))
 
 
-def run_candle_stream(spark: SparkSession, source: str, out_dir: str,
+def run_candle_stream(spark: SparkSession, source: str | DataFrame, out_dir: str,
                       widths: int | tuple[int, ...] = 60, indicators_too: bool = False,
                       once: bool = True, max_files_per_trigger: int | None = None
                       ) -> StreamingQuery:
     """Trades landed at ``source`` -> closed candles (and indicators) in ``out_dir``."""
     use_utc(spark)
-    trades = stream_table(spark, source, "trades", max_files_per_trigger)
+    trades = _stream(spark, source, "trades", max_files_per_trigger)
     closed = closed_trade_candles(trades, widths)
     sink = CandleStoreWriter(f"{out_dir}/candles",
                              f"{out_dir}/indicators" if indicators_too else None)
@@ -170,7 +220,7 @@ def run_candle_stream(spark: SparkSession, source: str, out_dir: str,
     return q
 
 
-def run_watermark_candles(spark: SparkSession, source: str, out_dir: str,
+def run_watermark_candles(spark: SparkSession, source: str | DataFrame, out_dir: str,
                           width: int = 60, delay: str = DEFAULT_DELAY, once: bool = True,
                           max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Candles closed by Spark's event-time watermark (shared by all symbols).
@@ -180,7 +230,7 @@ def run_watermark_candles(spark: SparkSession, source: str, out_dir: str,
     Repeated deliveries are dropped within the watermark.
     """
     use_utc(spark)
-    trades = complete_trades(stream_table(spark, source, "trades", max_files_per_trigger))
+    trades = complete_trades(_stream(spark, source, "trades", max_files_per_trigger))
     timed = trades.withColumn("event_time", F.timestamp_millis("timestamp_ms"))
     deduped = timed.withWatermark("event_time", delay).dropDuplicatesWithinWatermark(["seq"])
     candles = deduped.groupBy(F.window("event_time", f"{int(width)} seconds"),
@@ -239,7 +289,7 @@ class MessageBatchWriter:
             classified.unpersist()
 
 
-def run_frame_ingest(spark: SparkSession, source: str, out_dir: str, partitions: int = 12,
+def run_frame_ingest(spark: SparkSession, source: str | DataFrame, out_dir: str, partitions: int = 12,
                      once: bool = True, max_files_per_trigger: int | None = None
                      ) -> StreamingQuery:
     """Landed raw frames -> keyed trade messages, rejected frames quarantined.
@@ -248,7 +298,7 @@ def run_frame_ingest(spark: SparkSession, source: str, out_dir: str, partitions:
     (:mod:`barforge.plans.ingest_jobs`) count repeated frames once.
     """
     use_utc(spark)
-    frames = stream_table(spark, source, "feed_frames", max_files_per_trigger)
+    frames = _stream(spark, source, "feed_frames", max_files_per_trigger)
     sink = FrameBatchWriter(f"{out_dir}/decoded", partitions)
     q = _start(frames, f"{out_dir}/_checkpoint", once, foreach_batch=sink)
     if once:
@@ -256,7 +306,7 @@ def run_frame_ingest(spark: SparkSession, source: str, out_dir: str, partitions:
     return q
 
 
-def run_trade_decode(spark: SparkSession, source: str, out_dir: str,
+def run_trade_decode(spark: SparkSession, source: str | DataFrame, out_dir: str,
                      once: bool = True, max_files_per_trigger: int | None = None
                      ) -> StreamingQuery:
     """Topic messages -> typed trades, invalid messages quarantined.
@@ -265,7 +315,7 @@ def run_trade_decode(spark: SparkSession, source: str, out_dir: str,
     counts each log position (partition, offset) once.
     """
     use_utc(spark)
-    messages = stream_table(spark, source, "trade_messages", max_files_per_trigger)
+    messages = _stream(spark, source, "trade_messages", max_files_per_trigger)
     sink = MessageBatchWriter(f"{out_dir}/trades", f"{out_dir}/quarantine")
     q = _start(messages, f"{out_dir}/_checkpoint", once, foreach_batch=sink)
     if once:
@@ -286,25 +336,30 @@ def _message_arrival() -> list[Column]:
     return [F.unix_micros(F.col("msg_ts")), F.col("msg_partition"), F.col("msg_offset")]
 
 
-def run_trade_consumer(spark: SparkSession, source: str, out_dir: str,
+def run_trade_consumer(spark: SparkSession, source: str | DataFrame, out_dir: str,
                        widths: int | tuple[int, ...] = 60, once: bool = True,
-                       max_files_per_trigger: int | None = None) -> list[StreamingQuery]:
+                       max_files_per_trigger: int | None = None,
+                       stored: DataFrame | None = None) -> list[StreamingQuery]:
     """Consume the trade topic into closed candles and gated indicators.
 
     Arrival order is (msg_ts, msg_partition, msg_offset). Invalid messages
     go to a quarantine written by a second query over the same source.
     Candles are upserted into ``out_dir/candles`` (one row per key on read)
     and indicator rows appended to ``out_dir/indicators``; both tables are
-    partitioned by month. Progress and open windows live in the checkpoints,
+    partitioned by month. With ``stored`` candles, the table starts from them and
+    indicators continue their series. Progress and open windows live in the checkpoints,
     so a restart resumes where the previous session stopped.
     """
     use_utc(spark)
-    messages = stream_table(spark, source, "trade_messages", max_files_per_trigger)
+    messages = _stream(spark, source, "trade_messages", max_files_per_trigger)
     classified = ingest.classify_messages(messages)
     valid = classified.where(F.col("reason").isNull()).select(
         "msg_ts", "msg_partition", "msg_offset", "_trade.*")
     closed = candle_columns(close_windows(keyed_input(valid, widths, _message_arrival())))
-    sink = CandleStoreWriter(f"{out_dir}/candles", f"{out_dir}/indicators")
+    if stored is not None:
+        seed_store(spark, stored, f"{out_dir}/candles")
+    sink = CandleStoreWriter(f"{out_dir}/candles", f"{out_dir}/indicators",
+                             seeded=stored is not None)
     rejects = ingest.message_rejects(classified, dedup=False)
     queries = [
         _start(closed, f"{out_dir}/_checkpoint/candles", once, foreach_batch=sink),
@@ -367,7 +422,8 @@ def stream_trade_decode(spark: SparkSession, base_dir: str) -> DataFrame:
 def trade_consumer(spark: SparkSession, base_dir: str, width: int = 60) -> DataFrame:
     """Consume the topic into closed candles of one width (plus indicators)."""
     out = scratch_path(spark, "trade_consumer")
-    run_trade_consumer(spark, landed(base_dir, "trade_messages"), out, width)
+    run_trade_consumer(spark, landed(base_dir, "trade_messages"), out, width,
+                       stored=read_table(spark, base_dir, "candles"))
     return read_candles(spark, f"{out}/candles")
 
 
@@ -375,5 +431,15 @@ def multi_frame_consumer(spark: SparkSession, base_dir: str,
                          widths: tuple[int, ...] = ALL_WIDTHS) -> DataFrame:
     """Consume the topic once into closed candles at every width."""
     out = scratch_path(spark, "multi_frame_consumer")
-    run_trade_consumer(spark, landed(base_dir, "trade_messages"), out, widths)
+    run_trade_consumer(spark, landed(base_dir, "trade_messages"), out, widths,
+                       stored=read_table(spark, base_dir, "candles"))
     return read_candles(spark, f"{out}/candles")
+
+
+def stream_consumer_indicators(spark: SparkSession, base_dir: str,
+                               widths: tuple[int, ...] = ALL_WIDTHS) -> DataFrame:
+    """Indicator rows of the consumer's new candles, which continue the stored series."""
+    out = scratch_path(spark, "consumer_indicators")
+    run_trade_consumer(spark, landed(base_dir, "trade_messages"), out, widths,
+                       stored=read_table(spark, base_dir, "candles"))
+    return read_indicators(spark, f"{out}/indicators")

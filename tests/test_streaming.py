@@ -11,6 +11,7 @@ from barforge.operators.validation import valid_trades
 from barforge.plans import queries
 from barforge.plans.ingest_jobs import read_messages
 from barforge.sources import read_table
+from barforge.sources.tables import stream_table
 from barforge.streaming import jobs
 from tests.helpers import assert_same, rows
 
@@ -143,6 +144,26 @@ def test_consumer_indicators_equal_batch(spark, data_dir):
     assert_same(rows(closed.where("time_frame = 3600")), rows(replayed), KEY)
 
 
+@pytest.mark.parametrize("parts", [1, 3])
+def test_consumer_continues_stored_series(spark, data_dir, parts):
+    """New candles get the values of the table that holds stored and new candles together."""
+    base = str(data_dir / "sf0.01")
+    source = _land_in_parts(spark, read_table(spark, base, "trade_messages"),
+                            ["msg_ts", "msg_partition", "msg_offset"], parts)
+    stored = read_table(spark, base, "candles")
+    out = tempfile.mkdtemp(prefix="continued-")
+    topic = stream_table(spark, source, "trade_messages", 1)  # any stream of messages will do
+    jobs.run_trade_consumer(spark, topic, out, WIDTHS, stored=stored)
+    closed = jobs.read_candles(spark, f"{out}/candles")
+    assert_same(rows(closed.where("time_frame = 3600")), rows(queries.topic_candle_replay(spark, base, 3600)), KEY)
+    together = (stored.select(*closed.columns, "inserted_at").unionByName(
+        closed.withColumn("inserted_at", F.lit("2100-01-01").cast("timestamp"))))
+    want = indicators.indicator_table(together).join(closed.select(*KEY), KEY, "left_semi")
+    assert want.count() > 0
+    got = jobs.read_indicators(spark, f"{out}/indicators")
+    assert_same(rows(got), rows(want.select(*got.columns)), KEY)
+
+
 @pytest.mark.parametrize("table", ["feed_frames", "trade_messages"])
 def test_rows_landing_out_of_order_are_kept(spark, data_dir, table):
     """Stored order is not arrival order: late files lose nothing."""
