@@ -38,7 +38,7 @@ from barforge.plans.ingest_jobs import decoded_rows, read_messages
 from barforge.session import scratch_path, use_utc
 from barforge.sources.schemas import CANDLE_RECORD, INDICATOR_RECORD
 from barforge.sources.tables import read_table, stream_table
-from barforge.streaming.keyed import candle_columns, close_windows, keyed_input
+from barforge.streaming.keyed import ARRIVAL, candle_columns, close_windows, keyed_input
 
 ALL_WIDTHS = (60, 3600, 14400, 86400)
 CANDLE_KEY = ["symbol", "time_frame", "time"]
@@ -99,23 +99,33 @@ class CandleStoreWriter:
 
     With ``seeded``, the table also holds candles from before the stream (see
     :func:`seed_store`), and the new candles continue those series.
+
+    With ``behind_path``, trades that arrived behind the last one of their series,
+    and so joined no candle now, are kept there (see :func:`read_behind`).
     """
 
     def __init__(self, candle_path: str, indicator_path: str | None = None,
-                 seeded: bool = False):
+                 seeded: bool = False, behind_path: str | None = None):
         self.candle_path = candle_path
         self.indicator_path = indicator_path
         self.seeded = seeded
+        self.behind_path = behind_path
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
+        rows = batch.persist()
         try:
-            writers.write_batch(batch.drop("lookback"), self.candle_path, batch_id,
+            closed = rows.where(F.col("n").isNotNull()).drop(*ARRIVAL)
+            writers.write_batch(closed.drop("lookback"), self.candle_path, batch_id,
                                 CANDLE_KEY)
             if self.indicator_path is not None:
-                self._indicators(batch, batch_id)
+                self._indicators(closed, batch_id)
+            if self.behind_path is not None:
+                behind = rows.where(F.col("n").isNull()).select(
+                    "time", "symbol", "time_frame", F.col("close").alias("price"),
+                    F.col("volume").alias("quantity"), *ARRIVAL)
+                writers.write_batch(behind, self.behind_path, batch_id, CANDLE_KEY)
         finally:
-            batch.unpersist()
+            rows.unpersist()
 
     def _own_tail(self, batch: DataFrame) -> DataFrame | None:
         """The batch and the candles before it, all closed by this stream."""
@@ -196,6 +206,21 @@ def read_indicators(spark: SparkSession, path: str) -> DataFrame:
     return _read_latest(spark, path, INDICATOR_RECORD)
 
 
+def read_behind(spark: SparkSession, path: str) -> DataFrame:
+    """Topic messages that reached a consumer behind the last one of their series.
+
+    Each is either a repeated delivery or a trade missing from the candle at ``time``;
+    one row a log position and time frame.
+    """
+    found = writers.try_read(spark, path)
+    if found is None:
+        found = spark.createDataFrame([], "time timestamp, symbol string, time_frame int, price double, "
+                                          "quantity double, a0 bigint, a1 bigint, a2 bigint")
+    return found.select("time", "symbol", "time_frame", "price", "quantity",
+                        F.timestamp_micros("a0").alias("msg_ts"), F.col("a1").cast("int").alias("msg_partition"),
+                        F.col("a2").alias("msg_offset")).distinct()
+
+
 # --- trades to candles ----------------------------------------------------
 
 def closed_trade_candles(trades: DataFrame, widths: int | tuple[int, ...]) -> DataFrame:
@@ -343,7 +368,8 @@ def run_trade_consumer(spark: SparkSession, source: str | DataFrame, out_dir: st
     """Consume the trade topic into closed candles and gated indicators.
 
     Arrival order is (msg_ts, msg_partition, msg_offset). Invalid messages
-    go to a quarantine written by a second query over the same source.
+    go to a quarantine written by a second query over the same source, and
+    messages behind their series' last one to ``out_dir/behind``.
     Candles are upserted into ``out_dir/candles`` (one row per key on read)
     and indicator rows appended to ``out_dir/indicators``; both tables are
     partitioned by month. With ``stored`` candles, the table starts from them and
@@ -359,7 +385,7 @@ def run_trade_consumer(spark: SparkSession, source: str | DataFrame, out_dir: st
     if stored is not None:
         seed_store(spark, stored, f"{out_dir}/candles")
     sink = CandleStoreWriter(f"{out_dir}/candles", f"{out_dir}/indicators",
-                             seeded=stored is not None)
+                             seeded=stored is not None, behind_path=f"{out_dir}/behind")
     rejects = ingest.message_rejects(classified, dedup=False)
     queries = [
         _start(closed, f"{out_dir}/_checkpoint/candles", once, foreach_batch=sink),

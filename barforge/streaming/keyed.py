@@ -14,6 +14,10 @@ before the stored arrival key are repeats of trades already counted (the
 input is landed in arrival order), and the rest are folded with vectorised
 pandas. The emitted candles are identical for every micro-batch split and
 across restarts from the checkpoint.
+
+Where a source does not land in arrival order, a row behind the stored key may
+also be a trade that was never counted. Such rows are emitted beside the candles,
+with their arrival key, so that no trade is lost unseen.
 """
 
 from __future__ import annotations
@@ -43,7 +47,8 @@ LOOKBACK = 26
 
 CLOSED_SCHEMA = ("symbol string, time_frame int, window_ms bigint, open double, "
                  "high double, low double, close double, volume double, "
-                 "num_trades bigint, n bigint, lookback_ms bigint")
+                 "num_trades bigint, n bigint, lookback_ms bigint, "
+                 "a0 bigint, a1 bigint, a2 bigint")
 
 STATE_SCHEMA = ("window_ms bigint, open double, high double, low double, close double, "
                 "volume double, num_trades bigint, closed bigint, "
@@ -80,6 +85,16 @@ def _after(df: pd.DataFrame, last: tuple[int, int, int]) -> pd.Series:
                      index=df.index)
 
 
+def _behind(rows: pd.DataFrame, symbol: str, time_frame: int) -> pd.DataFrame:
+    """Rows at or before the stored arrival key, each as a candle of one trade without ``n``."""
+    none = pd.array([pd.NA] * len(rows), dtype="Int64")
+    return pd.DataFrame({
+        "symbol": symbol, "time_frame": int(time_frame), "window_ms": rows["window_ms"].to_numpy(),
+        **{c: rows["price"].to_numpy() for c in ("open", "high", "low", "close")},
+        "volume": rows["quantity"].to_numpy(), "num_trades": 1, "n": none, "lookback_ms": none,
+        **{c: rows[c].to_numpy() for c in ARRIVAL}})
+
+
 def _fold_series(key: tuple, batches: Iterator[pd.DataFrame],
                  state: GroupState) -> Iterator[pd.DataFrame]:
     symbol, time_frame = key
@@ -96,7 +111,10 @@ def _fold_series(key: tuple, batches: Iterator[pd.DataFrame],
         last = (int(l0), int(l1), int(l2))
         recent = [int(x) for x in (rec if rec is not None else [])]
     if last is not None:
-        rows = rows[_after(rows, last)]
+        new = _after(rows, last)
+        if not new.all():
+            yield _behind(rows[~new], symbol, time_frame)
+        rows = rows[new]
     frame = None
     if len(rows):
         last = tuple(int(x) for x in rows[ARRIVAL].iloc[-1])
@@ -134,6 +152,8 @@ def _fold_series(key: tuple, batches: Iterator[pd.DataFrame],
             closed["lookback_ms"] = starts[idx]
             closed_count += k
             recent = [int(x) for x in starts[-LOOKBACK:]]
+            for c in ARRIVAL:
+                closed[c] = pd.array([pd.NA] * k, dtype="Int64")
             closed.insert(0, "time_frame", int(time_frame))
             closed.insert(0, "symbol", symbol)
             frame = closed
@@ -148,7 +168,8 @@ def close_windows(keyed: DataFrame) -> DataFrame:
 
     ``n`` is the candle's position among the closed candles of its series and
     ``lookback_ms`` the start of the oldest of the (up to) 26 closed candles
-    before it, the earliest time its indicators read.
+    before it, the earliest time its indicators read. Rows without ``n`` are
+    trades that arrived behind the series' last one, with their arrival key.
     """
     return keyed.groupBy("symbol", "time_frame").applyInPandasWithState(
         _fold_series, outputStructType=CLOSED_SCHEMA, stateStructType=STATE_SCHEMA,
@@ -156,8 +177,8 @@ def close_windows(keyed: DataFrame) -> DataFrame:
 
 
 def candle_columns(closed: DataFrame) -> DataFrame:
-    """Closed candles in the candle record layout (plus ``n`` and ``lookback``)."""
+    """Closed candles in the candle record layout (plus ``n``, ``lookback`` and arrival key)."""
     return closed.select(F.timestamp_millis("window_ms").alias("time"), "symbol",
                          "time_frame", "open", "high", "low", "close", "volume",
                          "num_trades", "n",
-                         F.timestamp_millis("lookback_ms").alias("lookback"))
+                         F.timestamp_millis("lookback_ms").alias("lookback"), *ARRIVAL)

@@ -193,3 +193,22 @@ def test_batch_of_only_late_trades_changes_nothing(spark):
     jobs.run_candle_stream(spark, f"{land}/*", out, 60, max_files_per_trigger=1)
     got = jobs.read_candles(spark, f"{out}/candles").selectExpr("unix_millis(time) as t", "num_trades")
     assert sorted(map(tuple, got.collect())) == [(0, 1), (60_000, 1)]
+
+
+def test_messages_behind_the_last_one_are_kept(spark):
+    """A message that lands after later ones joins no candle, but is not lost."""
+    land = tempfile.mkdtemp(prefix="behind-")
+    # Made-up messages: (log position and append second, event time).
+    for part, found in enumerate([[(1, 0), (5, 60_000)], [(3, 30_000), (1, 0)], [(7, 120_000)]]):
+        spark.createDataFrame(
+            [(i, 0, "A-B", '{"product_id":"A/B","quantity":1,"price":2,"timestamp_ms":%d}' % t) for i, t in found],
+            "msg_offset long, msg_partition int, key string, value string").selectExpr(
+            "msg_offset", "msg_partition", "timestamp_seconds(msg_offset) as msg_ts", "key", "value"
+        ).coalesce(1).write.parquet(f"{land}/part-{part}")
+    out = tempfile.mkdtemp(prefix="behind-out-")
+    jobs.run_trade_consumer(spark, f"{land}/*", out, (60, 3600), max_files_per_trigger=1)
+    behind = jobs.read_behind(spark, f"{out}/behind")
+    got = behind.selectExpr("time_frame", "msg_offset", "unix_millis(time)", "price", "quantity").collect()
+    assert sorted(map(tuple, got)) == [(w, i, 0, 2.0, 1.0) for w in (60, 3600) for i in (1, 3)]
+    closed = jobs.read_candles(spark, f"{out}/candles").selectExpr("unix_millis(time) as t", "num_trades")
+    assert sorted(map(tuple, closed.collect())) == [(0, 1), (60_000, 1)]
