@@ -1,14 +1,15 @@
-"""Benchmark decontamination: rare n-gram seeds, then Smith-Waterman alignment.
+"""Benchmark decontamination: n-gram seeds by rarity, then Smith-Waterman alignment.
 
-Every word n-gram of a test item is counted over the whole corpus. In each run
-of ``spread`` neighbouring n-grams the rarest becomes a seed, so any copied
-stretch of ``spread + n - 1`` words holds one, however common the item itself
-has become. A passage that shares a seed is aligned with its item around the
-seed; edited and paraphrased copies keep a high alignment score.
+Every word n-gram of a test item that the corpus holds is a seed, so a copy is
+found as long as one run of n words survived its edits. The seed that is rarest in
+the corpus is tried first, with the words an exact copy would have around it; if
+they are no full copy, every stretch that an alignment through any seed can reach
+is aligned. Edited and paraphrased copies keep a high alignment score.
 
 The benchmark is a test set of bounded size (``max_words`` in sum, checked).
-Null and empty texts or items match nothing; repeated items each match; one row
-per (document id, item id) keeps the best score; further columns are ignored.
+Null and empty texts or items match nothing, nor do items of fewer than n words;
+repeated items each match; one row per (document id, item id) keeps the best
+score; further columns are ignored.
 """
 
 from __future__ import annotations
@@ -55,21 +56,52 @@ def align(pairs: list[tuple[list[str], list[str]]], match: int = 2, mismatch: in
     return best / (match * np.array([max(1, len(a)) for a, _ in pairs]))
 
 
-def rare_seeds(items: dict[int, list[str]], counts: dict[tuple[str, ...], int], n: int,
-               spread: int) -> dict[tuple[str, ...], list[tuple[int, int]]]:
-    """Seed n-gram to its (item, position) places."""
-    seeds: dict[tuple[str, ...], list[tuple[int, int]]] = {}
+def align_all(pairs: list[tuple[list[str], tuple[str, ...]]], cells: int = 1 << 18) -> list[float]:
+    """Scores of all pairs, aligned in groups of similar length and bounded size."""
+    order = sorted(range(len(pairs)), key=lambda i: len(pairs[i][1]))
+    scores, at = [0.0] * len(pairs), 0
+    while at < len(order):
+        end = at + 1
+        while end < len(order) and (end + 1 - at) * max(1, len(pairs[order[end]][1])) <= cells:
+            end += 1
+        part = order[at:end]
+        for i, score in zip(part, align([pairs[i] for i in part]).tolist()):
+            scores[i] = score
+        at = end
+    return scores
+
+
+def find_seeds(items: dict[int, list[str]], counts: dict[tuple[str, ...], int], n: int
+               ) -> dict[tuple[str, ...], tuple[int, dict[int, tuple[int, int]]]]:
+    """Seed n-gram to its count in the corpus and its first and last position in each item."""
+    seeds: dict[tuple[str, ...], tuple[int, dict[int, tuple[int, int]]]] = {}
     for item, tokens in items.items():
-        own = grams(tokens, n)
-        rarest = {min(range(at, min(at + spread, len(own))), key=lambda p: (counts.get(own[p], 0), p))
-                  for at in range(max(1, len(own) - spread + 1)) if own}
-        for p in sorted(rarest):
-            seeds.setdefault(own[p], []).append((item, p))
+        for p, gram in enumerate(grams(tokens, n)):
+            if counts.get(gram):
+                places = seeds.setdefault(gram, (counts[gram], {}))[1]
+                places[item] = places.get(item, (p, p))[0], p
     return seeds
 
 
-def contaminated(docs: DataFrame, benchmark: DataFrame, n: int = 4, spread: int = 4,
-                 min_score: float = 0.5, id_col: str = "doc_id", text_col: str = "text",
+def reach(hits: list[tuple[int, int, int]], size: int, n: int) -> list[tuple[int, int]]:
+    """Stretches of a text that hold every best alignment through one of the seeds.
+
+    A hit is a text position with the seed's first and last position in the item of ``size``
+    words. On either side of a seed an alignment gains 2 a word and loses 1 a skipped one, so
+    it spans at most three times the item's words there.
+    """
+    out: list[tuple[int, int]] = []
+    for start, end in sorted((max(0, at - 3 * last), at + n + 3 * (size - n - first))
+                             for at, first, last in hits):
+        if out and start <= out[-1][1]:
+            out[-1] = out[-1][0], max(end, out[-1][1])
+        else:
+            out.append((start, end))
+    return out
+
+
+def contaminated(docs: DataFrame, benchmark: DataFrame, n: int = 4, min_score: float = 0.5,
+                 id_col: str = "doc_id", text_col: str = "text",
                  item_col: str = "item_id", item_text_col: str = "text",
                  max_words: int = MAX_WORDS) -> DataFrame:
     """(doc_id, item_id, score) of every document passage that copies a test item."""
@@ -99,39 +131,54 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, n: int = 4, spread: int
     # At most one row per n-gram of the benchmark comes back.
     frequency = {r.gram: r.docs for r in texts.mapInArrow(count, "gram long, docs long")
                  .groupBy("gram").agg(F.sum("docs").alias("docs")).collect()}
-    seeds = rare_seeds(items, {g: frequency.get(i, 0) for g, i in known.items()}, n, spread)
+    seeds = find_seeds(items, {g: frequency.get(i, 0) for g, i in known.items()}, n)
 
     def match(batches):
-        done: dict[tuple, float] = {}
+        known_scores: dict[tuple, float] = {}
+
+        def score(keys: list[tuple]) -> list[float]:
+            """Scores of (item, passage) pairs; passages come again in copied documents."""
+            if len(known_scores) > 50_000:
+                known_scores.clear()
+            new = [key for key in dict.fromkeys(keys) if key not in known_scores]
+            known_scores.update(zip(new, align_all([(items[i], p) for i, p in new])))
+            return [known_scores[key] for key in keys]
+
+        def search(text: str | None) -> dict[int, float]:
+            w = words(text)
+            own = list(zip(*(w[k:] for k in range(n))))
+            if seeds.keys().isdisjoint(own):
+                return {}
+            hits: dict[int, list] = {}
+            rarest: dict[int, tuple] = {}
+            for at, gram in enumerate(own):
+                if gram in seeds:
+                    count, places = seeds[gram]
+                    for item, (first, last) in places.items():
+                        hits.setdefault(item, []).append((at, first, last))
+                        rarest[item] = min(rarest.get(item, (count, at, first)), (count, at, first))
+            best, wide = {}, []
+            for item, (_, at, p) in rarest.items():
+                tokens = items[item]
+                if w[max(0, at - p):at - p + len(tokens)] == tokens:
+                    best[item] = 1.0
+                    continue
+                for start, end in reach(hits[item], len(tokens), n):
+                    passage = tuple(w[start:end])
+                    held = set(passage)
+                    # No alignment scores more than the item's words that the passage holds.
+                    if sum(t in held for t in tokens) / len(tokens) >= min_score:
+                        wide.append((item, passage))
+            for (item, _), value in zip(wide, score(wide)):
+                best[item] = max(best.get(item, 0.0), value)
+            return {item: value for item, value in best.items() if value >= min_score}
+
         for batch in batches:
             found: dict[tuple, float] = {}
-            waiting: dict[tuple, list] = {}
             for doc, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-                w = words(text)
-                own = list(zip(*(w[k:] for k in range(n))))
-                if seeds.keys().isdisjoint(own):
-                    continue
-                aligned: dict[int, int] = {}
-                for at, gram in enumerate(own):
-                    for item, p in seeds.get(gram, ()):
-                        if at < aligned.get(item, -1):
-                            continue  # inside the passage taken for an earlier seed
-                        size = len(items[item])
-                        start, end = max(0, at - p - size // 2), at - p + size + size // 2
-                        aligned[item] = at - p + size
-                        waiting.setdefault((item, tuple(w[start:end])), []).append(doc)
-            new = [key for key in waiting if key not in done]
-            if len(done) > 50_000:
-                done.clear()
-                new = list(waiting)
-            for at in range(0, len(new), 512):
-                part = new[at:at + 512]
-                done.update(zip(part, align([(items[i], list(p)) for i, p in part]).tolist()))
-            for key, where in waiting.items():
-                if done[key] >= min_score:
-                    for doc in where:
-                        pair = doc, source[key[0]]
-                        found[pair] = max(found.get(pair, 0.0), done[key])
+                for item, value in search(text).items():
+                    pair = doc, source[item]
+                    found[pair] = max(found.get(pair, 0.0), value)
             yield pa.RecordBatch.from_arrays(
                 [pa.array([d for d, _ in found], pa.int64()), pa.array([i for _, i in found], pa.int64()),
                  pa.array(list(found.values()), pa.float64())], ["doc_id", "item_id", "score"])

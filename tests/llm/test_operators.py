@@ -165,6 +165,19 @@ def test_decontamination_finds_edited_copies(spark):
     assert set(got) == {(0, 7), (1, 7)} and got[0, 7] == 1.0
 
 
+@pytest.mark.parametrize("step", [5, 7])
+def test_decontamination_finds_copies_with_short_runs_left(spark, step):
+    item = prose(9, 40).split()
+    edited = " ".join("zz" if i % step == step - 1 else w for i, w in enumerate(item))
+    texts = [prose(1, 300) + " " + edited + " " + prose(2, 300), " ".join(item), " ".join(item[:6]) + " " + edited]
+    bench = spark.createDataFrame([(7, " ".join(item))], "item_id long, text string")
+    got = {r.doc_id: r.score for r in decontaminate.contaminated(docs(spark, enumerate(texts)), bench).collect()}
+    changed = 40 // step
+    # A changed last word is left out of the alignment.
+    want = (2 * (40 - changed) - changed + (40 % step == 0)) / 80
+    assert set(got) == {0, 1, 2} and got[1] == 1.0 and got[0] == got[2] == want
+
+
 def test_toxicity_ranks_held_out_documents(spark):
     # Insults made up for the test.
     rng = random.Random(2)
