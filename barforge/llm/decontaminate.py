@@ -4,7 +4,9 @@ Every word n-gram of a test item that the corpus holds is a seed, so a copy is
 found as long as one run of n words survived its edits. The seed that is rarest in
 the corpus is tried first, with the words an exact copy would have around it; if
 they are no full copy, every stretch that an alignment through any seed can reach
-is aligned. Edited and paraphrased copies keep a high alignment score.
+is aligned. Edited and paraphrased copies keep a high alignment score. A long
+excerpt counts whatever its share of the item: ``min_run`` verbatim words, or an
+edited stretch that scores as much, are enough.
 
 The benchmark is a test set of bounded size (``max_words`` in sum, checked).
 Null and empty texts or items match nothing, nor do items of fewer than n words;
@@ -101,7 +103,7 @@ def reach(hits: list[tuple[int, int, int]], size: int, n: int) -> list[tuple[int
 
 
 def contaminated(docs: DataFrame, benchmark: DataFrame, n: int = 4, min_score: float = 0.5,
-                 id_col: str = "doc_id", text_col: str = "text",
+                 min_run: int = 25, id_col: str = "doc_id", text_col: str = "text",
                  item_col: str = "item_id", item_text_col: str = "text",
                  max_words: int = MAX_WORDS) -> DataFrame:
     """(doc_id, item_id, score) of every document passage that copies a test item."""
@@ -131,6 +133,7 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, n: int = 4, min_score: f
     # At most one row per n-gram of the benchmark comes back.
     frequency = {r.gram: r.docs for r in texts.mapInArrow(count, "gram long, docs long")
                  .groupBy("gram").agg(F.sum("docs").alias("docs")).collect()}
+    needed = {key: min(min_score, min_run / len(tokens)) for key, tokens in items.items()}
     seeds = find_seeds(items, {g: frequency.get(i, 0) for g, i in known.items()}, n)
 
     def match(batches):
@@ -167,11 +170,11 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, n: int = 4, min_score: f
                     passage = tuple(w[start:end])
                     held = set(passage)
                     # No alignment scores more than the item's words that the passage holds.
-                    if sum(t in held for t in tokens) / len(tokens) >= min_score:
+                    if sum(t in held for t in tokens) / len(tokens) >= needed[item]:
                         wide.append((item, passage))
             for (item, _), value in zip(wide, score(wide)):
                 best[item] = max(best.get(item, 0.0), value)
-            return {item: value for item, value in best.items() if value >= min_score}
+            return {item: value for item, value in best.items() if value >= needed[item]}
 
         for batch in batches:
             found: dict[tuple, float] = {}

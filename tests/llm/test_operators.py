@@ -178,6 +178,14 @@ def test_decontamination_finds_copies_with_short_runs_left(spark, step):
     assert set(got) == {0, 1, 2} and got[1] == 1.0 and got[0] == got[2] == want
 
 
+def test_decontamination_finds_excerpts_of_long_items(spark):
+    item = prose(9, 250).split()
+    texts = [prose(1, 50) + " " + " ".join(item[60:160]), " ".join(item[200:225]), " ".join(item[200:224])]
+    bench = spark.createDataFrame([(7, " ".join(item))], "item_id long, text string")
+    got = {r.doc_id: r.score for r in decontaminate.contaminated(docs(spark, enumerate(texts)), bench).collect()}
+    assert got == {0: 0.4, 1: 0.1}
+
+
 def test_toxicity_ranks_held_out_documents(spark):
     # Insults made up for the test.
     rng = random.Random(2)
