@@ -5,8 +5,9 @@ of the same host: text lines in their longest common subsequence belong to the
 site's template and go. Two kinds of lines need no comparison: those in elements
 that never hold an article (menus, forms, adverts and the like) always go, and
 those inside a declared article always stay, so that passages quoted on several
-pages survive. A neighbour that shares most of a page's text is a copy of it, not
-a template, and takes nothing away.
+pages survive. A copy of the page is no template and takes nothing away: what two
+pages of one template do not share are different stories, while copies differ in
+nothing, in numbers or in a few words of a line.
 
 Null and empty pages give an empty text; pages without a host or a neighbour rest
 on markup alone; repeated pages count as copies; further columns are ignored.
@@ -16,6 +17,7 @@ from __future__ import annotations
 
 import re
 from bisect import bisect_left
+from collections import Counter
 from dataclasses import dataclass, field
 from html import unescape
 
@@ -28,6 +30,7 @@ _TOKEN = re.compile(
     r"|<(/?)([a-z][a-z0-9]*)((?:\"[^\"]*\"|'[^']*'|[^>\"'])*)(?:>|$)|<[!?/][^>]*(?:>|$)|([^<]+|<)",
     re.S | re.I)
 _NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
+_WORD = re.compile(r"[^\W\d_]+")
 # Elements that break a text line.
 BLOCKS = set("address article aside blockquote body br dd div dl dt fieldset figcaption figure footer form "
              "h1 h2 h3 h4 h5 h6 head header hr html li main nav ol option p pre section table tbody td tfoot "
@@ -114,17 +117,27 @@ def common(a: list[str], b: list[str]) -> set[int]:
     return found
 
 
+def is_copy(page: list[str], other: list[str], shared: set[int], copy_share: float) -> bool:
+    """Whether the lines that two pages do not share tell the same story."""
+    theirs = Counter(other) - Counter(page[i] for i in shared)
+    own_words = Counter(_WORD.findall(" ".join(t for i, t in enumerate(page) if i not in shared).lower()))
+    their_words = Counter(_WORD.findall(" ".join(theirs.elements()).lower()))
+    if not own_words:
+        return True
+    if not their_words:  # the other page lies within this one: a shorter copy or an empty template
+        return sum(len(page[i]) for i in shared) >= copy_share * sum(map(len, page))
+    return 2 * (own_words & their_words).total() >= max(own_words.total(), their_words.total())
+
+
 def main_text(page: Lines, neighbours: list[Lines], copy_share: float = 0.8) -> str:
-    """The page's own lines, joined by one space."""
-    if any(page.declared):
-        return " ".join(t for t, kept in zip(page.text, page.declared) if kept)
-    shared: set[int] = set()
-    total = sum(map(len, page.text))
-    for other in neighbours:
-        same = common(page.text, other.text)
-        if sum(len(page.text[i]) for i in same) < copy_share * total:
-            shared |= same
-    return " ".join(t for i, t in enumerate(page.text) if i not in shared)
+    """The page's own and declared lines, joined by one space."""
+    template: set[int] = set()
+    # Where every line is declared, no comparison could take one away.
+    for other in neighbours if not all(page.declared) else ():
+        shared = common(page.text, other.text)
+        if not is_copy(page.text, other.text, shared, copy_share):
+            template |= shared
+    return " ".join(t for i, t in enumerate(page.text) if page.declared[i] or i not in template)
 
 
 def extract(pages: DataFrame, id_col: str = "page_id", url_col: str = "url",

@@ -155,6 +155,19 @@ def test_pages_keep_articles_and_drop_templates(spark):
                    3: "Site name Another tale of two All rights reserved", 4: "", 5: "", 6: "a < b"}
 
 
+def test_pages_keep_stories_beside_articles_and_drop_large_templates(spark):
+    site = "".join(f"<div>Site line {w}</div>" for w in prose(4, 40).split())
+    page = "<body>" + site + "<div>{}</div>{}</body>"
+    teaser = "<article>Read more</article>"
+    html = [page.format("Storm closes harbour", teaser), page.format("Mayor opens bridge", teaser),
+            page.format("A new bakery", ""), "<p>Long tale</p><p>Views: 12</p>", "<p>Long tale</p><p>Views: 97</p>"]
+    rows = [(i, f"http://{'h' if i < 3 else 'g'}.example/{i}", h) for i, h in enumerate(html)]
+    table = spark.createDataFrame(rows, "page_id long, url string, html string").coalesce(1)
+    got = {r.page_id: r.text for r in pages.extract(table).collect()}
+    assert got == {0: "Storm closes harbour Read more", 1: "Mayor opens bridge Read more", 2: "A new bakery",
+                   3: "Long tale Views: 12", 4: "Long tale Views: 97"}
+
+
 def test_decontamination_finds_edited_copies(spark):
     item = prose(9, 40).split()
     edited = [w if i % 9 else "zz" for i, w in enumerate(item)]
