@@ -143,6 +143,30 @@ def test_licenses_need_their_sentences_in_order(spark):
     assert got == {0: ["Apache-2.0"], 1: ["BSD-2-Clause"], 2: [], 3: [], 4: [], 5: []}
 
 
+def test_licenses_of_short_notices_and_wrapped_texts(spark):
+    cases = {
+        "This file is licensed under the MIT License.": ["MIT"],
+        "Dual-licensed under either of Apache License,\nVersion 2.0 or MIT license": ["Apache-2.0", "MIT"],
+        "Released under GPLv3": ["GPL-3.0"],
+        "// SPDX-License-Identifier: LGPL-2.1-or-later": ["LGPL-2.1-or-later"],
+        "under the terms of the GNU Affero General Public License, version 3": ["AGPL-3.0"],
+        "This Source Code Form is subject to the terms of the Mozilla Public\nLicense, v. 2.0.": ["MPL-2.0"],
+        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is "
+        "hereby granted, provided that the above copyright notice and this permission notice appear in all "
+        "copies.": ["ISC"],
+        "This is free and unencumbered software released into the public domain.": ["Unlicense"],
+        "To the public domain: CC0 1.0 Universal": ["CC0-1.0"],
+        "Creative Commons Attribution-ShareAlike 4.0 International": ["CC-BY-SA-4.0"],
+        # One word a line, more lines than any fixed run of clauses.
+        "\n".join("This library is free software; you can redistribute it and/or modify it under the terms of the GNU "
+                  "Lesser General Public License as published by the Free Software Foundation; either version 3 of "
+                  "the License, or (at your option) any later version.".split()): ["LGPL-3.0-or-later"],
+        "She studied at MIT and used an Apache 2 helicopter.": [],
+    }
+    got = {r.doc_id: r.licenses for r in licenses.detect(docs(spark, enumerate(cases))).collect()}
+    assert [sorted(got[i]) for i in range(len(cases))] == list(cases.values())
+
+
 def test_pages_keep_articles_and_drop_templates(spark):
     plain = "<body><div>Site name</div><p>{}</p><p>All rights reserved</p></body>"
     html = ['<nav>a</nav><article><h1>T &amp; x</h1><p>One\n two<br>three<div class="ad">no</div></article><footer>f',
