@@ -2,7 +2,8 @@
 
 Candidates come from patterns. Their hashes are then counted over the distinct
 repositories and owners that hold them: a value many owners share is a copied
-example, one that a single owner holds looks like a live credential.
+example, one that a single owner holds looks like a live credential. Of a private
+key the body counts, as all keys of a type begin with the same line.
 
 Spans are code points, end exclusive. Null and empty texts have none; repeated
 rows are judged each; an empty table gives no rows; a null owner or repository
@@ -23,7 +24,11 @@ PATTERNS = {
     "access": (r"AKIA[A-Z0-9]+", 0, 16),
     "hex": (r"[0-9a-f]{32,}", 0, 32),
     "github": (r"gh[pousr]_[A-Za-z0-9]{36,}", 0, 40),
-    "pem": (r"-----BEGIN [A-Z ]*PRIVATE KEY-----", 0, 1),
+    # The key itself: all up to its END line or, if that is missing, the lines of base64.
+    "pem": (r"-----BEGIN [A-Z ]*PRIVATE KEY(?: BLOCK)?-----(?:\s|\\[rn])*"
+            r"([^-\s][^-]*(?:-(?!----)[^-]*){0,40}(?<=\S)(?=\s*-----END )"
+            r"|[A-Za-z0-9+/=]{16,}(?:(?:\s|\\[rn]){1,9}[A-Za-z0-9+/=]{16,}){0,400}"
+            r"(?:(?:\s|\\[rn]){1,9}[A-Za-z0-9+/]+={0,2}(?=\s*(?:\n|$)))?)", 1, 1),
 }
 MASK = "<SECRET>"
 
@@ -115,7 +120,9 @@ def _mask_kind(text: Column, live: Column, pattern: str, group: int) -> Column:
 
 def mask(text: Column, live: Column) -> Column:
     """The text with its live-looking values replaced; shared examples stay."""
-    for pattern, group, _ in PATTERNS.values():
+    # Keys go first: another kind's mask inside a key would change its hash.
+    for kind in sorted(PATTERNS, key=lambda k: k != "pem"):
+        pattern, group, _ = PATTERNS[kind]
         # The lambda's variable holds each kind's result, which is used several times.
         text = F.transform(F.array(text), lambda t: _mask_kind(t, live, pattern, group))[0]
     return text

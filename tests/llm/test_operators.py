@@ -130,6 +130,25 @@ def test_secrets_found_judged_and_masked(spark):
                       4: 'ü api_key: "<SECRET>" <SECRET> token=short'}
 
 
+def test_private_keys_are_told_apart_and_masked_whole(spark):
+    # Keys made up for the test.
+    def key(seed, end="\n-----END RSA PRIVATE KEY-----"):
+        r = random.Random(seed)
+        body = "\n".join("".join(r.choices("ABCDefgh0123+/", k=64)) for _ in range(25)) + "\nQk9=="
+        return "-----BEGIN RSA PRIVATE KEY-----\n", body, end
+
+    shared, own, cut = key(1), key(2), key(3, "\n\nSome prose, and more.")
+    headed = (own[0], "Proc-Type: 4,ENCRYPTED\nDEK-Info: AES-128-CBC,0A1B\n\n" + key(4)[1], own[2])
+    texts = [shared, shared, shared, own, cut, headed, ("secret=" + own[0], key(5)[1], own[2])]
+    table = spark.createDataFrame([(i, "x " + "".join(t), f"s{i}", "y") for i, t in enumerate(texts)], DOCS)
+    found = secrets.scan(table, F.col("row"), F.col("row"))
+    masked = {r.doc_id: r.m for r in table.join(found.select("doc_id", "live"), "doc_id").select(
+        "doc_id", secrets.mask(F.col("text"), F.col("live")).alias("m")).collect()}
+    assert all(masked[i] == "x " + "".join(shared) for i in range(3))
+    assert [masked[i] for i in (3, 4, 5)] == ["x " + t[0] + "<SECRET>" + t[2] for t in (own, cut, headed)]
+    assert texts[6][1][:20] not in masked[6] and "Qk9" not in masked[6]
+
+
 def test_licenses_need_their_sentences_in_order(spark):
     grant = ("Redistribution and use in source and binary forms, with or without\nmodification, are permitted "
              "provided that the following conditions are met:\n")
