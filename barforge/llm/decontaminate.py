@@ -8,7 +8,8 @@ is aligned. Edited and paraphrased copies keep a high alignment score. A long
 excerpt counts whatever its share of the item: ``min_run`` verbatim words, or an
 edited stretch that scores as much, are enough.
 
-The benchmark is a test set of bounded size (``max_words`` in sum, checked).
+Each task holds at most about ``max_words`` words of the benchmark; a larger one is
+searched in parts, each in a pass of its own over the texts.
 Null and empty texts or items match nothing, nor do items of fewer than n words;
 repeated items each match; one row per (document id, item id) keeps the best
 score; further columns are ignored.
@@ -18,12 +19,17 @@ from __future__ import annotations
 
 import re
 from collections import Counter
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from barforge.llm.passes import keep_texts
+
 WORD = re.compile(r"\w+")
 MAX_WORDS = 5_000_000
 
@@ -102,41 +108,19 @@ def reach(hits: list[tuple[int, int, int]], size: int, n: int) -> list[tuple[int
     return out
 
 
-def contaminated(docs: DataFrame, benchmark: DataFrame, n: int = 4, min_score: float = 0.5,
-                 min_run: int = 25, id_col: str = "doc_id", text_col: str = "text",
-                 item_col: str = "item_id", item_text_col: str = "text",
-                 max_words: int = MAX_WORDS) -> DataFrame:
-    """(doc_id, item_id, score) of every document passage that copies a test item."""
-    tests = benchmark.select(F.col(item_col).cast("long").alias("i"), F.col(item_text_col).alias("t"))
-    size = tests.agg(F.sum(F.size(F.split("t", r"\s+")))).first()[0] or 0
-    if size > max_words:
-        raise ValueError(f"the benchmark has {size} words; pass it in parts of {max_words}")
-    keyed = enumerate(sorted(tests.collect(), key=lambda r: (r.i is None, r.i, r.t or "")))
-    source, items = {}, {}
-    for key, row in keyed:
-        tokens = words(row.t)
-        if tokens:
-            source[key], items[key] = row.i, tokens
-    known = {g: i for i, g in enumerate(sorted({g for t in items.values() for g in grams(t, n)}))}
-    texts = docs.select(F.col(id_col).cast("long").alias("i"), F.col(text_col).alias("t"))
-
-    def count(batches):
-        seen: Counter = Counter()
-        for batch in batches:
-            for text in batch.column(1).to_pylist():
-                w = words(text)
-                seen.update(known.keys() & set(zip(*(w[k:] for k in range(n)))))
-        yield pa.RecordBatch.from_arrays(
-            [pa.array([known[g] for g in seen], pa.int64()), pa.array(list(seen.values()), pa.int64())],
-            ["gram", "docs"])
+@dataclass
+class Matcher:
+    """A part of the benchmark with its seeds, ready to search texts."""
 
-    # At most one row per n-gram of the benchmark comes back.
-    frequency = {r.gram: r.docs for r in texts.mapInArrow(count, "gram long, docs long")
-                 .groupBy("gram").agg(F.sum("docs").alias("docs")).collect()}
-    needed = {key: min(min_score, min_run / len(tokens)) for key, tokens in items.items()}
-    seeds = find_seeds(items, {g: frequency.get(i, 0) for g, i in known.items()}, n)
+    source: dict[int, int | None]
+    items: dict[int, list[str]]
+    seeds: dict[tuple[str, ...], tuple[int, dict[int, tuple[int, int]]]]
+    needed: dict[int, float]
+    n: int
 
-    def match(batches):
+    def searcher(self) -> Callable[[str | None], dict[int, float]]:
+        """A function from a text to the items it holds with their scores; keeps known alignments."""
+        items, seeds, needed, n = self.items, self.seeds, self.needed, self.n
         known_scores: dict[tuple, float] = {}
 
         def score(keys: list[tuple]) -> list[float]:
@@ -176,15 +160,86 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, n: int = 4, min_score: f
                 best[item] = max(best.get(item, 0.0), value)
             return {item: value for item, value in best.items() if value >= needed[item]}
 
+        return search
+
+
+def _matcher(texts: DataFrame, tests: DataFrame, n: int, min_score: float, min_run: int) -> Matcher:
+    """Count the n-grams of ``tests`` (i, t) over all ``texts`` (i, t) and pick the seeds."""
+    source, items = {}, {}
+    for key, row in enumerate(sorted(tests.collect(), key=lambda r: (r.i is None, r.i, r.t or ""))):
+        tokens = words(row.t)
+        if tokens:
+            source[key], items[key] = row.i, tokens
+    known = {g: i for i, g in enumerate(sorted({g for t in items.values() for g in grams(t, n)}))}
+
+    def count(batches):
+        seen: Counter = Counter()
         for batch in batches:
-            found: dict[tuple, float] = {}
-            for doc, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-                for item, value in search(text).items():
-                    pair = doc, source[item]
-                    found[pair] = max(found.get(pair, 0.0), value)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array([d for d, _ in found], pa.int64()), pa.array([i for _, i in found], pa.int64()),
-                 pa.array(list(found.values()), pa.float64())], ["doc_id", "item_id", "score"])
-
-    return (texts.mapInArrow(match, "doc_id long, item_id long, score double")
-            .groupBy("doc_id", "item_id").agg(F.max("score").alias("score")))
+            for text in batch.column(1).to_pylist():
+                w = words(text)
+                seen.update(known.keys() & set(zip(*(w[k:] for k in range(n)))))
+        yield pa.RecordBatch.from_arrays(
+            [pa.array([known[g] for g in seen], pa.int64()), pa.array(list(seen.values()), pa.int64())],
+            ["gram", "docs"])
+
+    # At most one row per n-gram of the benchmark comes back.
+    frequency = {r.gram: r.docs for r in texts.mapInArrow(count, "gram long, docs long")
+                 .groupBy("gram").agg(F.sum("docs").alias("docs")).collect()}
+    needed = {key: min(min_score, min_run / len(tokens)) for key, tokens in items.items()}
+    return Matcher(source, items, find_seeds(items, {g: frequency.get(i, 0) for g, i in known.items()}, n),
+                   needed, n)
+
+
+def _matchers(docs: DataFrame, benchmark: DataFrame, id_col: str, text_col: str, item_col: str,
+              item_text_col: str, n: int, min_score: float, min_run: int, max_words: int) -> Iterator[Matcher]:
+    """One matcher for every ``max_words`` words of the benchmark, dealt by hash."""
+    tests = benchmark.select(F.col(item_col).cast("long").alias("i"), F.col(item_text_col).alias("t"))
+    texts = docs.select(F.col(id_col).cast("long").alias("i"), F.col(text_col).alias("t"))
+    size = tests.agg(F.sum(F.size(F.split("t", r"\s+")))).first()[0] or 0
+    parts = -(-size // max_words) or 1
+    for part in range(parts):
+        yield _matcher(texts, tests.where(F.pmod(F.xxhash64("i", "t"), F.lit(parts)) == part),
+                       n, min_score, min_run)
+
+
+def contaminated(docs: DataFrame, benchmark: DataFrame, n: int = 4, min_score: float = 0.5,
+                 min_run: int = 25, id_col: str = "doc_id", text_col: str = "text",
+                 item_col: str = "item_id", item_text_col: str = "text",
+                 max_words: int = MAX_WORDS) -> DataFrame:
+    """(doc_id, item_id, score) of every document passage that copies a test item."""
+    texts = docs.select(F.col(id_col).cast("long").alias("i"), F.col(text_col).alias("t"))
+
+    def matches(matcher: Matcher) -> DataFrame:
+        def run(batches):
+            search = matcher.searcher()
+            for batch in batches:
+                found: dict[tuple, float] = {}
+                for doc, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
+                    for item, value in search(text).items():
+                        pair = doc, matcher.source[item]
+                        found[pair] = max(found.get(pair, 0.0), value)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array([d for d, _ in found], pa.int64()), pa.array([i for _, i in found], pa.int64()),
+                     pa.array(list(found.values()), pa.float64())], ["doc_id", "item_id", "score"])
+
+        return texts.mapInArrow(run, "doc_id long, item_id long, score double")
+
+    found = reduce(DataFrame.unionByName, map(matches, _matchers(
+        docs, benchmark, id_col, text_col, item_col, item_text_col, n, min_score, min_run, max_words)))
+    return found.groupBy("doc_id", "item_id").agg(F.max("score").alias("score"))
+
+
+def without_leaks(docs: DataFrame, benchmark: DataFrame, n: int = 4, min_score: float = 0.5,
+                  min_run: int = 25, id_col: str = "doc_id", text_col: str = "text",
+                  item_col: str = "item_id", item_text_col: str = "text",
+                  max_words: int = MAX_WORDS) -> DataFrame:
+    """The documents that copy no test item, all their columns as they are."""
+    clean = docs
+    for matcher in _matchers(docs, benchmark, id_col, text_col, item_col, item_text_col, n, min_score,
+                             min_run, max_words):
+        def make_judge(matcher=matcher):
+            search = matcher.searcher()
+            return lambda text: not search(text)
+
+        clean = keep_texts(clean, text_col, make_judge)
+    return clean

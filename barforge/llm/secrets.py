@@ -13,10 +13,12 @@ part before the shuffle, and the join back is a plain one that Spark can split.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from barforge.llm.stored import stored
+from barforge.llm.stored import stored, unused
 
 # Kind: pattern, group that holds the value, least length of that group. In order of listing.
 PATTERNS = {
@@ -26,8 +28,8 @@ PATTERNS = {
     "github": (r"gh[pousr]_[A-Za-z0-9]{36,}", 0, 40),
     # The key itself: all up to its END line or, if that is missing, the lines of base64.
     "pem": (r"-----BEGIN [A-Z ]*PRIVATE KEY(?: BLOCK)?-----(?:\s|\\[rn])*"
-            r"([^-\s][^-]*(?:-(?!----)[^-]*){0,40}(?<=\S)(?=\s*-----END )"
-            r"|[A-Za-z0-9+/=]{16,}(?:(?:\s|\\[rn]){1,9}[A-Za-z0-9+/=]{16,}){0,400}"
+            r"((?:[^-\s]|-(?!----))++(?:\s++(?:[^-\s]|-(?!----))++)*+(?=\s*-----END )"
+            r"|[A-Za-z0-9+/=]{16,}(?:(?:\s|\\[rn]){1,9}[A-Za-z0-9+/=]{16,})*+"
             r"(?:(?:\s|\\[rn]){1,9}[A-Za-z0-9+/]+={0,2}(?=\s*(?:\n|$)))?)", 1, 1),
 }
 MASK = "<SECRET>"
@@ -126,3 +128,24 @@ def mask(text: Column, live: Column) -> Column:
         # The lambda's variable holds each kind's result, which is used several times.
         text = F.transform(F.array(text), lambda t: _mask_kind(t, live, pattern, group))[0]
     return text
+
+
+def without_live(docs: DataFrame, owner: Column, repository: Column, shared_owners: int = 3,
+                 text_col: str = "text", length_col: str | None = None) -> DataFrame:
+    """All documents, their live-looking secrets replaced; ``length_col`` follows a changed text.
+
+    Only rows with some candidate are stored and joined with the counts; all others pass as they are.
+    """
+    suspect = F.coalesce(reduce(lambda a, b: a | b, [
+        F.col(text_col).rlike(pattern) for pattern, _, _ in PATTERNS.values()]), F.lit(False))
+    row, live = unused(docs, "row"), unused(docs, "live")
+    rows = stored(docs.where(suspect).withColumn(row, F.monotonically_increasing_id()), "suspect_documents")
+    found = scan(rows, owner, repository, shared_owners, row, text_col).where("size(live) > 0").select(
+        F.col("doc_id").alias(row), F.col("live").alias(live))
+    judged = rows.join(found, row, "left")
+    text = F.when(F.col(live).isNull(), F.col(text_col)).otherwise(mask(F.col(text_col), F.col(live)))
+    judged = judged.withColumn(text_col, text)
+    if length_col:
+        judged = judged.withColumn(length_col, F.when(F.col(live).isNull(), F.col(length_col)).otherwise(
+            F.char_length(text_col).cast(docs.schema[length_col].dataType)))
+    return docs.where(~suspect).unionByName(judged.drop(row, live))

@@ -22,11 +22,12 @@ from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from barforge.llm.components import components
-from barforge.llm.stored import stored
+from barforge.llm.stored import lookup, stored, unused
 
 SAMPLE = 4000
 
@@ -51,16 +52,17 @@ def fingerprint(text: str | None, shingle: int = 3) -> int:
 
 
 def fingerprints(docs: DataFrame, shingle: int = 3, id_col: str = "doc_id",
-                 text_col: str = "text") -> DataFrame:
-    """(doc_id, fp): the fingerprint as a signed 64-bit number."""
+                 text_col: str = "text", keep: tuple[str, ...] = ()) -> DataFrame:
+    """(doc_id, fp) and the columns to keep; fp is the fingerprint as a signed 64-bit number."""
+    rows = docs.select(F.col(id_col).cast("long").alias("doc_id"), *keep, F.col(text_col).alias("fp"))
+
     def run(batches):
         for batch in batches:
-            fps = np.array([fingerprint(t, shingle) for t in batch.column(1).to_pylist()], np.uint64)
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(fps.view(np.int64))],
-                                             ["doc_id", "fp"])
+            *kept, texts = batch.columns
+            fps = np.array([fingerprint(t, shingle) for t in texts.to_pylist()], np.uint64)
+            yield pa.RecordBatch.from_arrays([*kept, pa.array(fps.view(np.int64))], batch.schema.names)
 
-    return (docs.select(F.col(id_col).cast("long").alias("i"), F.col(text_col).alias("t"))
-            .mapInArrow(run, "doc_id long, fp long"))
+    return rows.mapInArrow(run, StructType([*rows.schema.fields[:-1], StructField("fp", LongType())]))
 
 
 def bit_groups(sample: np.ndarray, parts: int) -> list[list[int]]:
@@ -161,19 +163,60 @@ def links(distinct: DataFrame, distance: int, parts: int | None = None,
         "concat(array(fp), transform(sequence(0, 63), b -> fp ^ shiftleft(1L, b)))")).alias("near"))
     # At most 65 fingerprints lie within one bit of a value.
     shared = around.groupBy("near").agg(F.sort_array(F.collect_set("fp")).alias("fps"))
+    if distance < 2:  # two neighbours of a value are two bits apart, but each is one from the value itself
+        return found if distance == 0 else found.unionByName(shared.where("array_contains(fps, near)").select(
+            F.explode("fps").alias("a"), F.col("near").alias("b")).where("a <> b"))
     return found.unionByName(shared.where("size(fps) > 1").select(
         F.explode(F.slice("fps", 2, 65)).alias("a"), F.col("fps")[0].alias("b")))
 
 
+def _classes(distinct: DataFrame, distance: int, bucket_rows: int) -> DataFrame:
+    """Fingerprints (fp, first, rows) with the least ``first`` and all ``rows`` of their component."""
+    members = components(links(distinct, distance, bucket_rows=bucket_rows))
+    rooted = stored(distinct.join(members, distinct.fp == members.node, "left").select(
+        "fp", "first", "rows", F.coalesce("root", "fp").alias("root")), "rooted")
+    whole = rooted.groupBy("root").agg(F.min("first").alias("first"), F.sum("rows").alias("rows"))
+    return stored(rooted.select("fp", "root").join(whole, "root").drop("root"), "classes")
+
+
 def near_duplicates(docs: DataFrame, distance: int = 2, shingle: int = 3, bucket_rows: int = 256,
                     id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Per document its fingerprint and component: the smallest id reachable through links."""
     prints = stored(fingerprints(docs, shingle, id_col, text_col), "fingerprints")
-    distinct = stored(prints.groupBy("fp").agg(F.min("doc_id").alias("first_id")), "distinct")
-    members = components(links(distinct, distance, bucket_rows=bucket_rows))
-    rooted = stored(distinct.join(members, distinct.fp == members.node, "left").select(
-        "fp", "first_id", F.coalesce("root", "fp").alias("root")), "rooted")
-    lowest = rooted.groupBy("root").agg(F.min("first_id").alias("component_id"))
-    classes = stored(rooted.join(lowest, "root").select("fp", "component_id"), "classes")
-    return prints.join(classes, "fp").select(
-        "doc_id", F.lower(F.lpad(F.hex("fp"), 16, "0")).alias("fingerprint"), "component_id")
+    distinct = stored(prints.groupBy("fp").agg(F.min("doc_id").alias("first"), F.count("*").alias("rows")),
+                      "distinct")
+    return prints.join(_classes(distinct, distance, bucket_rows), "fp").select(
+        "doc_id", F.lower(F.lpad(F.hex("fp"), 16, "0")).alias("fingerprint"), F.col("first").alias("component_id"))
+
+
+def without_near_duplicates(docs: DataFrame, distance: int = 2, shingle: int = 3, bucket_rows: int = 256,
+                            id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """One document of each component, all its columns as they are.
+
+    The smallest id stays; a missing id comes last. Rows of one id and text are one document.
+    The texts are never shuffled unless there are too many copies to name to every executor.
+    """
+    row, own = unused(docs, "row_hash"), F.col(id_col).cast("long")
+    keyed = docs.withColumn(row, F.xxhash64(own, text_col))
+    prints = stored(fingerprints(keyed.withColumn(id_col, own), shingle, id_col, text_col, keep=(row,))
+                    .withColumnRenamed(row, "row"), "fingerprints")
+    distinct = stored(prints.groupBy("fp").agg(
+        F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row")).alias("first"),
+        F.count("*").alias("rows")), "distinct")
+    several = lookup(_classes(distinct, distance, bucket_rows).where("rows > 1").select(
+        "fp", F.col("first.row").alias("first_row"), F.col("first.doc_id").alias("first_id")), "copied")
+    chosen = (F.col("row") == F.col("first_row")) & F.col("doc_id").eqNullSafe(F.col("first_id"))
+    counted = stored(prints.join(several, "fp").groupBy("doc_id", "row").agg(
+        F.bool_or(chosen).alias("stays"), F.count("*").alias("times")), "copies")
+
+    def named(rows: DataFrame, purpose: str) -> tuple[DataFrame, Column]:
+        some = lookup(rows.select(F.col("row").alias("_row"), F.col("doc_id").alias("_id")), purpose)
+        return some, (F.col(row) == F.col("_row")) & own.eqNullSafe(F.col("_id"))
+
+    kept = keyed.join(*named(counted.where("not stays"), "dropped"), "left_anti")
+    repeated = counted.where("stays and times > 1")
+    if not repeated.isEmpty():
+        again = named(repeated, "repeated")
+        kept = kept.join(*again, "left_anti").unionByName(
+            kept.join(*again, "left_semi").dropDuplicates([row]))
+    return kept.select(*[F.col(f"`{c}`") for c in docs.columns])

@@ -15,7 +15,8 @@ scored each; further columns are ignored.
 from __future__ import annotations
 
 import re
-from collections import Counter, defaultdict
+from collections import Counter
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
@@ -23,6 +24,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from barforge.llm.passes import keep_texts
+
 SENTENCE = re.compile(r"[^.!?\n]+")
 WORD = re.compile(r"\w+")
 STEMS = (3, 4, 5, 6)
@@ -110,6 +113,37 @@ def train(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col:
     return fit(list(zip(rows["t"].to_pylist(), rows["y"].to_pylist())))
 
 
+def scorer(model: SentenceModel, sentence_threshold: float = 0.5
+           ) -> Callable[[str | None], tuple[float, list[dict]]]:
+    """A function from a text to its score and its offending sentences, with its own word cache."""
+    known: dict[str, float] = {}
+    checked: set[str] = set()
+
+    def judge(text: str | None) -> tuple[float, list[dict]]:
+        text, none, spans = text or "", 1 - model.leak, []
+        words = set(WORD.findall(text.lower()))
+        for w in words - checked:
+            if x := model.word(w):
+                known[w] = x
+        if len(checked) > 500_000:
+            checked.clear()
+        checked.update(words)
+        if known.keys().isdisjoint(words):
+            return 1 - none, spans
+        for m in SENTENCE.finditer(text):
+            hits = {w for w in WORD.findall(m[0].lower()) if w in known}
+            if hits:
+                found = {f for w in hits for f in features(w) if f in model.weights}
+                z = model.bias + sum(model.weights[f] for f in found)
+                p = 1 / (1 + np.exp(-np.clip(z, -30, 30)))
+                none *= 1 - p
+                if p >= sentence_threshold:
+                    spans.append({"start": m.start(), "end": m.end(), "score": float(p)})
+        return float(1 - none), spans
+
+    return judge
+
+
 def score(docs: DataFrame, model: SentenceModel, id_col: str = "doc_id", text_col: str = "text",
           sentence_threshold: float = 0.5) -> DataFrame:
     """Per document its score and the character spans of its offending sentences."""
@@ -117,32 +151,23 @@ def score(docs: DataFrame, model: SentenceModel, id_col: str = "doc_id", text_co
         pa.struct([("start", pa.int32()), ("end", pa.int32()), ("score", pa.float64())])))])
 
     def run(batches):
-        known: dict[str, float] = defaultdict(float)
-        checked: set[str] = set()
+        judge = scorer(model, sentence_threshold)
         for batch in batches:
-            out = []
-            for i, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-                text, none, spans = text or "", 1 - model.leak, []
-                words = set(WORD.findall(text.lower()))
-                for w in words - checked:
-                    if x := model.word(w):
-                        known[w] = x
-                if len(checked) > 500_000:
-                    checked.clear()
-                checked |= words
-                if not known.keys().isdisjoint(words):
-                    for m in SENTENCE.finditer(text):
-                        hits = {w for w in WORD.findall(m[0].lower()) if w in known}
-                        if hits:
-                            found = {f for w in hits for f in features(w) if f in model.weights}
-                            z = model.bias + sum(model.weights[f] for f in found)
-                            p = 1 / (1 + np.exp(-np.clip(z, -30, 30)))
-                            none *= 1 - p
-                            if p >= sentence_threshold:
-                                spans.append({"start": m.start(), "end": m.end(), "score": float(p)})
-                out.append({"doc_id": i, "score": float(1 - none), "offending": spans})
-            yield pa.RecordBatch.from_pylist(out, schema)
+            found = [judge(text) for text in batch.column(1).to_pylist()]
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0), pa.array([f[0] for f in found], pa.float64()),
+                 pa.array([f[1] for f in found], schema.field("offending").type)], schema=schema)
 
     return (docs.select(F.col(id_col).cast("long").alias("i"), F.col(text_col).alias("t"))
             .mapInArrow(run, "doc_id long, score double, "
                              "offending array<struct<start:int,end:int,score:double>>"))
+
+
+def without_toxic(docs: DataFrame, model: SentenceModel, reject_from: float,
+                  text_col: str = "text") -> DataFrame:
+    """The documents that score below ``reject_from``, all their columns as they are."""
+    def make_judge():
+        judge = scorer(model)
+        return lambda text: judge(text)[0] < reject_from
+
+    return keep_texts(docs, text_col, make_judge)
