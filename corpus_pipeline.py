@@ -4,8 +4,9 @@ Each stage takes (spark, docs, base_dir) and returns a DataFrame; all but the la
 return the columns of documents. ``run`` writes each result and reads it again, so
 a lost executor costs one stage at most.
 
-Every row is judged by itself: stages tell rows apart by a stored key of their own,
-so rows without a doc_id or with a repeated one are filtered and masked like others.
+Every row is judged by its own text, so rows without a doc_id or with a repeated one
+are filtered and masked like others, and further columns pass through every stage but
+the last. Stages filter the texts where they are read instead of shuffling them.
 """
 
 from __future__ import annotations
@@ -15,60 +16,31 @@ from pyspark.sql import functions as F
 
 from barforge.llm import decontaminate, packing, secrets, simhash, toxicity
 from barforge.llm.tokens import tokenizer_spec
-from barforge.llm.stored import stored
 from barforge.session import scratch_path
 
 # A filter must spare clean documents, so it rejects only what is more likely toxic than not.
 TOXIC_FROM = 0.5
 
 
-def with_row_key(docs: DataFrame) -> DataFrame:
-    """The documents with a row_key that stays the same each time they are read."""
-    return stored(docs.withColumn("row_key", F.monotonically_increasing_id()), "keyed_documents")
-
-
-def without(rows: DataFrame, keys: DataFrame) -> DataFrame:
-    """The documents whose row_key is not among the ids in ``keys``."""
-    return rows.join(keys.select(F.col("doc_id").alias("row_key")), "row_key", "left_anti").drop("row_key")
-
-
 def drop_toxic(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Reject documents that the model trained on the labelled ones finds toxic."""
     model = toxicity.train(docs, spark.read.parquet(f"{base_dir}/labels.parquet"))
-    rows = with_row_key(docs)
-    return without(rows, toxicity.score(rows, model, id_col="row_key").where(F.col("score") >= TOXIC_FROM))
+    return toxicity.without_toxic(docs, model, TOXIC_FROM)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Keep of each group of near-duplicates the one row of the smallest id; a missing id comes last."""
-    rows = with_row_key(docs)
-    groups = simhash.near_duplicates(rows, distance=2, shingle=3, id_col="row_key").select(
-        F.col("doc_id").alias("row_key"), "component_id")
-    # Only rows of groups with several members are compared by their ids.
-    several = groups.where("row_key <> component_id").select("component_id").distinct()
-    members = stored(groups.join(several, "component_id").join(rows.select("row_key", "doc_id"), "row_key"),
-                     "copied_documents")
-    first = members.groupBy("component_id").agg(
-        F.min_by("row_key", F.struct(F.col("doc_id").isNull(), "doc_id", "row_key")).alias("row_key"))
-    return without(rows, members.join(first, "row_key", "left_anti").select(F.col("row_key").alias("doc_id")))
+    return simhash.without_near_duplicates(docs, distance=2, shingle=3)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Drop documents that hold exact or edited benchmark items."""
-    rows = with_row_key(docs)
-    return without(rows, decontaminate.contaminated(
-        rows, spark.read.parquet(f"{base_dir}/benchmark.parquet"), id_col="row_key"))
+    return decontaminate.without_leaks(docs, spark.read.parquet(f"{base_dir}/benchmark.parquet"))
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Replace live-looking secrets in the texts; every document stays."""
-    rows = with_row_key(docs)
-    found = secrets.scan(rows, F.col("source"), F.concat_ws("/", "source", "lang"), id_col="row_key")
-    live = found.where("size(live) > 0").select(F.col("doc_id").alias("row_key"), "live")
-    text = F.when(F.col("live").isNull(), F.col("text")).otherwise(secrets.mask(F.col("text"), F.col("live")))
-    masked = rows.join(live, "row_key", "left").withColumn("text", text)
-    return masked.withColumn("n_chars", F.when(F.col("live").isNull(), F.col("n_chars")).otherwise(
-        F.char_length("text").cast("long"))).select(docs.columns)
+    return secrets.without_live(docs, F.col("source"), F.concat_ws("/", "source", "lang"), length_col="n_chars")
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
