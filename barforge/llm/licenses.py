@@ -32,7 +32,7 @@ SENTENCES = {
     "redistribution and use in source and binary forms with or without modification are permitted provided that the following conditions are met": "bsd-grant",
     "redistributions of source code must retain the above copyright notice this list of conditions and the following disclaimer": "bsd-source",
     "redistributions in binary form must reproduce the above copyright notice this list of conditions and the following disclaimer in the documentation and or other materials provided with the distribution": "bsd-binary",
-    "neither the name of [a-z0-9 ]{1,100}? nor the names of its contributors may be used to endorse or promote products derived from this software without specific prior written permission": "bsd-names",
+    "neither the name of [a-z0-9 ]+? nor the names of its contributors may be used to endorse or promote products derived from this software without specific prior written permission": "bsd-names",
     "this source code form is subject to the terms of the mozilla public license v 2 0": "mpl2-notice",
     "permission to use copy modify and(?: or)? distribute this software for any purpose with or without fee is hereby granted": "isc-grant",
     "provided that the above copyright notice and this permission notice appear in all copies": "isc-notice",
@@ -105,6 +105,8 @@ RULES = [
     ("BSD-3-Clause", ["bsd-grant", "bsd-source", "bsd-binary", "bsd-names"]),
     ("BSD-2-Clause", ["bsd-grant", "bsd-source", "bsd-binary"]),
 ]
+# A licence whose text begins another's: the identifier that makes it the other one, unless the text starts anew.
+EXTENDED = {"BSD-2-Clause": ("bsd-names", "bsd-grant")}
 # Longer sentences first, as some begin with others; then the names in their order.
 _PATTERNS = [(x, SENTENCES[x]) for x in sorted(SENTENCES, key=len, reverse=True)] + [
     (pattern, name) for name, (pattern, _) in NAMES.items()]
@@ -121,13 +123,21 @@ def sentence_ids(text: Column) -> Column:
         *(F.when(found.rlike(f"^(?:{pattern})$"), F.lit(name)) for pattern, name in _PATTERNS)))
 
 
+def _rule_pattern(licence: str, rule: list[str]) -> str:
+    """The rule's identifiers in order, other ones between them or not."""
+    pattern = ".*".join(f" {s} " for s in rule)
+    if licence in EXTENDED and len(rule) > 1:
+        more, anew = EXTENDED[licence]
+        pattern += f"(?!(?:(?! {anew} ).)* {more} )"
+    return pattern
+
+
 def detect(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Per document the known sentences and names in order and the licences whose rule they satisfy."""
     none = F.expr("cast(array() as array<string>)")
     rows = docs.select(F.col(id_col).alias("doc_id"), F.when(
         F.col(text_col).rlike(_HINT), sentence_ids(F.col(text_col))).otherwise(none).alias("sentences"))
     order = F.concat(F.lit(" "), F.concat_ws("  ", "sentences"), F.lit(" "))
-    hits = F.array(*(F.when(order.rlike(".*".join(f" {s} " for s in rule)), F.lit(name))
-                     for name, rule in RULES))
+    hits = F.array(*(F.when(order.rlike(_rule_pattern(name, rule)), F.lit(name)) for name, rule in RULES))
     return rows.select("doc_id", "sentences", F.array_distinct(
         F.filter(hits, lambda x: x.isNotNull())).alias("licenses"))

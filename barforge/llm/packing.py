@@ -13,7 +13,6 @@ each; an empty table gives no pieces; further columns are ignored.
 
 from __future__ import annotations
 
-import heapq
 import zlib
 
 import numpy as np
@@ -36,23 +35,19 @@ def assign(sizes: list[int], room: list[int], length: int
     Returns (item, start, size, sequence): each item whole where it fits, cut
     where it fits nowhere.
     """
-    free, out, late = list(room), [], []
-    heap = [(cost(length - r, length), s) for s, r in enumerate(free) if r]
-    heapq.heapify(heap)
+    free, out, late = np.array(room), [], []
+    load = np.array([cost(length - r, length) for r in room])
     for item in sorted(range(len(sizes)), key=lambda i: (-sizes[i], i)):
-        passed, size = [], sizes[item]
-        while heap and free[heap[0][1]] < size and len(passed) < 64:
-            passed.append(heapq.heappop(heap))
-        if heap and free[heap[0][1]] >= size:
-            load, s = heapq.heappop(heap)
-            out.append((item, 0, size, s))
-            free[s] -= size
-            if free[s]:
-                heapq.heappush(heap, (load + cost(size, length), s))
-        else:
+        size = sizes[item]
+        fits = np.flatnonzero(free >= size)
+        if not len(fits):
             late.append(item)
-        for entry in passed:
-            heapq.heappush(heap, entry)
+            continue
+        s = int(fits[load[fits].argmin()])
+        out.append((item, 0, size, s))
+        free[s] -= size
+        load[s] += cost(size, length)
+    free = free.tolist()
     gaps = iter([s for s, r in enumerate(free) if r])
     s = next(gaps, None)
     for item in late:

@@ -4,7 +4,7 @@ A frame is: payload length (u64), masked crc32 of those 8 bytes (u32), payload,
 masked crc32 of the payload (u32), and one newline. The payload is the document
 id (i64) followed by the token ids (u16, or u32 for vocabularies over 65,536).
 All numbers are little-endian. Files hold documents in ascending id order, in
-the order of their names. Spark's text writer commits them, so a lost executor
+the order of the part and file numbers in their names. Spark's text writer commits them, so a lost executor
 leaves no partial file, and any file system Spark can write to will do.
 
 Null texts count as empty, a null id as -2^63, repeated rows are kept, an empty
@@ -100,7 +100,8 @@ def write_index(spark: SparkSession, folder: str, index: str, wide: bool = False
     rows = spark.read.parquet(index)
     # One row a file: the running sum is over files, not documents.
     totals = rows.groupBy("file").agg(F.sum("n_tokens").alias("total"))
-    starts = totals.select("file", (F.sum("total").over(Window.orderBy("file")) - F.col("total"))
+    numbers = [F.regexp_extract("file", pattern, 1).cast("long") for pattern in (r"^part-(\d+)", r"-c(\d+)\.")]
+    starts = totals.select("file", (F.sum("total").over(Window.orderBy(*numbers)) - F.col("total"))
                            .alias("file_start"))
     return rows.join(starts, "file").select(
         "doc_id", (F.col("file_start") + F.col("before")).alias("start"), "n_tokens",

@@ -2,7 +2,8 @@
 
 Splitting before a single space never changes a tokenizer's pieces unless the
 space lies inside a longer run of white space, so a text is encoded chunk by
-chunk through a bounded cache; texts with such runs are encoded whole. New words
+chunk through a bounded cache; texts with such runs, or with the name of a special
+token (which gives that token's id, as in a plain call), are encoded whole. New words
 of Latin letters, with or without a stop or a line break between two of them, go
 straight to the tokenizer's model, as its other steps would leave them in one
 piece each.
@@ -34,7 +35,7 @@ class WordEncoder:
     def __init__(self, spec: str, cache_words: int = 400_000):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_str(spec)
-        self.tokenizer.encode_special_tokens = True
+        self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.cache_words = cache_words
         self.cache: dict[str, bytes] = {}
         self.model = self.tokenizer.model
@@ -76,7 +77,7 @@ class WordEncoder:
     def encode(self, text: str | None) -> bytes:
         if not text:
             return b""
-        if _INNER_SPACE.search(text):
+        if _INNER_SPACE.search(text) or any(s in text for s in self.special):
             return self._whole([text])[0]
         first, *words = text.split(" ")
         try:
