@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barforge.llm import decontaminate, licenses, packing, pages, records, secrets, simhash, topk, toxicity
+from barforge.llm import (
+    decontaminate, licenses, line_runs, packing, pages, records, secrets, simhash, topk, toxicity,
+)
 from barforge.llm.tokens import tokenizer_spec
 from barforge.session import scratch_path
 
@@ -73,3 +75,9 @@ def nearest_vectors(spark: SparkSession, base_dir: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, base_dir: str) -> DataFrame:
     """All documents packed into sequences of 1024 tokens."""
     return packing.pack(_table(spark, base_dir, "documents"), tokenizer_spec("byte_bpe_50k.json"), end_id=0)
+
+
+def deduplicated_lines(spark: SparkSession, base_dir: str) -> DataFrame:
+    """All documents without the lines that five or more of them share, kept in the last one only."""
+    return line_runs.drop_repeated_lines(_table(spark, base_dir, "documents")).select(
+        "doc_id", "n_lines", "n_dropped", F.sha2("kept", 256).alias("kept_sha256"))
