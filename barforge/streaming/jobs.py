@@ -6,12 +6,12 @@ streaming DataFrame of the same columns (such as a broker topic from
 idempotent sinks, so a stopped job restarts from saved progress and a
 replayed micro-batch changes nothing:
 
-* file sinks (candle streams) record committed files in their own log;
+* file sinks (watermark candles) record committed files in their own log;
 * ``foreachBatch`` sinks write each batch into its own ``batch_id``
   sub-partition with dynamic overwrite, so a replay rewrites the same files.
 
-Repeated deliveries are dropped either by per-series state (candle streams
-keep the arrival key of the last trade counted) or on reading (ingest and
+Repeated deliveries are dropped either by the candle streams' state (the
+arrival of the last trade counted) or on reading (ingest and
 decode): those write every delivery, however late, and copies are exact, so
 readers count each position once and no state has to be kept.
 
@@ -25,12 +25,11 @@ from __future__ import annotations
 import os
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from barforge.functions.time import yyyymm
-from barforge.operators import indicators, ingest
+from barforge.operators import ingest
 from barforge.operators.store import latest_versions
 from barforge.operators.validation import complete_trades
 from barforge.plans import writers
@@ -38,17 +37,17 @@ from barforge.plans.ingest_jobs import decoded_rows, read_messages
 from barforge.session import scratch_path, use_utc
 from barforge.sources.schemas import CANDLE_RECORD, INDICATOR_RECORD
 from barforge.sources.tables import read_table, stream_table
-from barforge.streaming.keyed import ARRIVAL, candle_columns, close_windows, keyed_input
+from barforge.streaming.windows import CANDLE_KEY, WindowFold, stream_trades
 
 ALL_WIDTHS = (60, 3600, 14400, 86400)
-CANDLE_KEY = ["symbol", "time_frame", "time"]
 CANDLE_OUT = ["time", "symbol", "time_frame", "open", "high", "low", "close", "volume",
               "num_trades"]
 INDICATOR_OUT = ["time", "symbol", "time_frame", "atr_14", "rsi_14", "ema_14", "sma_14",
                  "macd"]
 DEFAULT_DELAY = "10 minutes"
-LOOKBACK = 26
 SEED = -1  # batch id of candles stored before the stream
+PUBLISHED = ("kind string, frame_no bigint, pos int, product_id string, price double, quantity double, "
+             "timestamp_ms bigint")
 
 
 def landed(base_dir: str, name: str) -> str:
@@ -82,98 +81,7 @@ def _start(df: DataFrame, checkpoint: str, once: bool, **sink) -> StreamingQuery
     return writer.start(sink["path"])
 
 
-# --- candle store and indicators on close --------------------------------------
-
-class CandleStoreWriter:
-    """``foreachBatch`` sink: store closed candles, then their indicator rows.
-
-    Candles of the batch are written first (idempotently, by batch id). Then,
-    for each series the batch touches, the stored tail of the ``LOOKBACK``
-    candles before the batch is read back: every closed candle carries the
-    start of the oldest candle its lookback reaches (kept in the stream
-    state), so the read is pruned to the months and times that can hold the
-    tail. The classic indicators are computed over tail plus batch with the
-    series positions ``n`` from the state, and the gated rows of the new
-    candles are appended (idempotently) to the indicator table. A failed batch
-    is replayed whole on restart and rewrites the same files.
-
-    With ``seeded``, the table also holds candles from before the stream (see
-    :func:`seed_store`), and the new candles continue those series.
-
-    With ``behind_path``, trades that arrived behind the last one of their series,
-    and so joined no candle now, are kept there (see :func:`read_behind`).
-    """
-
-    def __init__(self, candle_path: str, indicator_path: str | None = None,
-                 seeded: bool = False, behind_path: str | None = None):
-        self.candle_path = candle_path
-        self.indicator_path = indicator_path
-        self.seeded = seeded
-        self.behind_path = behind_path
-
-    def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        rows = batch.persist()
-        try:
-            closed = rows.where(F.col("n").isNotNull()).drop(*ARRIVAL)
-            writers.write_batch(closed.drop("lookback"), self.candle_path, batch_id,
-                                CANDLE_KEY)
-            if self.indicator_path is not None:
-                self._indicators(closed, batch_id)
-            if self.behind_path is not None:
-                behind = rows.where(F.col("n").isNull()).select(
-                    "time", "symbol", "time_frame", F.col("close").alias("price"),
-                    F.col("volume").alias("quantity"), *ARRIVAL)
-                writers.write_batch(behind, self.behind_path, batch_id, CANDLE_KEY)
-        finally:
-            rows.unpersist()
-
-    def _own_tail(self, batch: DataFrame) -> DataFrame | None:
-        """The batch and the candles before it, all closed by this stream."""
-        bounds = batch.groupBy("symbol", "time_frame").agg(
-            F.min("n").alias("_first_n"), F.min("lookback").alias("_from"))
-        edge = bounds.agg(F.unix_micros(F.min("_from")).alias("micros"),
-                          yyyymm(F.min("_from")).alias("month")).first()
-        if edge["micros"] is None:
-            return None
-        stored = batch.sparkSession.read.parquet(self.candle_path).where(
-            (F.col(writers.MONTH) >= F.lit(edge["month"]))
-            & (F.col("time") >= F.timestamp_micros(F.lit(edge["micros"]))))
-        stored = latest_versions(stored, CANDLE_KEY, writers.BATCH)
-        return stored.join(bounds, ["symbol", "time_frame"]).where(
-            (F.col("n") >= F.col("_first_n") - LOOKBACK) & (F.col("time") >= F.col("_from"))
-        ).select("time", "symbol", "time_frame", "open", "high", "low", "close", "n")
-
-    def _continued_tail(self, batch: DataFrame) -> DataFrame:
-        """The batch and the candles before it and between, whoever stored them.
-
-        ``n`` counts from the oldest candle read, which is enough to tell
-        whether ``LOOKBACK`` candles come before.
-        """
-        series = ["symbol", "time_frame"]
-        bounds = batch.groupBy(*series).agg(F.min("time").alias("_first"), F.max("time").alias("_last"))
-        near = (batch.sparkSession.read.parquet(self.candle_path).drop("n")
-                .join(bounds, series).where(F.col("time") <= F.col("_last")))
-        near = latest_versions(near, CANDLE_KEY, writers.BATCH)
-        newest = Window.partitionBy(*series).orderBy(F.desc("time"))
-        before = (near.where(F.col("time") < F.col("_first")).withColumn("_back", F.row_number().over(newest))
-                  .where(F.col("_back") <= LOOKBACK).drop("_back"))
-        tail = before.unionByName(near.where(F.col("time") >= F.col("_first")))
-        return tail.select("time", *series, "open", "high", "low", "close", F.row_number().over(
-            Window.partitionBy(*series).orderBy("time")).cast("bigint").alias("n"))
-
-    def _indicators(self, batch: DataFrame, batch_id: int) -> None:
-        tail = self._continued_tail(batch) if self.seeded else self._own_tail(batch)
-        if tail is None:
-            return
-        rows = indicators.gate(indicators.classic_values(
-            indicators.with_series_inputs(tail)))
-        fresh = rows.join(batch.select(*CANDLE_KEY), CANDLE_KEY, "left_semi")
-        out = fresh.select(
-            "time", "symbol", "time_frame",
-            F.col("atr").alias("atr_14"), F.col("rsi").alias("rsi_14"),
-            F.col("ema").alias("ema_14"), F.col("sma").alias("sma_14"), "macd")
-        writers.write_batch(out, self.indicator_path, batch_id, CANDLE_KEY)
-
+# --- stored candles and indicators ---------------------------------------------
 
 def seed_store(spark: SparkSession, stored: DataFrame, candle_path: str) -> None:
     """Start a stream's candle table with stored candles, unless it exists already.
@@ -223,12 +131,6 @@ def read_behind(spark: SparkSession, path: str) -> DataFrame:
 
 # --- trades to candles ----------------------------------------------------
 
-def closed_trade_candles(trades: DataFrame, widths: int | tuple[int, ...]) -> DataFrame:
-    """Closed candles of a trade stream, per-symbol closing, arrival by ``seq``."""
-    valid = complete_trades(trades)
-    return candle_columns(close_windows(keyed_input(valid, widths, [F.col("seq")])))
-
-
 def run_candle_stream(spark: SparkSession, source: str | DataFrame, out_dir: str,
                       widths: int | tuple[int, ...] = 60, indicators_too: bool = False,
                       once: bool = True, max_files_per_trigger: int | None = None
@@ -236,10 +138,9 @@ def run_candle_stream(spark: SparkSession, source: str | DataFrame, out_dir: str
     """Trades landed at ``source`` -> closed candles (and indicators) in ``out_dir``."""
     use_utc(spark)
     trades = _stream(spark, source, "trades", max_files_per_trigger)
-    closed = closed_trade_candles(trades, widths)
-    sink = CandleStoreWriter(f"{out_dir}/candles",
-                             f"{out_dir}/indicators" if indicators_too else None)
-    q = _start(closed, f"{out_dir}/_checkpoint", once, foreach_batch=sink)
+    sink = WindowFold(out_dir, widths, with_indicators=indicators_too)
+    q = _start(stream_trades(complete_trades(trades), [F.col("seq")]), f"{out_dir}/_checkpoint", once,
+               foreach_batch=sink)
     if once:
         _run(q)
     return q
@@ -357,49 +258,105 @@ def read_decoded(spark: SparkSession, path: str) -> DataFrame:
 
 # --- the trade consumer ------------------------------------------------------
 
-def _message_arrival() -> list[Column]:
-    return [F.unix_micros(F.col("msg_ts")), F.col("msg_partition"), F.col("msg_offset")]
+class MessageConsumer:
+    """``foreachBatch`` sink: decode a batch of topic messages once, set invalid ones aside, fold the others."""
+
+    def __init__(self, out_dir: str, fold: WindowFold):
+        self.quarantine = f"{out_dir}/quarantine"
+        self.fold = fold
+
+    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        classified = ingest.classify_messages(batch).persist()
+        try:
+            (ingest.message_rejects(classified, dedup=False).withColumn(writers.BATCH, F.lit(batch_id).cast("bigint"))
+             .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+             .partitionBy(writers.BATCH).parquet(self.quarantine))
+            valid = classified.where(F.col("reason").isNull()).select(
+                "msg_ts", "msg_partition", "msg_offset", "_trade.*")
+            self.fold(stream_trades(valid, [F.unix_micros("msg_ts"), F.col("msg_partition"), F.col("msg_offset")]),
+                      batch_id)
+        finally:
+            classified.unpersist()
 
 
 def run_trade_consumer(spark: SparkSession, source: str | DataFrame, out_dir: str,
                        widths: int | tuple[int, ...] = 60, once: bool = True,
                        max_files_per_trigger: int | None = None,
-                       stored: DataFrame | None = None) -> list[StreamingQuery]:
+                       stored: DataFrame | None = None) -> StreamingQuery:
     """Consume the trade topic into closed candles and gated indicators.
 
     Arrival order is (msg_ts, msg_partition, msg_offset). Invalid messages
-    go to a quarantine written by a second query over the same source, and
+    go to ``out_dir/quarantine``, and
     messages behind their series' last one to ``out_dir/behind``.
     Candles are upserted into ``out_dir/candles`` (one row per key on read)
     and indicator rows appended to ``out_dir/indicators``; both tables are
     partitioned by month. With ``stored`` candles, the table starts from them and
-    indicators continue their series. Progress and open windows live in the checkpoints,
+    indicators continue their series. Progress is in the checkpoint, open windows in ``out_dir/state``,
     so a restart resumes where the previous session stopped.
     """
     use_utc(spark)
     messages = _stream(spark, source, "trade_messages", max_files_per_trigger)
-    classified = ingest.classify_messages(messages)
-    valid = classified.where(F.col("reason").isNull()).select(
-        "msg_ts", "msg_partition", "msg_offset", "_trade.*")
-    closed = candle_columns(close_windows(keyed_input(valid, widths, _message_arrival())))
     if stored is not None:
         seed_store(spark, stored, f"{out_dir}/candles")
-    sink = CandleStoreWriter(f"{out_dir}/candles", f"{out_dir}/indicators",
-                             seeded=stored is not None, behind_path=f"{out_dir}/behind")
-    rejects = ingest.message_rejects(classified, dedup=False)
-    queries = [
-        _start(closed, f"{out_dir}/_checkpoint/candles", once, foreach_batch=sink),
-        _start(rejects, f"{out_dir}/_checkpoint/quarantine", once,
-               path=f"{out_dir}/quarantine"),
-    ]
+    sink = MessageConsumer(out_dir, WindowFold(out_dir, widths, seeded=stored is not None))
+    q = _start(messages, f"{out_dir}/_checkpoint", once, foreach_batch=sink)
+    if once:
+        _run(q)
+    return q
+
+
+# --- the whole service --------------------------------------------------------------
+
+class FeedConsumer:
+    """``foreachBatch`` sink: decode a batch of frames once, publish its trades as messages, fold them."""
+
+    def __init__(self, out_dir: str, fold: WindowFold, partitions: int):
+        self.path, self.fold, self.partitions = f"{out_dir}/decoded", fold, partitions
+
+    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        FrameBatchWriter(self.path, self.partitions)(batch, batch_id)
+        # The published messages are read back, so that the candles hold exactly what was published.
+        published = writers.try_read(batch.sparkSession, f"{self.path}/{writers.BATCH}={batch_id}", PUBLISHED)
+        trades = (batch.sparkSession.createDataFrame([], PUBLISHED) if published is None
+                  else published.where(F.col("kind") == "message"))
+        self.fold(stream_trades(trades, [F.col("frame_no"), F.col("pos")]), batch_id)
+
+
+def run_feed_to_store(spark: SparkSession, source: str | DataFrame, out_dir: str,
+                      widths: int | tuple[int, ...] = ALL_WIDTHS, partitions: int = 12, once: bool = True,
+                      max_files_per_trigger: int | None = None) -> StreamingQuery:
+    """The whole service as one job with one saved progress: raw frames to messages, candles and indicators.
+
+    Every micro-batch publishes the trades of its frames as keyed messages and sets
+    rejected frames aside (``out_dir/decoded``), stores the candles that those trades close
+    (``out_dir/candles``) and appends their indicator rows (``out_dir/indicators``). Frames
+    arrive in the order of their numbers. A batch that failed is run again as a whole.
+    """
+    use_utc(spark)
+    frames = _stream(spark, source, "feed_frames", max_files_per_trigger)
+    sink = FeedConsumer(out_dir, WindowFold(out_dir, widths), partitions)
+    q = _start(frames, f"{out_dir}/_checkpoint", once, foreach_batch=sink)
     if once:
-        for q in queries:
-            _run(q)
-    return queries
+        _run(q)
+    return q
+
+
+def read_store(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The closed candles of a job with their indicators, null where they have no row."""
+    return read_candles(spark, f"{out_dir}/candles").join(
+        read_indicators(spark, f"{out_dir}/indicators"), CANDLE_KEY, "left").select(
+        *CANDLE_OUT, *INDICATOR_OUT[3:])
 
 
 # --- jobs over a folder of tables ---------------------------------------------
 
+def feed_to_store(spark: SparkSession, base_dir: str, widths: tuple[int, ...] = ALL_WIDTHS) -> DataFrame:
+    """Run the whole service over the landed frames and read its candles with their indicators."""
+    out = scratch_path(spark, "feed_to_store")
+    run_feed_to_store(spark, landed(base_dir, "feed_frames"), out, widths)
+    return read_store(spark, out)
+
+
 def stream_candles_keyed(spark: SparkSession, base_dir: str, width: int = 60) -> DataFrame:
     """Stream trades into closed candles with per-symbol closing."""
     out = scratch_path(spark, "stream_candles_keyed")
