@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
 from barforge.sources.schemas import ELEMENTS_JSON, FRAME_JSON, MESSAGE_JSON
 
@@ -45,10 +46,15 @@ def instant_to_millis(text: Column) -> Column:
 
 
 def _parse(value: Column, schema) -> Column:
-    """The text as one JSON object; null if other text follows it or quotes are single."""
+    """The text as one JSON object; null if it is anything else or holds further text.
+
+    Text that closes one kind of bracket too many cannot be both an array's only element
+    and an object's only member.
+    """
     alone = F.json_array_length(F.concat(F.lit("["), value, F.lit("]"))) == 1
-    return F.when(alone & value.rlike(r"\}\s*$"),
-                  F.from_json(value, schema, {"allowSingleQuotes": "false"}))
+    member = F.from_json(F.concat(F.lit('{"value":'), value, F.lit("}")),
+                         StructType([StructField("value", schema)]), {"allowSingleQuotes": "false"})
+    return F.when(alone, member["value"])
 
 
 def string_member(member: Column) -> Column:
@@ -104,9 +110,9 @@ def decode_trade_message(value: Column) -> Column:
     ``quantity`` and ``price`` may be numbers or numeric strings. Extra members
     are ignored. The struct is null when the text is not a JSON object.
     """
-    m = _parse(value, MESSAGE_JSON)
-    return F.when(m.isNotNull(), F.struct(
+    # The lambda's variable holds the parsed value, which is used several times.
+    return F.transform(F.array(_parse(value, MESSAGE_JSON)), lambda m: F.when(m.isNotNull(), F.struct(
         string_member(m["product_id"]).alias("product_id"),
         numeric_text_to_double(m["quantity"]).alias("quantity"),
         numeric_text_to_double(m["price"]).alias("price"),
-        m["timestamp_ms"].alias("timestamp_ms")))
+        m["timestamp_ms"].alias("timestamp_ms"))))[0]

@@ -9,7 +9,7 @@ The same functions work on batch and streaming DataFrames.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barforge.functions.codecs import (
@@ -22,6 +22,11 @@ HEARTBEAT = "heartbeat"
 MESSAGE_POSITION = ["msg_partition", "msg_offset"]
 
 
+def _computed_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
+    """Add a costly column behind a generator, so that later steps read it instead of repeating it."""
+    return rows.select("*", F.explode(F.array(value)).alias(name))
+
+
 def classify_frames(frames: DataFrame) -> DataFrame:
     """Non-heartbeat frames with their decoded ``_trades`` and a ``reason``.
 
@@ -31,8 +36,8 @@ def classify_frames(frames: DataFrame) -> DataFrame:
     as the feed client does.
     """
     live = frames.where(~F.col("value").contains(HEARTBEAT))
-    parsed = live.withColumn("_data", parse_frame(F.col("value"))["data"])
-    parsed = parsed.withColumn("_trades", decode_frame_trades(F.col("_data")))
+    parsed = _computed_once(live, "_data", parse_frame(F.col("value"))["data"])
+    parsed = _computed_once(parsed, "_trades", decode_frame_trades(F.col("_data")))
     accepted = F.col("_data").isNotNull() & F.forall(F.col("_trades"), trade_complete)
     # The text is parsed again only for rejected frames, to name the cause.
     is_object = F.json_object_keys(F.col("value")).isNotNull()
@@ -80,7 +85,7 @@ def to_messages(trades: DataFrame) -> DataFrame:
 
 def classify_messages(messages: DataFrame) -> DataFrame:
     """Messages with their decoded ``_trade`` and a ``reason`` (null when valid)."""
-    decoded = messages.withColumn("_trade", decode_trade_message(F.col("value")))
+    decoded = _computed_once(messages, "_trade", decode_trade_message(F.col("value")))
     t = F.col("_trade")
     # The value is looked at again only for rejects, to name the cause.
     is_object = F.coalesce(F.json_object_keys(F.col("value")).isNotNull(), F.lit(False))

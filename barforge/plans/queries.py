@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from barforge.operators import audits, candles, context, indicators, ingest, replay, store
 from barforge.operators.validation import complete_trades, valid_trades
-from barforge.plans import tables
+from barforge.plans import tables, warehouse
 from barforge.session import scratch_path, use_utc
 from barforge.sources import read_table
 
@@ -355,6 +355,17 @@ def positions_daily_upsert(spark: SparkSession, base_dir: str) -> DataFrame:
         "date", "btc_qty", "avg_cost", "cash_usd", "last_dca_anchor_px", "yyyymm")
 
 
+def warehouse_load(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Load all five tables of a new database by name, twice, and report their months."""
+    use_utc(spark)
+    location = scratch_path(spark, "warehouse")
+    database = "market_" + location[-12:]
+    for _ in range(2):
+        warehouse.load(spark, database, location, *(read_table(spark, base_dir, name) for name in (
+            "candles", "signal_records", "execution_records", "position_records")))
+    return warehouse.months(spark, database)
+
+
 def order_fill_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per order fill count, quantity, average price, fees and span."""
     use_utc(spark)

@@ -44,7 +44,7 @@ def with_month(df: DataFrame, time_col: str = "time") -> DataFrame:
     return df.withColumn(MONTH, yyyymm(F.col(time_col)))
 
 
-def _layout(df: DataFrame, sort_cols: list[str], parts: list[str]) -> DataFrame:
+def sorted_layout(df: DataFrame, sort_cols: list[str], parts: list[str]) -> DataFrame:
     return df.repartitionByRange(*[F.col(c) for c in parts + sort_cols]) \
              .sortWithinPartitions(*parts, *sort_cols)
 
@@ -53,7 +53,7 @@ def write_replace(df: DataFrame, path: str, sort_cols: list[str],
                   time_col: str = "time") -> None:
     """Rewrite the months present in ``df``; other months stay as they are."""
     data = with_month(df, time_col)
-    (_layout(data, sort_cols, [MONTH]).write.mode("overwrite")
+    (sorted_layout(data, sort_cols, [MONTH]).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy(MONTH).parquet(path))
 
 
@@ -61,7 +61,7 @@ def write_append(df: DataFrame, path: str, sort_cols: list[str],
                  time_col: str = "time") -> None:
     """Append every row; the table keeps repeats."""
     data = with_month(df, time_col)
-    _layout(data, sort_cols, [MONTH]).write.mode("append").partitionBy(MONTH).parquet(path)
+    sorted_layout(data, sort_cols, [MONTH]).write.mode("append").partitionBy(MONTH).parquet(path)
 
 
 def write_batch(df: DataFrame, path: str, batch_id: int, sort_cols: list[str],

@@ -23,9 +23,10 @@ read back; ``run_*`` functions are the reusable jobs.
 from __future__ import annotations
 
 import os
+from datetime import datetime
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -305,6 +306,28 @@ def run_trade_consumer(spark: SparkSession, source: str | DataFrame, out_dir: st
     return q
 
 
+def consume_in_sessions(messages: DataFrame, out_dir: str, stops: list[tuple[datetime, int, int]],
+                        widths: int | tuple[int, ...] = 60) -> None:
+    """Consume a stored topic in several sessions, each up to an exact log position.
+
+    A stop is a log position (msg_ts, msg_partition, msg_offset), the last one that its
+    session reads; the last session reads the rest. Every session is a new Spark session
+    that knows only the saved progress. The messages between two stops land under
+    ``out_dir/landing`` just before their session.
+    """
+    place = F.struct("msg_ts", "msg_partition", "msg_offset")
+
+    def after(stop: tuple[datetime, int, int]) -> Column:
+        return place > F.struct(F.lit(stop[0]), F.lit(stop[1]).cast("int"), F.lit(stop[2]).cast("bigint"))
+
+    edges = [None, *sorted(stops), None]
+    for number, (start, stop) in enumerate(zip(edges[:-1], edges[1:])):
+        part = messages if start is None else messages.where(after(start))
+        part = part if stop is None else part.where(~after(stop))
+        part.write.parquet(f"{out_dir}/landing/{number:05d}")
+        run_trade_consumer(messages.sparkSession.newSession(), f"{out_dir}/landing/*", out_dir, widths)
+
+
 # --- the whole service --------------------------------------------------------------
 
 class FeedConsumer:
@@ -410,6 +433,19 @@ def trade_consumer(spark: SparkSession, base_dir: str, width: int = 60) -> DataF
     return read_candles(spark, f"{out}/candles")
 
 
+def consumer_restart(spark: SparkSession, base_dir: str, width: int = 60,
+                     stop: tuple[datetime, int, int] | None = None) -> DataFrame:
+    """Candles of a consumer stopped at a log position (the middle one by default) and restarted."""
+    use_utc(spark)
+    messages, out = read_table(spark, base_dir, "trade_messages"), scratch_path(spark, "consumer_restart")
+    if stop is None:
+        middle = messages.agg(F.percentile_approx("msg_ts", 0.5).alias("t")).first()["t"]
+        stop = messages.where(F.col("msg_ts") == F.lit(middle)).agg(
+            F.min(F.struct("msg_ts", "msg_partition", "msg_offset")).alias("s")).first()["s"]
+    consume_in_sessions(messages, out, [] if stop is None else [tuple(stop)], width)
+    return read_candles(spark, f"{out}/candles")
+
+
 def multi_frame_consumer(spark: SparkSession, base_dir: str,
                          widths: tuple[int, ...] = ALL_WIDTHS) -> DataFrame:
     """Consume the topic once into closed candles at every width."""
