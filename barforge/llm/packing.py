@@ -36,17 +36,18 @@ def assign(sizes: list[int], room: list[int], length: int
     where it fits nowhere.
     """
     free, out, late = np.array(room), [], []
-    load = np.array([cost(length - r, length) for r in room])
+    load = np.array([cost(length - r, length) if r else np.inf for r in room])
     for item in sorted(range(len(sizes)), key=lambda i: (-sizes[i], i)):
-        size = sizes[item]
-        fits = np.flatnonzero(free >= size)
-        if not len(fits):
-            late.append(item)
-            continue
-        s = int(fits[load[fits].argmin()])
+        size, s = sizes[item], int(load.argmin())
+        if free[s] < size:  # the cheapest sequence of all is too full: find the cheapest with room
+            fits = np.flatnonzero(free >= size)
+            if not len(fits):
+                late.append(item)
+                continue
+            s = int(fits[load[fits].argmin()])
         out.append((item, 0, size, s))
         free[s] -= size
-        load[s] += cost(size, length)
+        load[s] = load[s] + cost(size, length) if free[s] else np.inf
     free = free.tolist()
     gaps = iter([s for s, r in enumerate(free) if r])
     s = next(gaps, None)

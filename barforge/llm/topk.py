@@ -9,18 +9,22 @@ possible members, which are rescored exactly, or when all postings are read.
 Queries and candidates meet in a grid of bounded blocks, so memory depends on
 neither table's size. Vectors that are null, empty, or hold null or non-finite
 components take no part, nor do candidates of another length than the query's.
-Ties go to the smaller id, rows repeated under one id are candidates each, and
-components are held within +-2^20 so that scores are exact.
+Ties go to the smaller id, and rows repeated under one id are candidates each. Scores
+are exact whatever the components' size; one beyond 64 bits is shown as the largest
+number that fits.
 """
 
 from __future__ import annotations
 
+import heapq
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-LEVELS = (0.5, 0.0)
+LEVELS = (0.2, 0.05, 0.0)  # as shares of a block's largest component
+RESCORED = 0.05  # share of the pairs below which exact scores cost less than the next segment
 
 
 def impact_segments(x: np.ndarray) -> list[tuple[np.ndarray, np.ndarray]]:
@@ -34,10 +38,18 @@ def impact_segments(x: np.ndarray) -> list[tuple[np.ndarray, np.ndarray]]:
     return out
 
 
+def exact_scores(q: np.ndarray, x: np.ndarray) -> list[int]:
+    """Inner products of whole numbers held as doubles."""
+    if np.abs(q).max(initial=0) * np.abs(x).max(initial=0) * len(q) < 2 ** 53:
+        return (x @ q).astype(np.int64).tolist()
+    whole = [int(a) for a in q]
+    return [sum(a * int(b) for a, b in zip(whole, row)) for row in x]
+
+
 def search(q_ids: np.ndarray, q: np.ndarray, ids: np.ndarray, x: np.ndarray, k: int
            ) -> list[tuple[int, int, int]]:
     """(query id, id, score) of each query's k best rows of this block, itself excluded."""
-    segments, out = impact_segments(x), []
+    segments, out, whole = impact_segments(x), [], np.sqrt((x ** 2).sum(1))
     for at in range(0, len(q), 256):
         part, part_ids = q[at:at + 256], q_ids[at:at + 256]
         norm = np.sqrt((part ** 2).sum(1))[:, None]
@@ -45,17 +57,16 @@ def search(q_ids: np.ndarray, q: np.ndarray, ids: np.ndarray, x: np.ndarray, k:
         own = part_ids[:, None] == ids[None, :]
         for postings, rest in segments:
             scores += part @ postings.T
-            slack = norm * rest[None, :] + 1e-6
+            slack = norm * (rest + 1e-12 * whole)[None, :] + 1e-6
             low = np.where(own, -np.inf, scores - slack)
             bar = np.partition(low, -k, axis=1)[:, -k] if len(x) > k else np.full(len(part), -np.inf)
             possible = ~own & (scores + slack >= bar[:, None])
-            if possible.sum() <= 16 * k * len(part):
+            if possible.mean() <= RESCORED:
                 break
         for r in range(len(part)):
             at_r = np.flatnonzero(possible[r])
-            exact = x[at_r] @ part[r]
-            for j in np.lexsort((ids[at_r], -exact))[:k]:
-                out.append((int(part_ids[r]), int(ids[at_r[j]]), int(exact[j])))
+            best = heapq.nsmallest(k, zip((-s for s in exact_scores(part[r], x[at_r])), ids[at_r].tolist()))
+            out.extend((int(part_ids[r]), i, max(-2 ** 63, min(2 ** 63 - 1, -s))) for s, i in best)
     return out
 
 
@@ -84,7 +95,7 @@ def top_k(vectors: DataFrame, queries: DataFrame, k: int = 5, scale: int = 256,
         ids, lists = table["i"].to_numpy(), table["v"].combine_chunks()
         sizes, flat = np.diff(lists.offsets.to_numpy()), lists.flatten().to_numpy()
         ends = np.cumsum(sizes)
-        whole = np.clip(np.floor(flat * scale), -2 ** 20, 2 ** 20)
+        whole = np.floor(flat * scale)
         out = {}
         for n in np.unique(sizes):
             pick = np.flatnonzero(sizes == n)

@@ -28,10 +28,23 @@ from barforge.llm.pages import lines
 COLUMNS = ["source_id", "type", "record_id", "refers_to", "uri", "date", "digest", "length", "record"]
 
 
+def header_lists(block: bytes) -> dict[str, list[str]]:
+    """The values of all header lines after the first, by lower-case name."""
+    found: dict[str, list[str]] = {}
+    for line in block.decode("utf-8", "replace").split("\r\n")[1:]:
+        name, _, value = line.partition(":")
+        found.setdefault(name.strip().lower(), []).append(value.strip())
+    return found
+
+
 def headers(block: bytes) -> dict[str, str]:
-    """Header lines after the first, by lower-case name."""
-    pairs = (line.partition(":") for line in block.decode("utf-8", "replace").split("\r\n")[1:])
-    return {k.strip().lower(): v.strip() for k, _, v in pairs}
+    """Header values by lower-case name, the last one of a repeated name."""
+    return {name: values[-1] for name, values in header_lists(block).items()}
+
+
+def described(block: bytes) -> dict[str, str | list[str]]:
+    """Header values as metadata shows them: a list where a name is repeated."""
+    return {name: values if len(values) > 1 else values[0] for name, values in header_lists(block).items()}
 
 
 def digest(data: bytes) -> str:
@@ -93,8 +106,8 @@ def derivatives(response: bytes | None) -> list[tuple]:
     block = block[:int(size)]
     http_head, _, body = block.partition(b"\r\n\r\n")
     http, stated = headers(http_head), source.get("warc-payload-digest")
-    about = {"warc": source, "status": http_head.split(b"\r\n")[0].decode("utf-8", "replace"),
-             "http": http, "payload-digest": digest(body), "payload-length": len(body),
+    about = {"warc": described(head), "status": http_head.split(b"\r\n")[0].decode("utf-8", "replace"),
+             "http": described(http_head), "payload-digest": digest(body), "payload-length": len(body),
              "digest-holds": None if not stated else stated == digest(body)}
     return [record("metadata", source, "application/json",
                    json.dumps(about, ensure_ascii=False, sort_keys=True).encode("utf-8", "replace")),
@@ -122,8 +135,8 @@ def write_warc(records: DataFrame, folder: str) -> None:
 
 
 def read_warc(spark: SparkSession, path: str) -> DataFrame:
-    """Raw records (binary) of WARC files, plain or compressed, read in splits."""
-    raw = spark.read.option("lineSep", "\r\n\r\nWARC/1.0\r\n").text(path).select(F.col("value").cast("binary").alias("v"))
+    """Raw records (binary) of WARC files of version 1.0 or 1.1, plain or compressed, read in splits."""
+    raw = spark.read.option("lineSep", "\r\n\r\nWARC/1.").text(path).select(F.col("value").cast("binary").alias("v"))
     first = F.substring("v", 1, 5) == F.lit(b"WARC/")
     return raw.select(F.when(first, F.col("v")).otherwise(
-        F.concat(F.lit(b"WARC/1.0\r\n"), F.col("v"))).alias("record"))
+        F.concat(F.lit(b"WARC/1."), F.col("v"))).alias("record"))

@@ -7,6 +7,7 @@ import zlib
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from barforge.llm import (decontaminate, licenses, packing, pages, records, secrets, simhash, topk,
                           toxicity, warc)
@@ -36,7 +37,8 @@ def test_cached_encoding_equals_plain(name):
     rng = random.Random(3)
     texts = ODD + ["".join(rng.choices(" \n\t ab'sé.1́", k=40)) for _ in range(500)]
     for text in texts:
-        plain = encoder.tokenizer.encode(text or "", add_special_tokens=False).ids
+        plain = Tokenizer.from_str(spec).encode(text or "", add_special_tokens=False).ids if text in ODD else (
+            encoder.tokenizer.encode(text, add_special_tokens=False).ids)
         assert np.frombuffer(encoder.encode(text), "<u4").tolist() == plain
 
 
@@ -115,6 +117,73 @@ def test_top_k_equals_brute_force(spark):
     assert {tuple(r) for r in got} == want
 
 
+def test_top_k_of_large_components_is_exact(spark):
+    x = [[1e12, 3.0], [1e12, 2.0], [-1e12, 1.0], [5e3, 1.0], [0.0, 0.0]]
+    table = spark.createDataFrame(list(enumerate(x)), "vec_id long, embedding array<double>")
+    whole = [[int(c * 4) for c in v] for v in x]
+    got = topk.top_k(table, table.where("vec_id = 3"), 4, scale=4).orderBy("rank").collect()
+    want = sorted((-sum(a * b for a, b in zip(whole[3], whole[j])), j) for j in (0, 1, 2, 4))
+    assert [(-r.score, r.id) for r in got] == want
+
+
+def test_packing_cuts_only_what_fits_nowhere():
+    rng = random.Random(4)
+    sizes = [rng.randrange(1, 1024) for _ in range(600)]
+    count = -(-sum(sizes) // 1024)
+    placed = packing.assign(sizes, [1024] * (count - 1) + [sum(sizes) - 1024 * (count - 1)], 1024)
+    free = [1024] * (count - 1) + [sum(sizes) - 1024 * (count - 1)]
+    for item, start, size, sequence in placed:
+        if size < sizes[item] and start == 0:
+            break
+        free[sequence] -= size
+    assert item is not None and sizes[item] > max(free)
+
+
+def test_record_files_are_ordered_by_number(spark):
+    folder = tempfile.mkdtemp(prefix="many-")
+    table = docs(spark, ((i, "a b") for i in range(1100))).coalesce(1)
+    records.write_records(table, f"{folder}/r", tokenizer_spec("word_bpe_49k.json"), 2, records_per_file=1)
+    index = records.write_index(spark, f"{folder}/r", f"{folder}/i").collect()
+    assert all(r.start == 3 * r.doc_id for r in index)
+
+
+def test_simhash_links_one_bit_in_crowded_buckets(spark):
+    values = [0, *(1 << b for b in range(20)), *(3 << b for b in range(30, 60, 3))]
+    links = simhash.links(spark.createDataFrame([(v,) for v in values], "fp long"), 1, bucket_rows=4)
+    roots = {r.node: r.root for r in components(links).collect()}
+    assert set(roots) == {0, *(1 << b for b in range(20))} and len(set(roots.values())) == 1
+
+
+def test_benchmark_is_searched_in_parts(spark):
+    items = [prose(i, 20) for i in range(12)]
+    table = docs(spark, [(i, f"x {t} y") for i, t in enumerate(items)] + [(99, prose(99))])
+    bench = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    found = decontaminate.contaminated(table, bench, max_words=60).collect()
+    assert sorted((r.doc_id, r.item_id) for r in found) == [(i, i) for i in range(12)]
+    assert [r.doc_id for r in decontaminate.without_leaks(table, bench, max_words=60).collect()] == [99]
+
+
+def test_long_licences_and_keys(spark):
+    body = ("Redistribution and use in source and binary forms, with or without modification, are permitted provided "
+            "that the following conditions are met: Redistributions of source code must retain the above copyright "
+            "notice, this list of conditions and the following disclaimer. Redistributions in binary form must "
+            "reproduce the above copyright notice, this list of conditions and the following disclaimer in the "
+            "documentation and/or other materials provided with the distribution. ")
+    names = ("Neither the name of " + "a very long holder's name " * 9 + "nor the names of its contributors may be used to "
+             "endorse or promote products derived from this software without specific prior written permission. ")
+    texts = [body + names, body, body + names + body, body + body + names]
+    got = {r.doc_id: sorted(r.licenses) for r in licenses.detect(docs(spark, enumerate(texts))).collect()}
+    both = ["BSD-2-Clause", "BSD-3-Clause"]
+    assert got == {0: ["BSD-3-Clause"], 1: ["BSD-2-Clause"], 2: both, 3: both}
+    # A key made up for the test: without an end line, and one with many hyphens before its body.
+    lines = "\n".join("".join(random.Random(i).choices("ABCDefgh0123+/", k=64)) for i in range(900))
+    keys = ["-----BEGIN PRIVATE KEY-----\n" + lines, "-----BEGIN PRIVATE KEY-----\nX: " + "a-b " * 60 + "\n\n" + lines
+            + "\n-----END PRIVATE KEY-----"]
+    table = docs(spark, enumerate(keys))
+    masked = [r.text for r in secrets.without_live(table, F.col("row"), F.col("row")).orderBy("doc_id").collect()]
+    assert all(len(m) < 80 and "<SECRET>" in m for m in masked)
+
+
 def test_secrets_found_judged_and_masked(spark):
     # Credentials made up for the test.
     shared, own = "password=examplevalue123", 'api_key: "Zq81kfTTw0Ls"'
@@ -274,6 +343,19 @@ def test_warc_derivatives_refer_to_their_response(spark):
     assert back == {got[k].record.encode() for k in ("conversion", "metadata")}
 
 
+def test_warc_keeps_repeated_headers_and_reads_version_1_1(spark):
+    http = b"HTTP/1.1 200 OK\r\nSet-Cookie: a=1\r\nSet-Cookie: b=2\r\nContent-Type: text/plain\r\n\r\nhello"
+    raw = b"".join((f"WARC/1.1\r\nWARC-Type: response\r\nWARC-Record-ID: <urn:{i}>\r\nContent-Length: {len(http)}"
+                    "\r\n\r\n").encode() + http + b"\r\n\r\n" for i in range(5))
+    folder = tempfile.mkdtemp(prefix="warc11-")
+    with open(f"{folder}/x.warc", "wb") as out:
+        out.write(raw)
+    got = warc.derive(warc.read_warc(spark, folder)).collect()
+    assert sorted((r.type, r.refers_to) for r in got) == sorted(
+        (kind, f"<urn:{i}>") for kind in ("metadata", "conversion") for i in range(5))
+    assert all('"set-cookie": ["a=1", "b=2"]' in r.record for r in got if r.type == "metadata")
+
+
 def test_empty_tables(spark):
     none, spec = docs(spark, []), tokenizer_spec("byte_bpe_50k.json")
     assert packing.pack(none, spec, 0).count() == 0
