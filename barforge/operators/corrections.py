@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barforge.functions.time import millis_to_timestamp
@@ -35,6 +35,32 @@ def complete_candles(trades: DataFrame, widths: int | tuple[int, ...]) -> DataFr
         (F.col("last_order") > F.col("closed_by")).alias("late"))
 
 
+def _traced(trades: DataFrame, widths: int | tuple[int, ...], side: str) -> DataFrame:
+    """The consumer's closed candles with a trace of the trades they hold; values carry the side's name."""
+    kept = tag_trades(trades, widths).where(~F.col("_late") & F.col("_closed_by").isNotNull())
+    keys = [F.col("_symbol").alias("symbol"), F.col("_tf").alias("time_frame"), F.col("_window_ms").alias("window_ms")]
+    traces = kept.groupBy(*keys).agg(F.bit_xor(F.xxhash64("_arrival")).alias("trace"))
+    folded = fold_candles(kept, keys, F.col("_arrival")).join(traces, ["symbol", "time_frame", "window_ms"])
+    return folded.select(millis_to_timestamp(F.col("window_ms")).alias("time"), "symbol", "time_frame",
+                         F.struct("open", "high", "low", "close", "volume", "num_trades", "trace").alias(side))
+
+
+def changed_candles(trades: DataFrame, late: Column, widths: int | tuple[int, ...]) -> DataFrame:
+    """Closed candles that change when trades marked ``late`` take their places in arrival order.
+
+    ``trades`` are the symbols' trades in full, each once, ordered by ``seq``. ``action`` is
+    'upsert' or 'delete'; a deleted candle has no values. A late trade may also make others
+    late that were kept before.
+    """
+    before, after = _traced(trades.where(~late), widths, "before"), _traced(trades, widths, "after")
+    both = before.join(after, ["time", "symbol", "time_frame"], "full")
+    same = F.col("before").isNotNull() & F.col("after").isNotNull() & (
+        F.struct("before.num_trades", "before.trace") == F.struct("after.num_trades", "after.trace"))
+    return both.where(~same).select(
+        "time", "symbol", "time_frame", F.when(F.col("after").isNull(), "delete").otherwise("upsert").alias("action"),
+        *[f"after.{c}" for c in ("open", "high", "low", "close", "volume", "num_trades")])
+
+
 def corrected_indicators(candles: DataFrame) -> DataFrame:
     """New indicator rows of all candles that a late trade affects.
 

@@ -8,12 +8,13 @@ session's checkpoint root and return the table as read back.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from barforge.functions.keys import arrival_key
 from barforge.operators import audits, candles, context, indicators, ingest, replay, store
 from barforge.operators.validation import complete_trades, valid_trades
-from barforge.plans import tables, warehouse
+from barforge.plans import repairs, tables, warehouse, writers
 from barforge.session import scratch_path, use_utc
 from barforge.sources import read_table
 
@@ -355,6 +356,25 @@ def positions_daily_upsert(spark: SparkSession, base_dir: str) -> DataFrame:
         "date", "btc_qty", "avg_cost", "cash_usd", "last_dca_anchor_px", "yyyymm")
 
 
+def late_segment_merge(spark: SparkSession, base_dir: str, late: Column | None = None,
+                       widths: tuple[int, ...] = DEFAULT_WIDTHS) -> DataFrame:
+    """Merge messages that landed late (by default those of each hour's first ten minutes) into stored candles.
+
+    The tables start with the candles and indicators of all other messages. Returns the changed candles.
+    """
+    use_utc(spark)
+    late = F.minute("msg_ts") < 10 if late is None else late
+    messages, _ = ingest.decode_messages(read_table(spark, base_dir, "trade_messages"))
+    trades = messages.select("product_id", "price", "quantity", "timestamp_ms", late.alias("late"), arrival_key(
+        [F.unix_micros("msg_ts"), F.col("msg_partition"), F.col("msg_offset")]).alias("seq"))
+    path = scratch_path(spark, "late_segment")
+    before = replay.closed_candles(trades.where("not late"), widths)
+    writers.write_replace(before, f"{path}/candles", ["symbol", "time_frame", "time"])
+    writers.write_replace(indicators.indicator_table(before, version=None),
+                          f"{path}/indicators", ["symbol", "time_frame", "time"])
+    return repairs.merge_late_segment(spark, trades, F.col("late"), f"{path}/candles", f"{path}/indicators", widths)
+
+
 def warehouse_load(spark: SparkSession, base_dir: str) -> DataFrame:
     """Load all five tables of a new database by name, twice, and report their months."""
     use_utc(spark)
