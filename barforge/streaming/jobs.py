@@ -38,6 +38,7 @@ from barforge.plans.ingest_jobs import decoded_rows, read_messages
 from barforge.session import scratch_path, use_utc
 from barforge.sources.schemas import CANDLE_RECORD, INDICATOR_RECORD
 from barforge.sources.tables import read_table, stream_table
+from barforge.streaming.history import SEED, StoredHistory
 from barforge.streaming.windows import CANDLE_KEY, WindowFold, stream_trades
 
 ALL_WIDTHS = (60, 3600, 14400, 86400)
@@ -46,7 +47,6 @@ CANDLE_OUT = ["time", "symbol", "time_frame", "open", "high", "low", "close", "v
 INDICATOR_OUT = ["time", "symbol", "time_frame", "atr_14", "rsi_14", "ema_14", "sma_14",
                  "macd"]
 DEFAULT_DELAY = "10 minutes"
-SEED = -1  # batch id of candles stored before the stream
 PUBLISHED = ("kind string, frame_no bigint, pos int, product_id string, price double, quantity double, "
              "timestamp_ms bigint")
 
@@ -84,17 +84,6 @@ def _start(df: DataFrame, checkpoint: str, once: bool, **sink) -> StreamingQuery
 
 # --- stored candles and indicators ---------------------------------------------
 
-def seed_store(spark: SparkSession, stored: DataFrame, candle_path: str) -> None:
-    """Start a stream's candle table with stored candles, unless it exists already.
-
-    They form a batch before the first, so a candle that the stream closes wins its key.
-    """
-    if writers.try_read(spark, candle_path) is None:
-        first = latest_versions(stored, CANDLE_KEY, "inserted_at").select(
-            *CANDLE_OUT, F.lit(None).cast("bigint").alias("n"))
-        writers.write_batch(first, candle_path, SEED, CANDLE_KEY)
-
-
 def _read_latest(spark: SparkSession, path: str, schema) -> DataFrame:
     try:
         own = spark.read.parquet(path).where(F.col(writers.BATCH) > SEED)
@@ -297,9 +286,11 @@ def run_trade_consumer(spark: SparkSession, source: str | DataFrame, out_dir: st
     """
     use_utc(spark)
     messages = _stream(spark, source, "trade_messages", max_files_per_trigger)
+    history = None
     if stored is not None:
-        seed_store(spark, stored, f"{out_dir}/candles")
-    sink = MessageConsumer(out_dir, WindowFold(out_dir, widths, seeded=stored is not None))
+        history = StoredHistory(out_dir)
+        history.seed(stored)
+    sink = MessageConsumer(out_dir, WindowFold(out_dir, widths, history=history))
     q = _start(messages, f"{out_dir}/_checkpoint", once, foreach_batch=sink)
     if once:
         _run(q)

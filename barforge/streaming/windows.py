@@ -27,13 +27,12 @@ from barforge.functions.keys import arrival_key
 from barforge.functions.time import millis_to_timestamp, window_start_millis
 from barforge.operators import indicators
 from barforge.operators.folding import PRICES, before_all, fold_trades, widen
-from barforge.operators.store import latest_versions
 from barforge.plans import writers
+from barforge.streaming.history import LOOKBACK, StoredHistory
 
 ARRIVAL = ["a0", "a1", "a2"]
 SERIES = ["symbol", "time_frame"]
 CANDLE_KEY = [*SERIES, "time"]
-LOOKBACK = 26
 STATE = ("symbol string, time_frame int, window_ms bigint, open double, high double, low double, close double, "
          "volume double, num_trades bigint, closed bigint, newest_ms bigint, last_arrival decimal(38,0), "
          "recent array<struct<n:bigint,window_ms:bigint,open:double,high:double,low:double,close:double>>")
@@ -50,16 +49,16 @@ class WindowFold:
     """Stores the candles that a micro-batch of trades closes, then their indicator rows.
 
     Under ``out_dir`` it keeps ``candles``, ``indicators`` (if wanted), ``behind`` and
-    ``state``. With ``seeded``, the candle table also holds candles from before the
+    ``state``. With a ``history``, the candle table also holds candles from before the
     stream, and new candles continue those series.
     """
 
     def __init__(self, out_dir: str, widths: int | tuple[int, ...], with_indicators: bool = True,
-                 seeded: bool = False):
+                 history: StoredHistory | None = None):
         self.out_dir = out_dir
         self.widths = (widths,) if isinstance(widths, int) else tuple(widths)
         self.with_indicators = with_indicators
-        self.seeded = seeded
+        self.history = history
 
     def _state_path(self, batch_id: int) -> str:
         return f"{self.out_dir}/state/{batch_id % 2}"
@@ -90,7 +89,7 @@ class WindowFold:
             writers.write_batch(closed, f"{self.out_dir}/candles", batch_id, CANDLE_KEY)
             near = self._near(candles, state)
             if self.with_indicators:
-                self._indicators(self._continued(closed) if self.seeded else near, closed, batch_id)
+                self._indicators(self.history.continued(near, closed) if self.history else near, closed, batch_id)
             self._write_behind(rows.where(repeated), batch_id)
             self._write_state(candles, near, partial, known, batch_id)
         finally:
@@ -111,23 +110,6 @@ class WindowFold:
         return before.unionByName(candles.where("window_ms < newest").select(*SERIES, *fields)).withColumn(
             "time", millis_to_timestamp(F.col("window_ms")))
 
-    def _continued(self, closed: DataFrame) -> DataFrame:
-        """The batch's candles with those before and between them, whoever stored them.
-
-        ``n`` counts from the oldest candle read, which is enough to tell whether
-        ``LOOKBACK`` candles come before.
-        """
-        bounds = closed.groupBy(*SERIES).agg(F.min("time").alias("_first"), F.max("time").alias("_last"))
-        near = (closed.sparkSession.read.parquet(f"{self.out_dir}/candles").drop("n")
-                .join(bounds, SERIES).where(F.col("time") <= F.col("_last")))
-        near = latest_versions(near, CANDLE_KEY, writers.BATCH)
-        newest = Window.partitionBy(*SERIES).orderBy(F.desc("time"))
-        before = (near.where(F.col("time") < F.col("_first")).withColumn("_back", F.row_number().over(newest))
-                  .where(F.col("_back") <= LOOKBACK).drop("_back"))
-        tail = before.unionByName(near.where(F.col("time") >= F.col("_first")))
-        return tail.select("time", *SERIES, "open", "high", "low", "close", F.row_number().over(
-            Window.partitionBy(*SERIES).orderBy("time")).cast("bigint").alias("n"))
-
     def _indicators(self, near: DataFrame, closed: DataFrame, batch_id: int) -> None:
         rows = indicators.gate(indicators.classic_values(indicators.with_series_inputs(near)))
         fresh = rows.join(closed.select(*CANDLE_KEY), CANDLE_KEY, "left_semi").select(
