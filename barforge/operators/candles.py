@@ -21,7 +21,7 @@ from math import gcd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from barforge.functions.keys import message_key
+from barforge.functions.keys import arrival_key, message_key
 from barforge.functions.time import millis_to_timestamp, window_start_millis
 from barforge.sources.schemas import CANDLE_COLUMNS
 
@@ -79,7 +79,7 @@ def ohlcv(trades: DataFrame, width_seconds: int = 3600,
 def ohlcv_event_order(trades: DataFrame, width_seconds: int = 3600) -> DataFrame:
     """Candles whose open and close follow event time, then arrival."""
     return ohlcv(trades, width_seconds,
-                 order=F.struct(F.col("timestamp_ms"), F.col("seq")))
+                 order=arrival_key([F.col("timestamp_ms"), F.col("seq")]))
 
 
 def multi_frame(trades: DataFrame, widths: tuple[int, ...] = DEFAULT_WIDTHS,

@@ -89,14 +89,17 @@ def window_marks(prepared: DataFrame, chunk_windows: int | None = None) -> DataF
 
 
 def tag_trades(trades: DataFrame, widths: int | tuple[int, ...], symbol: str = "product_id",
-               arrival: Column | None = None) -> DataFrame:
+               arrival: Column | None = None, with_copies: DataFrame | None = None) -> DataFrame:
     """Trades with ``_window_ms``, ``_arrival``, ``_closed_by`` and ``_late``.
 
-    ``trades`` must be valid and deduplicated.
+    ``trades`` must be valid and deduplicated. ``with_copies`` are the same trades before
+    deduplication, if at hand: copies cannot change the window marks, which are then built
+    without deduplicating the log a second time.
     """
     arrival = F.col("seq") if arrival is None else arrival
     prepared = _prepare(trades, widths, symbol, arrival)
-    marks = window_marks(prepared).select("_symbol", "_tf", "_window_ms", "_closed_by")
+    marked = prepared if with_copies is None else _prepare(with_copies, widths, symbol, arrival)
+    marks = window_marks(marked).select("_symbol", "_tf", "_window_ms", "_closed_by")
     tagged = join_checked(prepared, marks, ["_symbol", "_tf", "_window_ms"])
     return tagged.withColumn(
         "_late", F.coalesce(F.col("_arrival") > F.col("_closed_by"), F.lit(False)))
@@ -113,14 +116,14 @@ def _candles(tagged: DataFrame) -> DataFrame:
 
 
 def closed_candles(trades: DataFrame, widths: int | tuple[int, ...] = 3600,
-                   symbol: str = "product_id",
-                   arrival: Column | None = None) -> DataFrame:
+                   symbol: str = "product_id", arrival: Column | None = None,
+                   with_copies: DataFrame | None = None) -> DataFrame:
     """Candles the consumer emits: late trades dropped, newest windows withheld.
 
     With several widths each is replayed independently, told apart by
-    ``time_frame``, in one plan.
+    ``time_frame``, in one plan. For ``with_copies`` see :func:`tag_trades`.
     """
-    tagged = tag_trades(trades, widths, symbol, arrival)
+    tagged = tag_trades(trades, widths, symbol, arrival, with_copies)
     kept = tagged.where(~F.col("_late") & F.col("_closed_by").isNotNull())
     return _candles(kept)
 
@@ -147,7 +150,7 @@ def open_windows(complete: DataFrame, width_seconds: int = 3600,
 
 def late_trades(trades: DataFrame, width_seconds: int = 3600,
                 symbol: str = "product_id", arrival: Column | None = None,
-                salt_buckets: int = SALT_BUCKETS) -> DataFrame:
+                salt_buckets: int = SALT_BUCKETS, with_copies: DataFrame | None = None) -> DataFrame:
     """Late trades with ``window_start`` and the ``open_window`` they missed.
 
     ``open_window`` is the newest window among the symbol's earlier arrivals:
@@ -155,11 +158,11 @@ def late_trades(trades: DataFrame, width_seconds: int = 3600,
     a series are spread over up to ``salt_buckets`` tasks, one per
     ``LATE_PER_TASK`` late trades, and the series' window marks are copied to
     each of its tasks; series without late trades copy nothing. A hot symbol
-    therefore never pins one task.
+    therefore never pins one task. For ``with_copies`` see :func:`tag_trades`.
     """
     arrival = F.col("seq") if arrival is None else arrival
     prepared = _prepare(trades, width_seconds, symbol, arrival)
-    marks = window_marks(prepared)
+    marks = window_marks(prepared if with_copies is None else _prepare(with_copies, width_seconds, symbol, arrival))
     tagged = join_checked(prepared, marks.select("_symbol", "_tf", "_window_ms", "_closed_by"),
                           ["_symbol", "_tf", "_window_ms"])
     late = tagged.where(F.col("_arrival") > F.col("_closed_by"))

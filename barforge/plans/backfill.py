@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from barforge.functions.keys import arrival_key
 from barforge.operators import candles, indicators
 from barforge.operators.validation import valid_trades
 from barforge.plans import writers
@@ -47,6 +48,6 @@ def backfill_frames(spark: SparkSession, frames: DataFrame, decoded_path: str,
     write_decoded(frames, decoded_path)
     trades = read_frame_trades(spark, decoded_path)
     built = candles.multi_frame(trades, widths,
-                                order=F.struct(F.col("frame_no"), F.col("pos")))
+                                order=arrival_key([F.col("frame_no"), F.col("pos")]))
     writers.write_replace(built, candle_path, CANDLE_KEY)
     return spark.read.parquet(candle_path).drop("yyyymm")

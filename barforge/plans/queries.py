@@ -61,12 +61,14 @@ def ohlcv_candles_by_key(spark: SparkSession, base_dir: str, width: int = 3600)
 
 def closed_candle_replay(spark: SparkSession, base_dir: str, width: int = 3600) -> DataFrame:
     """Candles the consumer would emit: late trades dropped, open windows withheld."""
-    return replay.closed_candles(_valid(spark, base_dir), width)
+    complete = complete_trades(_trades(spark, base_dir))
+    return replay.closed_candles(valid_trades(complete), width, with_copies=complete)
 
 
 def late_trade_drops(spark: SparkSession, base_dir: str, width: int = 3600) -> DataFrame:
     """Trades the consumer drops as late, with the window already open."""
-    late = replay.late_trades(_valid(spark, base_dir), width)
+    complete = complete_trades(_trades(spark, base_dir))
+    late = replay.late_trades(valid_trades(complete), width, with_copies=complete)
     return late.select("seq", "product_id", "timestamp_ms", "window_start", "open_window")
 
 
@@ -451,4 +453,4 @@ def topic_candle_replay(spark: SparkSession, base_dir: str, width: int = 60) ->
     """
     trades = ingest.decode_messages(_messages(spark, base_dir))[0]
     return replay.closed_candles(
-        trades, width, arrival=F.struct("msg_ts", "msg_partition", "msg_offset"))
+        trades, width, arrival=arrival_key([F.unix_micros("msg_ts"), F.col("msg_partition"), F.col("msg_offset")]))
